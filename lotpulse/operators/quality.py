@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from lotpulse.operators.listings import with_snapshot_date
 
-# Each rule names a way a landed row breaks an identity the downstream jobs rely on.
-IDENTITY_RULES = {
-    "vin_null": F.col("vin").isNull(),
-    "vin_space": F.col("vin") != F.regexp_replace(F.col("vin"), r"^\s+|\s+$", ""),
-    "dealer_null": F.col("dealerCd").isNull(),
-    "name_null": F.col("dealerMarketingName").isNull(),
-    "price_null": F.col("price").isNull(),
-}
+
+def identity_rules() -> dict:
+    """Each rule names a way a landed row breaks an identity the downstream jobs rely on."""
+    return {
+        "vin_null": F.col("vin").isNull(),
+        "vin_space": F.col("vin") != F.regexp_replace(F.col("vin"), r"^\s+|\s+$", ""),
+        "dealer_null": F.col("dealerCd").isNull(),
+        "name_null": F.col("dealerMarketingName").isNull(),
+        "price_null": F.col("price").isNull(),
+    }
 
 
 def rule_violations(landed: DataFrame) -> DataFrame:
     """Every landed row in a dated folder once per rule it breaks, with the rule's name."""
     broken = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in IDENTITY_RULES.items()]),
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in identity_rules().items()]),
         lambda r: r.isNotNull(),
     )
     return with_snapshot_date(landed).select("*", F.explode(broken).alias("rule"))

@@ -25,35 +25,46 @@ PRICE_FIELDS = (
     "baseMsrp",
 )
 
-# One listing record as the inventory service returns it (31 top-level fields).
-LISTING_DDL = """
-vin STRING, stockNum STRING, brand STRING, marketingSeries STRING, year INT, isTempVin BOOLEAN,
-dealerCd STRING, dealerCategory STRING, distributorCd STRING, holdStatus STRING,
-weightRating STRING, isPreSold BOOLEAN, dealerMarketingName STRING, dealerWebsite STRING,
-isSmartPath BOOLEAN, distance DOUBLE, isUnlockPriceDealer BOOLEAN,
-transmission STRUCT<transmissionType: STRING>,
-price STRUCT<advertizedPrice: DECIMAL(12,2), nonSpAdvertizedPrice: DECIMAL(12,2),
-  totalMsrp: DECIMAL(12,2), sellingPrice: DECIMAL(12,2), dph: DECIMAL(12,2),
-  dioTotalMsrp: DECIMAL(12,2), dioTotalDealerSellingPrice: DECIMAL(12,2),
-  dealerCashApplied: DECIMAL(12,2), baseMsrp: DECIMAL(12,2)>,
-options ARRAY<STRUCT<optionCd: STRING, marketingName: STRING, marketingLongName: STRING,
-  optionType: STRING, packageInd: STRING>>,
-mpg STRUCT<city: DOUBLE, highway: DOUBLE, combined: DOUBLE>,
-model STRUCT<modelCd: STRING, marketingName: STRING, marketingTitle: STRING>,
-media ARRAY<STRUCT<type: STRING, href: STRING, imageTag: STRING, source: STRING>>,
-intColor STRUCT<colorCd: STRING, colorSwatch: STRING, marketingName: STRING, nvsName: STRING,
-  colorFamilies: ARRAY<STRING>>,
-extColor STRUCT<colorCd: STRING, colorSwatch: STRING, marketingName: STRING, colorHexCd: STRING,
-  nvsName: STRING, colorFamilies: ARRAY<STRING>>,
-eta STRUCT<currFromDate: STRING, currToDate: STRING>,
-engine STRUCT<engineCd: STRING, name: STRING>,
-drivetrain STRUCT<code: STRING, title: STRING, bulletlist: STRING>,
-family ARRAY<STRING>,
-cab STRUCT<code: STRING, title: STRING, bulletlist: STRING>,
-bed STRUCT<code: STRING, title: STRING, bulletlist: STRING>
-"""
 
-LISTING_SCHEMA: T.StructType = T.StructType.fromDDL(" ".join(LISTING_DDL.split()))
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, dtype) for name, dtype in fields])
+
+
+def _text(*names: str) -> list[tuple[str, T.DataType]]:
+    return [(n, T.StringType()) for n in names]
+
+
+_BULLETED = _struct(*_text("code", "title", "bulletlist"))
+
+# One listing record as the inventory service returns it (31 top-level fields).
+LISTING_SCHEMA = _struct(
+    *_text("vin", "stockNum", "brand", "marketingSeries"),
+    ("year", T.IntegerType()),
+    ("isTempVin", T.BooleanType()),
+    *_text("dealerCd", "dealerCategory", "distributorCd", "holdStatus", "weightRating"),
+    ("isPreSold", T.BooleanType()),
+    *_text("dealerMarketingName", "dealerWebsite"),
+    ("isSmartPath", T.BooleanType()),
+    ("distance", T.DoubleType()),
+    ("isUnlockPriceDealer", T.BooleanType()),
+    ("transmission", _struct(*_text("transmissionType"))),
+    ("price", _struct(*[(f, MONEY) for f in PRICE_FIELDS])),
+    ("options", T.ArrayType(_struct(*_text("optionCd", "marketingName", "marketingLongName", "optionType",
+                                          "packageInd")))),
+    ("mpg", _struct(("city", T.DoubleType()), ("highway", T.DoubleType()), ("combined", T.DoubleType()))),
+    ("model", _struct(*_text("modelCd", "marketingName", "marketingTitle"))),
+    ("media", T.ArrayType(_struct(*_text("type", "href", "imageTag", "source")))),
+    ("intColor", _struct(*_text("colorCd", "colorSwatch", "marketingName", "nvsName"),
+                         ("colorFamilies", T.ArrayType(T.StringType())))),
+    ("extColor", _struct(*_text("colorCd", "colorSwatch", "marketingName", "colorHexCd", "nvsName"),
+                         ("colorFamilies", T.ArrayType(T.StringType())))),
+    ("eta", _struct(*_text("currFromDate", "currToDate"))),
+    ("engine", _struct(*_text("engineCd", "name"))),
+    ("drivetrain", _BULLETED),
+    ("family", T.ArrayType(T.StringType())),
+    ("cab", _BULLETED),
+    ("bed", _BULLETED),
+)
 
 # A landed record: the listing plus the file it came from and when that file landed.
 LANDED_SCHEMA = T.StructType(
@@ -117,13 +128,6 @@ DEALER_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in DEALER_C
 
 ENRICHED_COLUMNS = LISTING_COLUMNS + DEALER_ATTRIBUTES
 
-# Shape of the listing elements inside a landed response page; absent fields are null.
-PAGE_LISTING_DDL = (
-    "vin STRING, dealerCd STRING, dealerMarketingName STRING, marketingSeries STRING, "
-    "year INT, distance DOUBLE, price STRUCT<advertizedPrice: DECIMAL(12,2), "
-    "totalMsrp: DECIMAL(12,2)>, model STRUCT<modelCd: STRING>, options ARRAY<VARIANT>"
-)
-
 # Stages recorded in the finished-days log.
 STAGE_LISTINGS = "listings"
 STAGE_ENRICHED = "enriched"
