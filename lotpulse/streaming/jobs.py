@@ -257,23 +257,28 @@ def start_new_listings(spark: SparkSession, landing: str, dealers: DataFrame, ou
         passing = [d for d in dates if d not in failing]
         if passing:
             write_partitions(enrich_listings(listings.where(F.col("snapshot_date").isin(passing)), dims), enriched_path)
+        before = _passed_dates(spark_, status_path)
         status = spark_.createDataFrame([(d, d not in failing) for d in dates], "snapshot_date date, passed boolean")
         write_partitions(status, status_path)
-        for d in failing:
-            if table_exists(spark_, enriched_path):
-                replace_partition(spark_.read.parquet(enriched_path).limit(0), enriched_path, d)
+        # Only a date that passed before and fails now holds enriched rows to remove.
+        for d in sorted(failing & before):
+            replace_partition(spark_.read.parquet(enriched_path).limit(0), enriched_path, d)
         _rebuild_reports(spark_, dates, enriched_path, status_path, report_path, threshold)
 
     handler = mb.dated_listing_batches(layout.bronze, recompute)
     return mb.start(mb.landed_listing_stream(spark, landing, max_files_per_trigger), handler, layout.checkpoint)
 
 
+def _passed_dates(spark: SparkSession, status_path: str) -> set:
+    if not table_exists(spark, status_path):
+        return set()
+    return {r["snapshot_date"] for r in spark.read.parquet(status_path).where("passed").select("snapshot_date").collect()}
+
+
 def _rebuild_reports(spark: SparkSession, touched: list, enriched_path: str, status_path: str, report_path: str,
                      threshold: float) -> None:
     """Rewrite, in one job, the report of each touched date and of the passing date after it."""
-    passed = sorted(
-        r["snapshot_date"] for r in spark.read.parquet(status_path).where("passed").select("snapshot_date").collect()
-    )
+    passed = sorted(_passed_dates(spark, status_path))
     previous = dict(zip(passed[1:], passed))
     targets = set(touched)
     for d in touched:
@@ -303,8 +308,10 @@ def _rebuild_reports(spark: SparkSession, touched: list, enriched_path: str, sta
         written = set(mb.touched_values(spark.read.parquet(report_path).where(
             F.col("snapshot_date").isin([d for d, _ in pairs])), "snapshot_date"))
     if table_exists(spark, report_path):
+        # Only dates that hold report rows from an earlier batch need emptying.
+        stale = set(mb.touched_values(spark.read.parquet(report_path), "snapshot_date")) & (targets - written)
         empty = spark.read.parquet(report_path).limit(0)
-        for d in sorted(targets - written):
+        for d in sorted(stale):
             replace_partition(empty, report_path, d)
 
 
