@@ -140,19 +140,48 @@ def join_violations(listings: DataFrame, dealers: DataFrame) -> DataFrame:
     )
 
 
-def enrich_listings(listings: DataFrame, dealers: DataFrame) -> DataFrame:
+def code_pairs(rows: DataFrame) -> DataFrame:
+    """The distinct (snapshot_date, dealerCd) pairs of dated rows.
+
+    De-duplicating whole rows never changes which pairs occur, so the pairs can come
+    straight from the landed rows: two columns instead of the full de-duplication.
+    """
+    return rows.select("snapshot_date", "dealerCd").distinct()
+
+
+def failing_dates(pairs: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Snapshot dates on which some listing matches no dealer row or several."""
+    counts = dealers.groupBy("dealerCd").agg(F.count(F.lit(1)).alias("matches"))
+    return (
+        pairs.join(counts, "dealerCd", "left")
+        .where(F.coalesce(F.col("matches"), F.lit(0)) != 1)
+        .select("snapshot_date")
+        .distinct()
+    )
+
+
+def passing_dates(pairs: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Snapshot dates on which every listing matches exactly one dealer row."""
+    dates = pairs.select("snapshot_date").distinct()
+    # One row per failing calendar date: bounded by the length of the history.
+    return dates.join(F.broadcast(failing_dates(pairs, dealers)), "snapshot_date", "left_anti")
+
+
+def enrich_listings(listings: DataFrame, dealers: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Listings with their dealer's attributes, for the dates on which every row matches.
 
     A date passes when each of its rows has a non-null ``dealerCd`` equal to exactly one
     dimension row; a failing date gives no rows at all, so a partial day is never written.
     The dimension side is aggregated per code before the join; it is broadcast when its
-    measured size is under the broadcast threshold and shuffled otherwise.
+    measured size is under the broadcast threshold and shuffled otherwise. ``pairs`` are
+    the listings' (date, code) pairs when they can be had more cheaply than from
+    ``listings`` (see :func:`code_pairs`).
     """
+    if pairs is None:
+        pairs = code_pairs(listings)
     joined = listings.join(dealer_matches(dealers), "dealerCd", "left")
-    failing = (
-        joined.where(F.coalesce(F.col("matches"), F.lit(0)) != 1).select("snapshot_date").distinct()
-    )
     # One row per failing calendar date: bounded by the length of the history.
-    return joined.join(F.broadcast(failing), "snapshot_date", "left_anti").select(
+    failing = F.broadcast(failing_dates(pairs, dealers))
+    return joined.join(failing, "snapshot_date", "left_anti").select(
         *LISTING_COLUMNS, *[F.col("dealer").getField(c).alias(c) for c in DEALER_ATTRIBUTES]
     )

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotpulse.operators.dealers import enrich_listings, refresh_dealers
+from lotpulse.operators.dealers import code_pairs, enrich_listings, passing_dates, refresh_dealers
+from lotpulse.operators.listings import with_snapshot_date
 from lotpulse.operators.listings import normalize_listings
 from lotpulse.schemas import DEALER_ATTRIBUTES, FLATTENED_STRUCTS, LISTING_SCALARS
 from lotpulse.sources.tables import (
@@ -63,9 +64,19 @@ def dealers(spark: SparkSession, root: str) -> DataFrame:
     return refresh_dealers(dealer_documents(spark, root), dealer_directory(spark, root))
 
 
+def listing_code_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (snapshot_date, dealerCd) pairs of the listings, read from two landed columns."""
+    return code_pairs(with_snapshot_date(landed_listings(spark, root)))
+
+
 def enriched(spark: SparkSession, root: str) -> DataFrame:
     """Listings with dealer attributes, for the dates that pass the join check."""
-    return enrich_listings(listings(spark, root), dealers(spark, root))
+    return enrich_listings(listings(spark, root), dealers(spark, root), listing_code_pairs(spark, root))
+
+
+def enriched_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot dates that pass the dealer join check, from the path and code columns only."""
+    return passing_dates(listing_code_pairs(spark, root), dealers(spark, root))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from lotpulse.operators import markups as mk
 from lotpulse.operators import reports as rp
 from lotpulse.operators.dealers import extract_dealers as _extract_dealers
+from lotpulse.operators.snapshots import newest_dates
 from lotpulse.operators.dealers import join_violations as _join_violations
 from lotpulse.operators.dealers import unseen_dealers as _unseen_dealers
 from lotpulse.plans import base
 from lotpulse.plans.base import DEALER_DOCUMENTS_SQL, DEALERS_SQL, ENRICHED_SQL, LISTINGS_SQL
-from lotpulse.schemas import DEALER_ATTRIBUTES, DEALER_COLUMNS, ENRICHED_COLUMNS, LISTING_COLUMNS
+from lotpulse.schemas import DEALER_ATTRIBUTES, DEALER_COLUMNS, ENRICHED_COLUMNS
 
 
 def normalize_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -86,21 +87,28 @@ def top_markups(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _report_dates(spark: SparkSession, root: str) -> tuple:
+    return rp.report_dates(base.enriched_dates(spark, root))
+
+
 def new_without_markup(spark: SparkSession, root: str) -> DataFrame:
     """Cars new in the newest snapshot with a markup under 500."""
-    return rp.new_without_markup(base.enriched(spark, root)).select(*ENRICHED_COLUMNS)
+    dates = _report_dates(spark, root)
+    return rp.new_without_markup(base.enriched(spark, root), dates=dates).select(*ENRICHED_COLUMNS)
 
 
 def new_from_low_markup_dealers(spark: SparkSession, root: str) -> DataFrame:
     """Cars new among the listings of low-markup dealers in the newest snapshot."""
+    dates = _report_dates(spark, root)
     enriched = base.enriched(spark, root)
     profile = mk.dealer_markups(enriched)
-    return rp.new_from_low_markup_dealers(enriched, profile).select(*ENRICHED_COLUMNS)
+    return rp.new_from_low_markup_dealers(enriched, profile, dates=dates).select(*ENRICHED_COLUMNS)
 
 
 def highest_markup_listings(spark: SparkSession, root: str) -> DataFrame:
     """The hundred highest-markup listings of the newest enriched snapshot."""
-    return rp.highest_markup_listings(base.enriched(spark, root))
+    newest = newest_dates(base.enriched_dates(spark, root), 1)
+    return rp.highest_markup_listings(base.enriched(spark, root), latest=newest[0] if newest else None)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -234,4 +242,3 @@ SELECT CAST(rn AS INTEGER) AS rank, vin, dealerCd, dealerMarketingName, model_ma
 ) WHERE rn <= 100
 """
 
-__all__ = ["LISTING_COLUMNS"]
