@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotpulse.schemas import LISTING_SCHEMA
+
 SEARCH_KEYS = ("snapshot_date", "region", "series")
 PAGE_KEYS = SEARCH_KEYS + ("page_no",)
 _ROOT = "$.data.locateVehiclesByZip"
@@ -68,20 +70,26 @@ def usable_pages(pages: DataFrame, require_pagination: bool = True) -> DataFrame
     return parsed
 
 
-def unpack_pages(pages: DataFrame) -> DataFrame:
-    """One raw listing record per element of each usable page's listing array.
-
-    A page fetched more than once contributes only its latest usable copy (latest
-    ``fetched_at``, then highest ``page_id``); the window is keyed by the exact page, so
-    each group holds a handful of rows. Prices come out as exact decimals.
-    """
+def latest_usable_copies(pages: DataFrame) -> DataFrame:
+    """Usable pages, one per (snapshot_date, region, series, page_no): the latest fetch,
+    then the highest page id. The window is keyed by the exact page, so each group holds
+    a handful of rows."""
     latest = Window.partitionBy(*PAGE_KEYS).orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    chosen = (
+    return (
         usable_pages(pages, require_pagination=False)
         .withColumn("_pick", F.row_number().over(latest))
         .where(F.col("_pick") == 1)
+        .drop("_pick")
     )
-    items = chosen.select(*PAGE_KEYS, F.posexplode("summary").alias("position", "item"))
+
+
+def unpack_pages(pages: DataFrame) -> DataFrame:
+    """One raw listing record per element of each usable page's listing array.
+
+    A page fetched more than once contributes only its latest usable copy. Prices come
+    out as exact decimals.
+    """
+    items = latest_usable_copies(pages).select(*PAGE_KEYS, F.posexplode("summary").alias("position", "item"))
     e = F.col("item")
     return items.select(
         *PAGE_KEYS,
@@ -123,3 +131,27 @@ def missing_pages(pages: DataFrame, active_regions: list[str]) -> DataFrame:
     return expected.join(have, list(PAGE_KEYS), "left_anti").select(
         *SEARCH_KEYS, F.col("page_no").cast("int").alias("page_no")
     )
+
+
+def unpack_listing_records(pages: DataFrame, keep_keys: bool = False) -> DataFrame:
+    """Full landed listing records from the usable pages, shaped like landed listing rows.
+
+    Each top-level listing field is read with its declared type on its own, so one field
+    of an unexpected type becomes null without losing the rest of the record. The record
+    gets the path its region file would have (``<date>/<date>-<region>.json``) and the
+    page's fetch time as its landing time; ``keep_keys`` also keeps the page's
+    ``snapshot_date`` and ``region``.
+    """
+    items = latest_usable_copies(pages).select("snapshot_date", "region", "fetched_at",
+                                                F.explode("summary").alias("item"))
+    day = F.date_format("snapshot_date", "yyyy-MM-dd")
+    keys = [F.col("snapshot_date"), F.col("region")] if keep_keys else []
+    return items.select(
+        F.concat(day, F.lit("/"), day, F.lit("-"), F.col("region"), F.lit(".json")).alias("source_path"),
+        F.col("fetched_at").alias("landed_at"),
+        *[
+            _get(F.col("item"), f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
+            for f in LISTING_SCHEMA.fields
+        ],
+        *keys,
+    )
