@@ -72,14 +72,21 @@ def usable_pages(pages: DataFrame, require_pagination: bool = True) -> DataFrame
 
 def latest_usable_copies(pages: DataFrame) -> DataFrame:
     """Usable pages, one per (snapshot_date, region, series, page_no): the latest fetch,
-    then the highest page id. The window is keyed by the exact page, so each group holds
-    a handful of rows."""
-    latest = Window.partitionBy(*PAGE_KEYS).orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    return (
-        usable_pages(pages, require_pagination=False)
-        .withColumn("_pick", F.row_number().over(latest))
-        .where(F.col("_pick") == 1)
-        .drop("_pick")
+    then the highest page id.
+
+    A grouped ``max_by`` rather than a window: each map task keeps only its best copy of a
+    page before the shuffle, so a page fetched very many times never lands whole in one task.
+    """
+    usable = usable_pages(pages, require_pagination=False)
+    best = F.max_by(
+        F.struct("page_id", "fetched_at", "http_status", "summary"), F.struct("fetched_at", "page_id")
+    )
+    return usable.groupBy(*PAGE_KEYS).agg(best.alias("p")).select(
+        *PAGE_KEYS,
+        F.col("p.page_id").alias("page_id"),
+        F.col("p.fetched_at").alias("fetched_at"),
+        F.col("p.http_status").alias("http_status"),
+        F.col("p.summary").alias("summary"),
     )
 
 
