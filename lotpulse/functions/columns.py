@@ -84,10 +84,15 @@ def first_channel(items: Column, channel: str, value_field: str) -> Column:
     return F.get(hits, 0).getField(value_field).getField("value")
 
 
+def strip_white_space(c: str | Column) -> Column:
+    """The text without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def blank(c: str | Column) -> Column:
     """True when the value is null or only white space."""
     v = _col(c)
-    return v.isNull() | (F.trim(v) == F.lit(""))
+    return v.isNull() | (strip_white_space(v) == F.lit(""))
 
 
 def exact_average(total: Column, count: Column) -> Column:

@@ -38,9 +38,11 @@ def _positions(enriched: DataFrame) -> DataFrame:
     return pos.select("snapshot_date", "pos", F.max("pos").over(Window.partitionBy()).alias("last_pos"))
 
 
-def sample_as_of_every_date(enriched: DataFrame, key: str = NAME, quota: int = QUOTA) -> DataFrame:
+def sample_as_of_every_date(enriched: DataFrame, key: str = NAME, quota: int = QUOTA,
+                            positions: DataFrame | None = None) -> DataFrame:
     """Rows of every name's recency-first sample as of every snapshot date ``as_of_pos``."""
-    positions = F.broadcast(_positions(enriched))
+    # One row per snapshot date.
+    positions = F.broadcast(positions if positions is not None else _positions(enriched))
     cut = top_markups(priced_named(enriched, key), key, quota).join(positions, "snapshot_date")
     per_day = cut.groupBy(key, "snapshot_date", "pos", "last_pos").agg(F.count(F.lit(1)).alias("n"))
     own = Window.partitionBy(key).orderBy("pos")
@@ -65,7 +67,7 @@ def sample_as_of_every_date(enriched: DataFrame, key: str = NAME, quota: int = Q
 def markup_history(enriched: DataFrame, key: str = NAME, quota: int = QUOTA, early_stop: bool = True) -> DataFrame:
     """The dealer markup profile as of every snapshot date, one row per date and kept name."""
     positions = _positions(enriched)
-    sample = sample_as_of_every_date(enriched, key, quota)
+    sample = sample_as_of_every_date(enriched, key, quota, positions)
     profile = sample.groupBy("as_of_pos", key).agg(
         F.count(F.lit(1)).alias("number_of_cars_with_markup"),
         F.min("markup").alias("minimum_markup"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotpulse.functions.columns import strip_white_space
 from lotpulse.operators.listings import with_snapshot_date
 
 
@@ -12,7 +13,7 @@ def identity_rules() -> dict:
     """Each rule names a way a landed row breaks an identity the downstream jobs rely on."""
     return {
         "vin_null": F.col("vin").isNull(),
-        "vin_space": F.col("vin") != F.regexp_replace(F.col("vin"), r"^\s+|\s+$", ""),
+        "vin_space": F.col("vin") != strip_white_space("vin"),
         "dealer_null": F.col("dealerCd").isNull(),
         "name_null": F.col("dealerMarketingName").isNull(),
         "price_null": F.col("price").isNull(),

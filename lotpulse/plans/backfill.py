@@ -15,20 +15,34 @@ from lotpulse.operators import markups as mk
 from lotpulse.operators.reports import report_dates
 from lotpulse.plans import base
 from lotpulse.plans.base import ENRICHED_SQL
+from lotpulse.session import ensure_checkpoint_dir
 
+# The columns the report history reads from the enriched listings.
+HISTORY_COLUMNS = ("snapshot_date", "vin", "dealerCd", mk.NAME, "markup")
 REPORT_WITHOUT_MARKUP = "without_markup"
 REPORT_LOW_MARKUP_DEALER = "low_markup_dealer"
 _REPORT_COLUMNS = ("snapshot_date", "vin", "dealerCd", mk.NAME, "markup")
 
 
+def enriched_history(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched listings, narrowed to the history columns and checkpointed.
+
+    Every as-of computation reads the same enriched rows several times (date positions,
+    samples, both report days); the narrow copy in the shared checkpoint folder is built
+    once, so the whole-row de-duplication and the dealer join run a single time.
+    """
+    ensure_checkpoint_dir(spark)
+    return base.enriched(spark, root).select(*HISTORY_COLUMNS).checkpoint()
+
+
 def backfill_dealer_markups(spark: SparkSession, root: str) -> DataFrame:
     """The dealer markup profile as of every snapshot date."""
-    return bf.markup_history(base.enriched(spark, root))
+    return bf.markup_history(enriched_history(spark, root))
 
 
 def backfill_new_listing_reports(spark: SparkSession, root: str) -> DataFrame:
     """Both new-listing reports for every snapshot date that has an earlier one."""
-    enriched = base.enriched(spark, root)
+    enriched = enriched_history(spark, root)
     history = bf.markup_history(enriched)
     without = bf.new_listings_every_date(enriched).select(
         F.lit(REPORT_WITHOUT_MARKUP).alias("report"), *_REPORT_COLUMNS
@@ -39,9 +53,23 @@ def backfill_new_listing_reports(spark: SparkSession, root: str) -> DataFrame:
     return without.unionByName(low)
 
 
+def store_history(history: DataFrame, path: str) -> None:
+    """Store a report history, one folder per snapshot date.
+
+    Every date is recomputed, so the whole table is replaced: a date whose report is now
+    empty loses its old rows, and a rerun writes the same content again.
+    """
+    (
+        history.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("snapshot_date")
+        .parquet(path)
+    )
+
+
 def dealer_markup_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each dealer name's sampled average markup on the previous and the latest snapshot."""
-    enriched = base.enriched(spark, root)
+    enriched = enriched_history(spark, root)
     latest, previous = report_dates(enriched)
     before = mk.dealer_markups(enriched.where(F.col("snapshot_date") <= F.lit(previous)), attributes=())
     now = mk.dealer_markups(enriched, attributes=())

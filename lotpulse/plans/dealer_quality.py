@@ -53,13 +53,13 @@ def dealer_doc_changes(spark: SparkSession, root: str) -> DataFrame:
 
 DEALER_CONTACT_GAPS_SQL = f"""
 SELECT dealerCd, dealerName, list_filter([
-  CASE WHEN coalesce(trim(phoneNumber), '') = '' THEN 'phoneNumber' END,
-  CASE WHEN coalesce(trim(webSite), '') = '' THEN 'webSite' END,
-  CASE WHEN coalesce(trim(postalAddress), '') = '' THEN 'postalAddress' END,
-  CASE WHEN coalesce(trim(zipCode), '') = '' THEN 'zipCode' END], lambda x: x IS NOT NULL) AS missing
+  CASE WHEN coalesce(regexp_replace(phoneNumber, '^\\s+|\\s+$', '', 'g'), '') = '' THEN 'phoneNumber' END,
+  CASE WHEN coalesce(regexp_replace(webSite, '^\\s+|\\s+$', '', 'g'), '') = '' THEN 'webSite' END,
+  CASE WHEN coalesce(regexp_replace(postalAddress, '^\\s+|\\s+$', '', 'g'), '') = '' THEN 'postalAddress' END,
+  CASE WHEN coalesce(regexp_replace(zipCode, '^\\s+|\\s+$', '', 'g'), '') = '' THEN 'zipCode' END], lambda x: x IS NOT NULL) AS missing
 FROM ({DEALERS_SQL})
-WHERE coalesce(trim(phoneNumber), '') = '' OR coalesce(trim(webSite), '') = ''
-   OR coalesce(trim(postalAddress), '') = '' OR coalesce(trim(zipCode), '') = ''
+WHERE coalesce(regexp_replace(phoneNumber, '^\\s+|\\s+$', '', 'g'), '') = '' OR coalesce(regexp_replace(webSite, '^\\s+|\\s+$', '', 'g'), '') = ''
+   OR coalesce(regexp_replace(postalAddress, '^\\s+|\\s+$', '', 'g'), '') = '' OR coalesce(regexp_replace(zipCode, '^\\s+|\\s+$', '', 'g'), '') = ''
 """
 
 DEALER_DOC_CHANGES_SQL = f"""
