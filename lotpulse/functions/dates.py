@@ -1,0 +1,22 @@
+"""Snapshot dates as the driver sees them, for choosing which day folders to read."""
+
+from __future__ import annotations
+
+import re
+from datetime import date
+
+_DAY = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+
+
+def parse_day(name: str) -> date | None:
+    """The date a folder name stands for, when it is exactly a real ``yyyy-MM-dd`` date.
+
+    The same rule as the ``snapshot_date_from_path`` column expression, applied to folder
+    names listed on the driver.
+    """
+    if not _DAY.fullmatch(name):
+        return None
+    try:
+        return date.fromisoformat(name)
+    except ValueError:
+        return None

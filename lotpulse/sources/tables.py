@@ -52,18 +52,41 @@ def _relative_path(root: str) -> Column:
     return F.substring_index(full, marker, -1)
 
 
-def read_landed_listings(spark: SparkSession, root: str, pattern: str = "*/*.json") -> DataFrame:
+def landed_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly below ``root`` (one per landed day, plus strays).
+
+    Only the folder names are listed, never the files, so this stays cheap however much
+    history has landed.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
+
+
+def read_landed_listings(spark: SparkSession, root: str, pattern: str = "*/*.json",
+                         folders: Iterable[str] | None = None) -> DataFrame:
     """Read listing files exactly as the crawler lands them.
 
     Each file is one JSON array of listing records. The declared schema keeps
     ``dealerCd`` and ``stockNum`` as text, and ``FAILFAST`` makes a truncated file an
     error instead of a silent all-null row. ``source_path`` is the file's path below
-    ``root`` and ``landed_at`` its modification time, as in the landed table.
+    ``root`` and ``landed_at`` its modification time, as in the landed table. With
+    ``folders``, only the files of those day folders are listed and read.
     """
+    base = root.rstrip("/")
+    if folders is not None:
+        paths = [f"{base}/{folder}/*.json" for folder in folders]
+    else:
+        paths = [f"{base}/{pattern}"]
+    if not paths:
+        return spark.createDataFrame([], LANDED_SCHEMA)
     raw = (
         spark.read.schema(LISTING_SCHEMA)
         .options(multiLine=True, mode="FAILFAST")
-        .json(f"{root.rstrip('/')}/{pattern}")
+        .json(paths)
     )
     return raw.select(
         _relative_path(root).alias("source_path"),
