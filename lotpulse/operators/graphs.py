@@ -45,9 +45,11 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
         .distinct()
         .checkpoint()
     )
+    ends = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
     labels = (
         nodes.select("node")
-        .unionByName(edges.select(F.col("src").alias("node")))
+        .unionByName(ends)
+        .where(F.col("node").isNotNull())
         .distinct()
         .select("node", F.col("node").alias("label"))
         .checkpoint()
