@@ -237,7 +237,9 @@ WITH e AS ({ENRICHED_SQL})
 SELECT CAST(rn AS INTEGER) AS rank, vin, dealerCd, dealerMarketingName, model_marketingTitle,
        price_advertizedPrice, price_totalMsrp, markup FROM (
   SELECT *, row_number() OVER (ORDER BY markup DESC, vin ASC NULLS LAST, dealerCd ASC NULLS LAST,
-                                        options ASC NULLS LAST) AS rn
+                                        options ASC NULLS LAST, dealerMarketingName ASC NULLS LAST,
+                                        model_marketingTitle ASC NULLS LAST, price_advertizedPrice ASC NULLS LAST,
+                                        price_totalMsrp ASC NULLS LAST) AS rn
   FROM e WHERE snapshot_date = (SELECT max(snapshot_date) FROM e) AND markup IS NOT NULL
 ) WHERE rn <= 100
 """
