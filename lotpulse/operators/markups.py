@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotpulse.functions.columns import exact_average
+from lotpulse.operators.snapshots import stamp_snapshot
 from lotpulse.schemas import DEALER_ATTRIBUTES
 
 NAME = "dealerMarketingName"
@@ -160,8 +161,8 @@ def dealer_markups(enriched: DataFrame, key: str = NAME, quota: int = QUOTA, ear
     cutoff, newest = cutoff_and_newest(profile.select(key, "newest", "full_at"))
     if early_stop and cutoff is not None:
         profile = profile.where(F.col("newest") >= F.lit(cutoff))
-    return profile.select(
-        F.lit(newest).cast("date").alias("snapshot_date"),
+    return stamp_snapshot(profile, newest).select(
+        "snapshot_date",
         key,
         *attributes,
         "number_of_cars_with_markup",

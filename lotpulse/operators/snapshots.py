@@ -126,6 +126,19 @@ def late_files(landed: DataFrame, finished: DataFrame) -> DataFrame:
     )
 
 
+def stamp_snapshot(df: DataFrame, day, column: str = "snapshot_date") -> DataFrame:
+    """Label every row of a batch or report with the snapshot date it belongs to."""
+    return df.withColumn(column, F.lit(day).cast("date"))
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """``UNION ALL`` by column name; a column missing from a batch is null there."""
+    out = batches[0]
+    for more in batches[1:]:
+        out = out.unionByName(more, allowMissingColumns=True)
+    return out
+
+
 def new_rows(current: DataFrame, previous: DataFrame, key: str = "vin") -> DataFrame:
     """Rows of ``current`` whose key occurs in no row of ``previous``; null matches null.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lotpulse.operators import backfill as bf
 from lotpulse.operators import markups as mk
 from lotpulse.operators.reports import report_dates
+from lotpulse.operators.snapshots import union_batches
 from lotpulse.plans import base
 from lotpulse.plans.base import ENRICHED_SQL
 from lotpulse.session import ensure_checkpoint_dir
@@ -50,7 +51,7 @@ def backfill_new_listing_reports(spark: SparkSession, root: str) -> DataFrame:
     low = bf.new_at_low_markup_dealers_every_date(enriched, history).select(
         F.lit(REPORT_LOW_MARKUP_DEALER).alias("report"), *_REPORT_COLUMNS
     )
-    return without.unionByName(low)
+    return union_batches(without, low)
 
 
 def store_history(history: DataFrame, path: str) -> None:
