@@ -7,7 +7,7 @@ schema for every listing field. Invalid or truncated bodies parse to null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotpulse.schemas import LISTING_SCHEMA

@@ -20,7 +20,6 @@ from lotpulse.operators import pages as pg
 from lotpulse.operators.dealers import enrich_listings, invalid_documents, join_violations, new_dealers
 from lotpulse.operators.listings import dedupe_listings, flatten_listings
 from lotpulse.operators.markups import NAME, THRESHOLD
-from lotpulse.operators.snapshots import new_rows
 from lotpulse.schemas import DEALER_COLUMNS, LISTING_COLUMNS
 from lotpulse.sources.sinks import replace_partition, table_exists, write_partitions, write_quarantine
 from lotpulse.streaming import microbatch as mb
