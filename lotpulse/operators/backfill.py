@@ -120,16 +120,32 @@ def previous_positions(enriched: DataFrame) -> DataFrame:
     return enriched.join(F.broadcast(date_positions(enriched).select("snapshot_date", "pos")), "snapshot_date")
 
 
+def new_since_previous(current: DataFrame, previous: DataFrame, at: str = "pos", next_at: str = "next_pos") -> DataFrame:
+    """Rows of ``current`` whose vin is absent from the ``previous`` rows meant for their
+    date: ``current`` has the date key ``at``; ``previous`` has ``next_at`` (the date it
+    precedes) and ``prev_vin``. Null matches null.
+
+    Null vins are split off: per date they only need a flag saying whether the previous
+    date had a null vin, a table with one row per date, so they never gather in one
+    partition of the vin join.
+    """
+    keyed = current.where(F.col("vin").isNotNull())
+    prev_keys = previous.select(next_at, "prev_vin").where(F.col("prev_vin").isNotNull()).distinct()
+    fresh = keyed.join(
+        prev_keys, (keyed[at] == prev_keys[next_at]) & (keyed["vin"] == prev_keys["prev_vin"]), "left_anti"
+    )
+    # One row per date whose previous date had a row without a vin.
+    prev_null = previous.where(F.col("prev_vin").isNull()).select(F.col(next_at).alias(at)).distinct()
+    keyless = current.where(F.col("vin").isNull()).join(F.broadcast(prev_null), at, "left_anti")
+    return fresh.unionByName(keyless)
+
+
 def new_listings_every_date(enriched: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """For every date with an earlier one: its rows whose vin is absent from the previous
     date and whose markup is known and below ``threshold``."""
     rows = previous_positions(enriched)
-    seen = rows.select((F.col("pos") + 1).alias("next_pos"), F.col("vin").alias("prev_vin")).distinct()
-    fresh = rows.where(F.col("pos") > 1).join(
-        seen,
-        (rows["pos"] == seen["next_pos"]) & rows["vin"].eqNullSafe(seen["prev_vin"]),
-        "left_anti",
-    )
+    seen = rows.select((F.col("pos") + 1).alias("next_pos"), F.col("vin").alias("prev_vin"))
+    fresh = new_since_previous(rows.where(F.col("pos") > 1), seen)
     return fresh.where(F.col("markup") < F.lit(threshold))
 
 
@@ -148,9 +164,5 @@ def new_at_low_markup_dealers_every_date(enriched: DataFrame, history: DataFrame
     # The previous day's rows, narrowed to the dealers that are low-markup as of the next day.
     previous = rows.select((F.col("pos") + 1).alias("pos"), key, F.col("vin").alias("prev_vin")).join(
         low, ["pos", key], "left_semi"
-    ).select(F.col("pos").alias("next_pos"), "prev_vin").distinct()
-    return current.join(
-        previous,
-        (current["pos"] == previous["next_pos"]) & current["vin"].eqNullSafe(previous["prev_vin"]),
-        "left_anti",
-    )
+    ).select(F.col("pos").alias("next_pos"), "prev_vin")
+    return new_since_previous(current, previous)

@@ -142,7 +142,15 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 def new_rows(current: DataFrame, previous: DataFrame, key: str = "vin") -> DataFrame:
     """Rows of ``current`` whose key occurs in no row of ``previous``; null matches null.
 
-    The null-safe equality still plans as a hash join. Duplicate rows of ``current`` all stay.
+    Rows with a key take an anti join on the key. Rows without one never enter that
+    join: however many there are, they only need to know whether ``previous`` had a
+    keyless row too, an existence test against at most one row, so a large share of
+    null keys cannot pile up in one shuffle partition. Duplicate rows of ``current`` stay.
     """
-    prev_keys = previous.select(F.col(key).alias("_prev_key")).distinct()
-    return current.join(prev_keys, current[key].eqNullSafe(prev_keys["_prev_key"]), "left_anti")
+    keyed = current.where(F.col(key).isNotNull())
+    prev_keys = previous.where(F.col(key).isNotNull()).select(F.col(key).alias("_prev_key")).distinct()
+    fresh = keyed.join(prev_keys, keyed[key] == prev_keys["_prev_key"], "left_anti")
+    # At most one row: whether the previous snapshot had any row without a key.
+    prev_null = previous.where(F.col(key).isNull()).select(F.lit(True).alias("_prev_null")).limit(1)
+    keyless = current.where(F.col(key).isNull()).join(F.broadcast(prev_null), how="left_anti")
+    return fresh.unionByName(keyless)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotpulse.functions.columns import snapshot_date_from_path
 from lotpulse.operators import pages as pg
+from lotpulse.operators.backfill import new_since_previous
 from lotpulse.operators.dealers import enrich_listings, invalid_documents, join_violations, new_dealers
 from lotpulse.operators.listings import dedupe_listings, flatten_listings
 from lotpulse.operators.markups import NAME, THRESHOLD
@@ -291,15 +292,12 @@ def _rebuild_reports(spark: SparkSession, touched: list, enriched_path: str, sta
         # One row per target date: the date and the passing date before it.
         pair_df = F.broadcast(spark.createDataFrame(pairs, "snapshot_date date, previous_date date"))
         current = enriched.join(pair_df, "snapshot_date")
-        before = (
-            enriched.join(pair_df.select(F.col("previous_date").alias("snapshot_date"),
-                                         F.col("snapshot_date").alias("next_date")), "snapshot_date")
-            .select("next_date", F.col("vin").alias("prev_vin"))
-            .distinct()
-        )
+        before = enriched.join(
+            pair_df.select(F.col("previous_date").alias("snapshot_date"), F.col("snapshot_date").alias("next_date")),
+            "snapshot_date",
+        ).select("next_date", F.col("vin").alias("prev_vin"))
         report = (
-            current.join(before, (current["snapshot_date"] == before["next_date"])
-                         & current["vin"].eqNullSafe(before["prev_vin"]), "left_anti")
+            new_since_previous(current, before, at="snapshot_date", next_at="next_date")
             .where(F.col("markup") < F.lit(threshold))
             .select("snapshot_date", "vin", "dealerCd", NAME, "markup")
         )
@@ -314,6 +312,20 @@ def _rebuild_reports(spark: SparkSession, touched: list, enriched_path: str, sta
             replace_partition(empty, report_path, d)
 
 
+NEW_LISTINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("snapshot_date", T.DateType()),
+        T.StructField("vin", T.StringType()),
+        T.StructField("dealerCd", T.StringType()),
+        T.StructField(NAME, T.StringType()),
+        T.StructField("markup", T.DecimalType(13, 2)),
+    ]
+)
+
+
 def read_new_listings(spark: SparkSession, out_root: str) -> DataFrame:
+    """The new-listing report rows of every date; empty until some date has passed enrichment."""
     path = StreamLayout(out_root).path("new_without_markup")
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], NEW_LISTINGS_SCHEMA)
     return spark.read.parquet(path).select("snapshot_date", "vin", "dealerCd", NAME, "markup")
