@@ -1,10 +1,10 @@
 """Command-line entry for the scheduled jobs, for use with ``spark-submit``.
 
-    spark-submit -m lotpulse.cli daily-tables --landed /data/landed --out /data/lotpulse
-    spark-submit -m lotpulse.cli daily-files --listings /raw/cars --documents /raw/dealers \\
+    spark-submit --py-files lotpulse.zip lotpulse/cli.py daily-tables --landed /data/landed --out /data/lotpulse
+    spark-submit --py-files lotpulse.zip lotpulse/cli.py daily-files --listings /raw/cars --documents /raw/dealers \\
         --directory /data/lotpulse/dealers --out /data/lotpulse
-    spark-submit -m lotpulse.cli late-days --landed /data/landed --out /data/lotpulse
-    spark-submit -m lotpulse.cli export --landed /data/landed --to /exports/today
+    spark-submit --py-files lotpulse.zip lotpulse/cli.py late-days --landed /data/landed --out /data/lotpulse
+    spark-submit --py-files lotpulse.zip lotpulse/cli.py export --landed /data/landed --to /exports/today
 
 The session comes from ``spark-submit`` (master, memory, ``spark.checkpoint.dir``); the
 settings the jobs rely on are added where the submitter left them unset.
