@@ -148,15 +148,24 @@ def profile_sample(sample: DataFrame, key: str = NAME, attributes: tuple[str, ..
 
 
 def dealer_markups(enriched: DataFrame, key: str = NAME, quota: int = QUOTA, early_stop: bool = True,
-                   attributes: tuple[str, ...] = ("dealerCd",) + DEALER_ATTRIBUTES) -> DataFrame:
+                   attributes: tuple[str, ...] = ("dealerCd",) + DEALER_ATTRIBUTES,
+                   dimension: DataFrame | None = None) -> DataFrame:
     """Markup profile of every dealer name as of the newest snapshot.
 
     With ``early_stop`` names whose newest priced row is older than the cutoff are
     dropped; the figures of kept names do not change, since their sample lies entirely
     on or after the cutoff. The name-level profile is cached, so the history is sampled
     once for both the cutoff and the report.
+
+    With ``dimension`` (one row per dealer code, as in ``dealer_matches``), ``enriched``
+    may be plain listings of days that pass the dealer check: the dealer attributes are
+    joined onto the sample only, at most ``quota`` rows per name, rather than onto every
+    listing.
     """
     sample = recent_sample(priced_named(enriched, key), key, quota)
+    if dimension is not None:
+        dims = dimension.select("dealerCd", *[F.col("dealer").getField(c).alias(c) for c in DEALER_ATTRIBUTES])
+        sample = sample.drop(*DEALER_ATTRIBUTES).join(dims, "dealerCd", "left")
     profile = profile_sample(sample, key, attributes, quota).cache()
     cutoff, newest = cutoff_and_newest(profile.select(key, "newest", "full_at"))
     if early_stop and cutoff is not None:

@@ -14,8 +14,9 @@ exactly; tests compare the Spark result with it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotpulse.operators.dealers import code_pairs, enrich_listings, passing_dates, refresh_dealers
+from lotpulse.operators.dealers import code_pairs, dealer_matches, enrich_listings, passing_dates, refresh_dealers
 from lotpulse.operators.listings import with_snapshot_date
 from lotpulse.operators.listings import normalize_listings
 from lotpulse.schemas import DEALER_ATTRIBUTES, FLATTENED_STRUCTS, LISTING_SCALARS
@@ -74,11 +75,27 @@ def enriched(spark: SparkSession, root: str) -> DataFrame:
     return enrich_listings(listings(spark, root), dealers(spark, root), listing_code_pairs(spark, root))
 
 
+def passing_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings of the days that pass the dealer check, without the dealer attributes.
+
+    The same rows as the enriched listings; jobs that need dealer attributes for a few
+    rows only join them on afterwards.
+    """
+    # One row per passing calendar date.
+    days = F.broadcast(enriched_dates(spark, root))
+    return listings(spark, root).join(days, "snapshot_date", "left_semi")
+
+
 def enriched_dates(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot dates that pass the dealer join check, from the path and code columns only."""
     return passing_dates(listing_code_pairs(spark, root), dealers(spark, root))
 
 
+def dealer_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The refreshed dealer dimension keyed by code: match count and one row's attributes."""
+    return dealer_matches(dealers(spark, root))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 # The valid snapshot date of a landed row, or NULL outside a dated folder.

@@ -51,19 +51,25 @@ def enrich_listings(spark: SparkSession, root: str) -> DataFrame:
     return base.enriched(spark, root)
 
 
+def _profile(spark: SparkSession, root: str, early_stop: bool = True) -> DataFrame:
+    return mk.dealer_markups(
+        base.passing_listings(spark, root), early_stop=early_stop, dimension=base.dealer_dimension(spark, root)
+    )
+
+
 def dealer_markups(spark: SparkSession, root: str) -> DataFrame:
     """Markup profile per dealer name as of the newest snapshot, with the early stop."""
-    return mk.dealer_markups(base.enriched(spark, root))
+    return _profile(spark, root)
 
 
 def dealer_markups_full(spark: SparkSession, root: str) -> DataFrame:
     """Markup profile per dealer name without the early stop, so no name is dropped."""
-    return mk.dealer_markups(base.enriched(spark, root), early_stop=False)
+    return _profile(spark, root, early_stop=False)
 
 
 def low_markup_dealers(spark: SparkSession, root: str) -> DataFrame:
     """Dealer names whose sampled average markup is strictly below 500."""
-    return mk.low_markup_names(mk.dealer_markups(base.enriched(spark, root)))
+    return mk.low_markup_names(_profile(spark, root))
 
 
 def recent_sample(spark: SparkSession, root: str) -> DataFrame:
@@ -100,9 +106,9 @@ def new_without_markup(spark: SparkSession, root: str) -> DataFrame:
 def new_from_low_markup_dealers(spark: SparkSession, root: str) -> DataFrame:
     """Cars new among the listings of low-markup dealers in the newest snapshot."""
     dates = _report_dates(spark, root)
-    enriched = base.enriched(spark, root)
-    profile = mk.dealer_markups(enriched)
-    return rp.new_from_low_markup_dealers(enriched, profile, dates=dates).select(*ENRICHED_COLUMNS)
+    return rp.new_from_low_markup_dealers(base.enriched(spark, root), _profile(spark, root), dates=dates).select(
+        *ENRICHED_COLUMNS
+    )
 
 
 def highest_markup_listings(spark: SparkSession, root: str) -> DataFrame:
