@@ -45,10 +45,20 @@ def read_table(spark: SparkSession, path: str, dates: Iterable | None = None,
     return df
 
 
+def _path_part(location: str) -> str:
+    """The path of a location without its scheme and authority (``hdfs://nn:8020/a`` -> ``/a``)."""
+    if "://" in location:
+        rest = location.split("://", 1)[1]
+        return "/" + rest.split("/", 1)[1] if "/" in rest else "/"
+    if location.startswith("file:"):
+        return "/" + location[len("file:"):].lstrip("/")
+    return location
+
+
 def _relative_path(root: str) -> Column:
     """Path of the scanned file relative to ``root`` (``<folder>/<file>``)."""
     full = F.col("_metadata.file_path")
-    marker = root.rstrip("/").split("://")[-1] + "/"
+    marker = _path_part(root.rstrip("/")) + "/"
     return F.substring_index(full, marker, -1)
 
 
