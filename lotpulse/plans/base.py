@@ -75,15 +75,21 @@ def enriched(spark: SparkSession, root: str) -> DataFrame:
     return enrich_listings(listings(spark, root), dealers(spark, root), listing_code_pairs(spark, root))
 
 
-def passing_listings(spark: SparkSession, root: str) -> DataFrame:
+def passing_days(spark: SparkSession, root: str) -> list:
+    """The snapshot dates that pass the dealer check, oldest first (one value per day)."""
+    return sorted(r["snapshot_date"] for r in enriched_dates(spark, root).collect())
+
+
+def passing_listings(spark: SparkSession, root: str, days: list | None = None) -> DataFrame:
     """Listings of the days that pass the dealer check, without the dealer attributes.
 
     The same rows as the enriched listings; jobs that need dealer attributes for a few
-    rows only join them on afterwards.
+    rows only join them on afterwards. The days become a literal filter, which a stored,
+    date-partitioned table prunes on.
     """
-    # One row per passing calendar date.
-    days = F.broadcast(enriched_dates(spark, root))
-    return listings(spark, root).join(days, "snapshot_date", "left_semi")
+    if days is None:
+        days = passing_days(spark, root)
+    return listings(spark, root).where(F.col("snapshot_date").isin(days))
 
 
 def enriched_dates(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotpulse.operators import markups as mk
 from lotpulse.operators import reports as rp
 from lotpulse.operators.dealers import extract_dealers as _extract_dealers
-from lotpulse.operators.snapshots import newest_dates
+from lotpulse.operators.dealers import enrich_listings as _enrich_listings
 from lotpulse.operators.dealers import join_violations as _join_violations
 from lotpulse.operators.dealers import unseen_dealers as _unseen_dealers
 from lotpulse.plans import base
@@ -51,12 +51,24 @@ def enrich_listings(spark: SparkSession, root: str) -> DataFrame:
     return base.enriched(spark, root)
 
 
-def _profile(spark: SparkSession, root: str, early_stop: bool = True) -> DataFrame:
+def _profile(spark: SparkSession, root: str, early_stop: bool = True, days: list | None = None) -> DataFrame:
     return mk.dealer_markups(
-        base.passing_listings(spark, root), early_stop=early_stop, dimension=base.dealer_dimension(spark, root)
+        base.passing_listings(spark, root, days), early_stop=early_stop, dimension=base.dealer_dimension(spark, root)
     )
 
 
+def _report_days(days: list) -> tuple:
+    if len(days) < 2:
+        raise ValueError(f"new-listing reports need two snapshot dates, found {len(days)}")
+    return days[-1], days[-2]
+
+
+def _enriched_days(spark: SparkSession, root: str, days: tuple) -> DataFrame:
+    """Enriched rows of the given passing days only."""
+    listings = base.listings(spark, root).where(F.col("snapshot_date").isin(list(days)))
+    return _enrich_listings(listings, base.dealers(spark, root))
+
+
 def dealer_markups(spark: SparkSession, root: str) -> DataFrame:
     """Markup profile per dealer name as of the newest snapshot, with the early stop."""
     return _profile(spark, root)
@@ -93,28 +105,28 @@ def top_markups(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _report_dates(spark: SparkSession, root: str) -> tuple:
-    return rp.report_dates(base.enriched_dates(spark, root))
-
-
 def new_without_markup(spark: SparkSession, root: str) -> DataFrame:
     """Cars new in the newest snapshot with a markup under 500."""
-    dates = _report_dates(spark, root)
-    return rp.new_without_markup(base.enriched(spark, root), dates=dates).select(*ENRICHED_COLUMNS)
+    dates = _report_days(base.passing_days(spark, root))
+    return rp.new_without_markup(_enriched_days(spark, root, dates), dates=dates).select(*ENRICHED_COLUMNS)
 
 
 def new_from_low_markup_dealers(spark: SparkSession, root: str) -> DataFrame:
     """Cars new among the listings of low-markup dealers in the newest snapshot."""
-    dates = _report_dates(spark, root)
-    return rp.new_from_low_markup_dealers(base.enriched(spark, root), _profile(spark, root), dates=dates).select(
+    days = base.passing_days(spark, root)
+    dates = _report_days(days)
+    profile = _profile(spark, root, days=days)
+    return rp.new_from_low_markup_dealers(_enriched_days(spark, root, dates), profile, dates=dates).select(
         *ENRICHED_COLUMNS
     )
 
 
 def highest_markup_listings(spark: SparkSession, root: str) -> DataFrame:
     """The hundred highest-markup listings of the newest enriched snapshot."""
-    newest = newest_dates(base.enriched_dates(spark, root), 1)
-    return rp.highest_markup_listings(base.enriched(spark, root), latest=newest[0] if newest else None)
+    days = base.passing_days(spark, root)
+    if not days:
+        return rp.highest_markup_listings(base.enriched(spark, root))
+    return rp.highest_markup_listings(_enriched_days(spark, root, (days[-1],)), latest=days[-1])
 
 
 # ---------------------------------------------------------------- reference SQL
