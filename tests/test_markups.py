@@ -57,7 +57,7 @@ def case_listings(spark, case):
 
 @pytest.mark.parametrize("case", sorted(EXPECTED))
 @pytest.mark.parametrize("early_stop", [True, False])
-def test_sample_fixtures(spark, case, early_stop):
+def test_sample_cases(spark, case, early_stop):
     out = mk.dealer_markups(case_listings(spark, case), early_stop=early_stop, attributes=("dealerCd",))
     got = {
         r[mk.NAME]: (r["number_of_cars_with_markup"], float(r["minimum_markup"]), r["average_markup"],
