@@ -4,8 +4,11 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from lotpulse.operators import reports as rp
+from lotpulse.operators.snapshots import new_rows
 
 D1, D2, D5 = date(2023, 6, 1), date(2023, 6, 2), date(2023, 6, 5)
 
@@ -61,3 +64,15 @@ def test_report_scans_prune_to_two_dates(spark, workdir, enriched):
     plan = rp.new_without_markup(stored)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan
     assert "2023-06-05" in plan and "2023-06-02" in plan
+
+
+vins = st.one_of(st.none(), st.sampled_from(["V1", "V2", "V3", "V1 "]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(vins, max_size=8), st.lists(vins, max_size=8))
+def test_new_rows_match_a_plain_model(spark, current, previous):
+    cur = spark.createDataFrame([(v, i) for i, v in enumerate(current)], "vin string, i int")
+    prev = spark.createDataFrame([(v,) for v in previous], "vin string")
+    got = sorted(r["i"] for r in new_rows(cur, prev).collect())
+    assert got == [i for i, v in enumerate(current) if v not in previous]
