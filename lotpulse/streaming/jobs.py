@@ -301,9 +301,12 @@ def _rebuild_reports(spark: SparkSession, touched: list, enriched_path: str, sta
             .where(F.col("markup") < F.lit(threshold))
             .select("snapshot_date", "vin", "dealerCd", NAME, "markup")
         )
+        # The dates that have rows in the new report; the stored table cannot tell, since
+        # a date whose new report is empty still holds its old rows there.
+        report = report.cache()
+        written = set(mb.touched_values(report, "snapshot_date"))
         write_partitions(report, report_path)
-        written = set(mb.touched_values(spark.read.parquet(report_path).where(
-            F.col("snapshot_date").isin([d for d, _ in pairs])), "snapshot_date"))
+        report.unpersist()
     if table_exists(spark, report_path):
         # Only dates that hold report rows from an earlier batch need emptying.
         stale = set(mb.touched_values(spark.read.parquet(report_path), "snapshot_date")) & (targets - written)
