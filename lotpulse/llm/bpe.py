@@ -164,6 +164,7 @@ class PieceVocabulary:
         self.pieces = [model.id_to_piece(i) for i in range(n)]
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
         special = {i for i in range(n) if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
+        self.silent = [i for i in special if not model.is_byte(i)]
         ids = {piece: i for i, piece in enumerate(self.pieces) if i not in special}
         scores = np.array([model.get_score(i) for i in range(n)])
         ranks = np.unique(-scores, return_inverse=True)[1]
