@@ -13,9 +13,8 @@ linked documents form groups. Equal sets are merged first, so exact copies cost
    across groups. A group of any size therefore costs about one pair per member.
 3. A pair needs ``MATCHES`` equal coordinates and is then confirmed on the full sets.
 
-The rarity of pairs and shingles is read from a table of hashed counts of fixed size. It only
-decides the order of posting, so collisions in it cannot lose a link. A linked pair is missed
-only if it has fewer than ``MATCHES`` equal coordinates: once in 30,000 pairs at exactly 0.8.
+A linked pair is missed only if it has fewer than ``MATCHES`` equal coordinates: once in 30,000
+pairs at exactly 0.8, and less often above.
 """
 
 from __future__ import annotations
@@ -35,8 +34,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 COORDINATES = 32
 MATCHES = 16
-RARITY_BITS = 18
 MARK_BITS = 20
+NEIGHBOURS = 64
 
 _SEEDS = mix(np.arange(2 * COORDINATES)).reshape(2, -1) | np.uint64(1)
 
@@ -83,67 +82,83 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(values))
 
 
-def pair_tokens(signature: np.ndarray) -> np.ndarray:
-    """A 64-bit name of every (coordinate, value) pair of some signatures."""
-    return mix(signature.astype(np.uint64) + (np.arange(1, COORDINATES + 1, dtype=np.uint64) << np.uint64(32)))
+def rare_postings(sets: DataFrame, items, size, last_place, *more: str) -> DataFrame:
+    """``item, key, n, place`` and the columns ``more`` of ``sets``: each set under its rarest items, up to ``last_place`` in order of rarity.
 
+    ``items`` explodes a row into its set's items and ``size`` is their number. Items that only
+    one set has come first; they take places but need no posting.
+    """
+    # Both the counts and the join read one exchange, so the items are moved once.
+    single = sets.select("key", items).repartition("item")
+    counts = single.groupBy("item").agg(F.count("key").alias("sets"), F.min("key").alias("a"), F.max("key").alias("b"))
+    shared = single.join(counts.where("a != b").select("item", "sets"), "item")
+    ranked = (
+        shared.groupBy("key")
+        .agg(F.array_sort(F.collect_list(F.struct("sets", "item"))).alias("common"))
+        .join(sets.select("key", size.alias("n"), *more), "key")
+        .select("key", "n", *more, (F.col("n") - F.size("common")).alias("alone"), "common")
+        .where(F.col("alone") <= last_place)
+    )
+    return (
+        ranked.select("key", "n", *more, "alone", F.posexplode("common").alias("at", "entry"))
+        .select(F.col("entry.item").alias("item"), "key", "n", (F.col("alone") + F.col("at")).alias("place"), *more)
+        .where(F.col("place") <= last_place)
+    )
 
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
+def colliding_sets(classes: DataFrame) -> DataFrame:
+    """The ``key`` of every set that agrees with another one in ``MATCHES`` coordinates.
 
-def hashed_counts(frame: DataFrame, column: str, tokens=lambda values: values.view(np.uint64)) -> np.ndarray:
-    """How often hashes occur in an array column, by the first bits of the hash: 2^18 counts in all."""
+    Collisions are counted on the first byte of each value, between neighbours in a posting
+    list. The members of a list longer than ``NEIGHBOURS`` all count as colliding.
+    """
+    pairs = F.explode(F.transform("signature", lambda value, at: F.shiftleft(at.cast("long"), 32) + value)).alias("item")
+    prints = classes.withColumn("prints", F.transform("signature", lambda value: value.bitwiseAND(127).cast("byte")))
+    postings = rare_postings(prints, pairs, F.lit(COORDINATES), F.lit(COORDINATES - MATCHES), "prints")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << RARITY_BITS, np.int64)
+        item, key, seen = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, COORDINATES), np.int8)
         for batch in batches:
-            values = batch.column(0).flatten().to_numpy(zero_copy_only=False)
-            total += np.bincount(_bucket(tokens(values).ravel()), minlength=len(total))
-        parts = [p.tobytes() for p in np.split(total, 64)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int32()), pa.array(parts)], ["part", "counts"])
-
-    def add(key: tuple, table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), np.int64) for x in table.column("counts"))
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "counts": [total.tobytes()]})
-
-    partial = frame.select(column).mapInArrow(count, "part int, counts binary")
-    rows = partial.groupBy("part").applyInArrow(add, "part int, counts binary").collect()
-    found = {r["part"]: np.frombuffer(r["counts"], np.int64) for r in rows}
-    return np.concatenate([found.get(i, np.zeros(1 << RARITY_BITS - 6, np.int64)) for i in range(64)])
-
-
-def colliding_sets(classes: DataFrame) -> DataFrame:
-    """The ``key`` of every set that shares one of its rarest (coordinate, value) pairs with another set."""
-    as_tokens = lambda values: pair_tokens(values.reshape(-1, COORDINATES))
-    counts = classes.sparkSession.sparkContext.broadcast(hashed_counts(classes, "signature", as_tokens))
+            new = batch.column(2).flatten().to_numpy(zero_copy_only=False).reshape(-1, COORDINATES)
+            item, key = (np.append(old, batch.column(i).to_numpy()) for i, old in enumerate((item, key)))
+            seen = np.concatenate([seen, new])
+            found = np.zeros(len(item), bool)
+            for distance in range(1, NEIGHBOURS + 1):
+                at = np.flatnonzero(item[:-distance] == item[distance:])
+                if not len(at):
+                    break
+                if distance < NEIGHBOURS:
+                    at = at[(seen[at] == seen[at + distance]).sum(1) >= MATCHES]
+                found[at] = found[at + distance] = True
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(key[found]))], ["key"])
+            item, key, seen = item[-NEIGHBOURS:], key[-NEIGHBOURS:], seen[-NEIGHBOURS:]
+
+    lists = postings.select("item", "key", "prints").repartition("item").sortWithinPartitions("item")
+    return lists.mapInArrow(count, "key long").distinct()
+
+
+def marks_of(keys: DataFrame) -> np.ndarray:
+    """A table of 2^20 flags, set for the first bits of every ``key``: a filter that lets all of them pass."""
+    marked = keys.select(F.shiftrightunsigned("key", 64 - MARK_BITS).alias("mark")).distinct().toArrow()
+    marks = np.zeros(1 << MARK_BITS, bool)
+    marks[marked.column("mark").to_numpy()] = True
+    return marks
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = as_tokens(batch.column(1).flatten().to_numpy(zero_copy_only=False))
-            order = np.lexsort((tokens, counts.value[_bucket(tokens)]), axis=1)[:, : COORDINATES - MATCHES + 1]
-            posted = np.take_along_axis(tokens, order, 1)
-            keys = np.repeat(batch.column(0).to_numpy(), posted.shape[1])
-            yield pa.RecordBatch.from_arrays([pa.array(posted.ravel().view(np.int64)), pa.array(keys)], ["token", "key"])
 
-    postings = classes.select("key", "signature").mapInArrow(post, "token long, key long")
-    shared = postings.groupBy("token").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b")
-    return postings.join(shared.select("token"), "token", "left_semi").select("key").distinct()
+def is_marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return marks[keys.view(np.uint64) >> np.uint64(64 - MARK_BITS)]
 
 
 def full_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     """``key, n, signature, shingles`` of the sets named in ``keys`` (and a few more, since it is asked by hash)."""
-    marked = keys.select(F.shiftrightunsigned("key", 64 - MARK_BITS).alias("mark")).distinct().toArrow()
-    marks = np.zeros(1 << MARK_BITS, bool)
-    marks[marked.column("mark").to_numpy()] = True
-    wanted = docs.sparkSession.sparkContext.broadcast(marks)
+    wanted = docs.sparkSession.sparkContext.broadcast(marks_of(keys))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in text_slices(batch, 0):
                 shingles, sizes = shingle_sets(texts, words)
                 keys = set_keys(shingles, sizes)
-                keep = wanted.value[keys.view(np.uint64) >> np.uint64(64 - MARK_BITS)] & (sizes > 0)
+                keep = is_marked(wanted.value, keys) & (sizes > 0)
                 shingles, sizes, keys = shingles[np.repeat(keep, sizes)], sizes[keep], keys[keep]
                 found = signatures(shingles, sizes)
                 lists = [_lists(found.ravel(), np.full(len(keys), COORDINATES)), _lists(shingles.view(np.int64), sizes)]
@@ -154,25 +169,6 @@ def full_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     return found.groupBy("key").agg(*(F.first(c).alias(c) for c in ("n", "signature", "shingles")))
 
 
-def rare_postings(sets: DataFrame, min_percent: int) -> DataFrame:
-    """``shingle, key, n, place``: each set under its rarest shingles, one of which any linked set must share."""
-    counts = sets.sparkSession.sparkContext.broadcast(hashed_counts(sets, "shingles"))
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shingles = batch.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            sizes = batch.column(1).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-            rows = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((shingles, counts.value[_bucket(shingles)], rows))
-            place = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            posted = place <= (sizes - (min_percent * sizes + 99) // 100)[rows]
-            rows, place = rows[posted], place[posted]
-            columns = [shingles[order][posted].view(np.int64), batch.column(0).to_numpy()[rows], sizes[rows], place]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "key", "n", "place"])
-
-    return sets.select("key", "shingles").mapInArrow(post, "shingle long, key long, n long, place long")
-
-
 def _can_reach(a: str, b: str, min_percent: int):
     """Whether two sets can reach the threshold if their first common shingle has these places."""
     most = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
@@ -181,6 +177,14 @@ def _can_reach(a: str, b: str, min_percent: int):
 
 def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs ``src, dst`` that agree in enough coordinates and whose full sets reach the threshold."""
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("key"))
+    wanted = sets.sparkSession.sparkContext.broadcast(marks_of(ends))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(is_marked(wanted.value, batch.column(0).to_numpy())))
+
+    sets = sets.mapInArrow(choose, sets.schema)
     side = lambda end: sets.select(F.col("key").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in ("n", "signature", "shingles")))
     matches = F.size(F.filter(F.zip_with("src_signature", "dst_signature", lambda x, y: x == y), lambda same: same))
     common = F.size(F.array_intersect("src_shingles", "dst_shingles"))
@@ -195,28 +199,29 @@ def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
 
 def linked_groups(sets: DataFrame, min_percent: int) -> DataFrame:
     """``node, component`` of every set that is linked with another one."""
-    postings = rare_postings(sets, min_percent).checkpoint()
+    last_place = F.col("n") - F.floor((min_percent * F.col("n") + 99) / 100)
+    postings = rare_postings(sets, F.explode("shingles").alias("item"), F.col("n"), last_place).checkpoint()
     hubs = (
-        postings.groupBy("shingle")
+        postings.groupBy("item")
         .agg(F.min(F.struct((F.col("place") / F.col("n")).alias("share"), "key", "n", "place")).alias("hub"), F.max("key").alias("last"), F.min("key").alias("first"))
         .where("first != last")
-        .select("shingle", "hub.key", "hub.n", "hub.place")
+        .select("item", "hub.key", "hub.n", "hub.place")
         .checkpoint()
     )
     ordered = [F.least("a.key", "b.key").alias("src"), F.greatest("a.key", "b.key").alias("dst")]
     reach = _can_reach("a", "b", min_percent)
-    to_hub = postings.alias("a").join(hubs.alias("b"), "shingle").where((F.col("a.key") != F.col("b.key")) & reach)
-    links = confirmed(to_hub.select(*ordered).distinct(), sets, min_percent).checkpoint()
+    to_hub = postings.alias("a").join(hubs.alias("b"), "item").where((F.col("a.key") != F.col("b.key")) & reach)
+    links = confirmed(to_hub.select(*ordered).distinct().checkpoint(), sets, min_percent).checkpoint()
     groups = connected_components(links.select(F.col("src").alias("node")), links)
 
     # Whatever a hub did not join: members outside the hub's group against every other group of the list.
     group = lambda frame: frame.join(groups, frame["key"] == groups["node"], "left").withColumn(
         "group", F.coalesce("component", "key")
     ).drop("node", "component")
-    members = group(postings.join(hubs.select("shingle"), "shingle", "left_semi"))
-    apart = members.alias("m").join(group(hubs).alias("h"), "shingle").where("m.group != h.group").select("m.*")
-    across = apart.alias("a").join(members.alias("b"), "shingle").where((F.col("a.group") != F.col("b.group")) & reach)
-    more = confirmed(across.select(*ordered).distinct(), sets, min_percent)
+    members = group(postings.join(hubs.select("item"), "item", "left_semi"))
+    apart = members.alias("m").join(group(hubs).alias("h"), "item").where("m.group != h.group").select("m.*")
+    across = apart.alias("a").join(members.alias("b"), "item").where((F.col("a.group") != F.col("b.group")) & reach)
+    more = confirmed(across.select(*ordered).distinct().checkpoint(), sets, min_percent)
     links = links.unionByName(more).checkpoint()
     return connected_components(links.select(F.col("src").alias("node")), links)
 
@@ -245,7 +250,7 @@ def near_duplicates(
         }
 
     rows = map_texts(docs, id_column, text_column, measure, "n_shingles long, key long, signature array<int>").checkpoint()
-    classes = rows.where("n_shingles > 0").groupBy("key").agg(F.first("signature").alias("signature"))
+    classes = rows.where("n_shingles > 0").groupBy("key").agg(F.first("signature").alias("signature")).checkpoint()
     texts = docs.select(F.col(text_column).alias("text"))
     sets = full_sets(texts, colliding_sets(classes), shingle_words).checkpoint()
     groups = linked_groups(sets, min_percent)
