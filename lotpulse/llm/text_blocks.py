@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 BLOCK_CHARS = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -134,13 +136,14 @@ def map_texts(
     """
     out = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
 
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch, 1):
                 columns = function(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), *(pa.array(c) for c in columns.values())], ["doc_id", *columns]
-                )
+                arrays = [pa.array(c, types.field(name).type) for name, c in columns.items()]
+                yield pa.RecordBatch.from_arrays([rows.column(0), *arrays], ["doc_id", *columns])
 
     return out.mapInArrow(run, f"doc_id {dict(out.dtypes)['doc_id']}, {schema}")
 
