@@ -8,7 +8,9 @@ worker's memory does not depend on the size of its partition.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -171,3 +173,11 @@ def text_slices(batch: pa.RecordBatch, column: int, limit: int = BLOCK_CHARS) ->
         rows = batch.slice(first, last - first)
         yield rows, [t or "" for t in rows.column(column).to_pylist()]
         first = last
+
+
+@lru_cache
+def letters() -> np.ndarray:
+    """For every code point: 2 for a letter, 1 for a mark that combines with one, else 0."""
+    value = {"L": 2, "M": 1}
+    return np.array([value.get(unicodedata.category(chr(c))[0], 0) for c in range(0x110000)], np.int8)
+
