@@ -26,7 +26,7 @@ THRESHOLD = 0.3
 # Lengths of word beginnings in the lexicon; 0 stands for whole words.
 BEGINNINGS = (0, 4, 5, 6)
 MIN_DOCS = 4
-MIN_LIFT = 15.0
+MIN_LIFT = 50.0
 MAX_ENTRIES = 20000
 VOTERS_OF_A_KIND = 8
 
