@@ -16,6 +16,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_whole_json(text: str | Column) -> Column:
+    """The JSON value that is the whole text, as a variant; null if anything stands before or after it.
+
+    ``try_parse_json`` stops at the end of the first value. Inside an array and inside an
+    object, only a single whole value is valid in both.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), _col(text), F.lit("}")))
+    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, F.lit("$.value"), "variant"))
+
+
 def folder_of(path: str | Column) -> Column:
     """The first path segment: the text before the first '/', or the whole path."""
     return F.substring_index(_col(path), "/", 1)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotpulse.functions.columns import first_channel, key_from_file_name
+from lotpulse.functions.columns import first_channel, key_from_file_name, parse_whole_json
 from lotpulse.schemas import DEALER_ATTRIBUTES, DEALER_COLUMNS, LISTING_COLUMNS
 
 # Path from the document root to the organisation block of the first locator entry.
@@ -36,7 +36,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     first primary contact; the first entry whose channel is exactly ``Phone`` or ``Website``
     wins. Anything missing is null and nothing is trimmed.
     """
-    org = F.try_variant_get(F.try_parse_json(F.col("body")), F.lit(ORGANIZATION_PATH), "variant")
+    org = F.try_variant_get(parse_whole_json("body"), F.lit(ORGANIZATION_PATH), "variant")
     parsed = docs.where(F.col("file_name").endswith(".json")).select(
         "file_name",
         key_from_file_name(F.col("file_name")).alias("dealerCd"),

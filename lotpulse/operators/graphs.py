@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from lotpulse.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def star_links(pairs: DataFrame, node: str, attribute: str) -> DataFrame:
     """Links from each node to the smallest node sharing an attribute value with it."""
@@ -30,7 +28,7 @@ def star_links(pairs: DataFrame, node: str, attribute: str) -> DataFrame:
     return distinct.join(hubs, "value").select(F.col("node").alias("src"), F.col("hub").alias("dst"))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node, ``component`` being the smallest node of its component.
 
     ``nodes`` has a ``node`` column; ``links`` has ``src`` and ``dst`` columns, read as
@@ -54,7 +52,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
         .select("node", F.col("node").alias("label"))
         .checkpoint()
     )
-    for _ in range(max_rounds):
+    # Labels only ever decrease, so this ends.
+    while True:
         neighbour = (
             edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
             .groupBy("src")
@@ -76,7 +75,6 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

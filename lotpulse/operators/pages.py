@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotpulse.functions.columns import parse_whole_json
 from lotpulse.schemas import LISTING_SCHEMA
 
 SEARCH_KEYS = ("snapshot_date", "region", "series")
@@ -27,7 +28,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``parsed`` is null for a body that is not valid JSON; ``has_summary`` and
     ``has_pagination`` tell whether the listing array and the pagination object are there.
     """
-    v = F.try_parse_json(F.col("body"))
+    v = parse_whole_json("body")
     return pages.select(
         "page_id",
         *PAGE_KEYS,

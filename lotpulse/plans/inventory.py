@@ -136,13 +136,13 @@ def option_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Installed options ranked by how many distinct cars in the newest snapshot carry them."""
     landed = base.landed_listings(spark, root)
     newest = _newest_landed_date(landed)
-    day = landed.where(snapshot_date_from_path("source_path") == F.lit(newest)).where(F.col("vin").isNotNull())
-    total = day.select("vin").distinct().count()
+    day = landed.where(snapshot_date_from_path("source_path") == F.lit(newest))
+    total = day.where(F.col("vin").isNotNull()).select("vin").distinct().count()
     carried = day.select("vin", F.explode(F.col("options.marketingName")).alias("option_name")).where(
         F.col("option_name").isNotNull()
     )
     return carried.groupBy("option_name").agg(F.countDistinct("vin").alias("vins")).select(
-        "option_name", "vins", (F.col("vins") / F.lit(total)).alias("share")
+        "option_name", "vins", (F.col("vins") / F.lit(total or None)).alias("share")
     )
 
 
@@ -178,12 +178,13 @@ def markup_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Markup levels per search region in the newest snapshot."""
     landed = base.landed_listings(spark, root)
     newest = _newest_landed_date(landed)
-    day = landed.where(snapshot_date_from_path("source_path") == F.lit(newest)).where(F.col("vin").isNotNull())
+    day = landed.where(snapshot_date_from_path("source_path") == F.lit(newest))
+    markup = F.when(F.col("vin").isNotNull(), F.col("price.advertizedPrice") - F.col("price.totalMsrp"))
     per_car = day.groupBy(region_from_path("source_path").alias("region"), "vin").agg(
-        F.min(F.col("price.advertizedPrice") - F.col("price.totalMsrp")).alias("markup")
+        F.min(markup).alias("markup")
     )
     return per_car.groupBy("region").agg(
-        _count().alias("vins"),
+        F.count("vin").alias("vins"),
         F.count("markup").alias("priced_vins"),
         F.when(F.count("markup") > 0, exact_average(F.sum("markup"), F.count("markup"))).alias("average_markup"),
     )
@@ -272,7 +273,7 @@ FROM {_L} WHERE snapshot_date = {_NEWEST} GROUP BY ALL
 
 _NEWEST_LANDED_SQL = f"""
 (SELECT * FROM listing_snapshots WHERE {SNAPSHOT_DATE_SQL} =
-  (SELECT max({SNAPSHOT_DATE_SQL}) FROM listing_snapshots) AND vin IS NOT NULL)
+  (SELECT max({SNAPSHOT_DATE_SQL}) FROM listing_snapshots))
 """
 
 OPTION_POPULARITY_SQL = f"""
@@ -307,9 +308,9 @@ r AS (SELECT regexp_extract(
           CASE WHEN starts_with(split_part(source_path, '/', -1), split_part(source_path, '/', 1) || '-')
                THEN substr(split_part(source_path, '/', -1), length(split_part(source_path, '/', 1)) + 2)
                ELSE split_part(source_path, '/', -1) END, '^([^. ]*)', 1) AS region,
-        vin, price.advertizedPrice - price.totalMsrp AS m FROM d),
+        vin, CASE WHEN vin IS NOT NULL THEN price.advertizedPrice - price.totalMsrp END AS m FROM d),
 c AS (SELECT region, vin, min(m) AS markup FROM r GROUP BY ALL)
-SELECT region, count(*) AS vins, count(markup) AS priced_vins,
+SELECT region, count(vin) AS vins, count(markup) AS priced_vins,
   CAST(sum(markup) AS DOUBLE) / count(markup) AS average_markup
 FROM c GROUP BY region
 """

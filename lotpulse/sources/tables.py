@@ -57,7 +57,8 @@ def _path_part(location: str) -> str:
 
 def _relative_path(root: str) -> Column:
     """Path of the scanned file relative to ``root`` (``<folder>/<file>``)."""
-    full = F.col("_metadata.file_path")
+    # Spark reports the path as a URI, where a plus sign stands for itself.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     marker = _path_part(root.rstrip("/")) + "/"
     return F.substring_index(full, marker, -1)
 
