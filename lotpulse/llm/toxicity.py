@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lotpulse.llm.language_id import letter_words
 from lotpulse.llm.text_blocks import filter_texts, map_texts, mix, range_hashes
 
-SAMPLE = 4000
+SAMPLE = 2000
 THRESHOLD = 0.3
 # Lengths of word beginnings in the lexicon; 0 stands for whole words.
 BEGINNINGS = (0, 4, 5, 6)
@@ -48,6 +48,18 @@ def entries_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(hashes)
 
 
+def distinct_entries(texts: list[str], together: int = 100) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of the distinct entries of every text, found for a few texts at a time."""
+    rows, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for first in range(0, len(texts), together):
+        own, some = entries_of(texts[first : first + together])
+        keys, which = np.unique(some, return_inverse=True)
+        pairs = np.unique(own * len(keys) + which)
+        rows.append(first + pairs // max(1, len(keys)))
+        hashes.append(keys[pairs % max(1, len(keys))] if len(keys) else keys)
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
 class LabelModel:
     """Posterior labels from correlated voters, fitted without labels."""
 
@@ -78,10 +90,8 @@ class ToxicityModel:
     """Weights of lexicon entries; a text's score depends on the distinct entries it has."""
 
     def __init__(self, texts: list[str], toxic: np.ndarray):
-        rows, hashes = entries_of(texts)
+        rows, hashes = distinct_entries(texts)
         keys, which = np.unique(hashes, return_inverse=True)
-        pairs = np.unique(rows * len(keys) + which)
-        rows, which = pairs // max(1, len(keys)), pairs % max(1, len(keys))
         hits = np.bincount(which[toxic[rows]], minlength=len(keys))
         others = np.bincount(which[~toxic[rows]], minlength=len(keys))
         lift = (hits / max(1, toxic.sum())) / ((others + 0.5) / max(1, (~toxic).sum()))
