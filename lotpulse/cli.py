@@ -3,7 +3,8 @@
     spark-submit --py-files lotpulse.zip lotpulse/cli.py daily-tables --landed /data/landed --out /data/lotpulse
     spark-submit --py-files lotpulse.zip lotpulse/cli.py daily-files --listings /raw/cars --documents /raw/dealers \\
         --directory /data/lotpulse/dealers --out /data/lotpulse
-    spark-submit --py-files lotpulse.zip lotpulse/cli.py late-days --landed /data/landed --out /data/lotpulse
+    spark-submit --py-files lotpulse.zip lotpulse/cli.py history --landed /data/landed --out /data/lotpulse
+    spark-submit --py-files lotpulse.zip lotpulse/cli.py quarantine --landed /data/landed --out /data/lotpulse
     spark-submit --py-files lotpulse.zip lotpulse/cli.py export --landed /data/landed --to /exports/today
 
 The session comes from ``spark-submit`` (master, memory, ``spark.checkpoint.dir``); the
@@ -16,7 +17,7 @@ import argparse
 import json
 from datetime import date
 
-from lotpulse.plans import daily, ingest
+from lotpulse.plans import backfill, daily, ingest
 from lotpulse.session import build_session
 
 
@@ -40,9 +41,13 @@ def main(argv: list[str] | None = None) -> dict:
     files.add_argument("--out", required=True)
     files.add_argument("--as-of", type=_day)
 
-    late = sub.add_parser("late-days", help="rebuild the listings of days that received late files")
-    late.add_argument("--landed", required=True)
-    late.add_argument("--out", required=True)
+    history = sub.add_parser("history", help="store the reports as of every past snapshot date")
+    history.add_argument("--landed", required=True)
+    history.add_argument("--out", required=True)
+
+    quarantine = sub.add_parser("quarantine", help="store unusable pages and listing rows with their reasons")
+    quarantine.add_argument("--landed", required=True)
+    quarantine.add_argument("--out", required=True)
 
     export = sub.add_parser("export", help="CSV copies of the listings and reports")
     export.add_argument("--landed", required=True)
@@ -54,9 +59,10 @@ def main(argv: list[str] | None = None) -> dict:
         result = daily.refresh_from_tables(spark, args.landed, args.out, args.as_of)
     elif args.command == "daily-files":
         result = daily.refresh_from_files(spark, args.listings, args.documents, args.directory, args.out, args.as_of)
-    elif args.command == "late-days":
-        layout = daily.Layout(args.out)
-        result = {"rebuilt": ingest.rewrite_late_days(spark, args.landed, layout.listings, layout.finished)}
+    elif args.command == "history":
+        result = {"stored": backfill.store_reports(spark, args.landed, f"{args.out}/history")}
+    elif args.command == "quarantine":
+        result = {"stored": ingest.quarantine(spark, args.landed, f"{args.out}/quarantine")}
     else:
         result = {"exported": daily.export_to(spark, args.landed, args.to)}
     print(json.dumps(result, default=str))

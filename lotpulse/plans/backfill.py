@@ -68,6 +68,14 @@ def store_history(history: DataFrame, path: str) -> None:
     )
 
 
+def store_reports(spark: SparkSession, root: str, out_root: str) -> list[str]:
+    """Store both report histories below ``out_root``; returns the tables' paths."""
+    histories = {"dealer_markups": backfill_dealer_markups, "new_listings": backfill_new_listing_reports}
+    for name, history in histories.items():
+        store_history(history(spark, root), f"{out_root}/{name}")
+    return [f"{out_root}/{name}" for name in histories]
+
+
 def dealer_markup_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each dealer name's sampled average markup on the previous and the latest snapshot."""
     enriched = enriched_history(spark, root)

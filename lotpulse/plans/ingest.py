@@ -13,8 +13,8 @@ from lotpulse.operators.quality import rule_violations
 from lotpulse.operators.quality import validate_listings as _validate_listings
 from lotpulse.plans import base
 from lotpulse.plans.base import LISTINGS_SQL, SNAPSHOT_DATE_SQL
-from lotpulse.schemas import STAGE_ENRICHED, STAGE_LISTINGS
-from lotpulse.sources.sinks import record_finished, write_partitions, write_quarantine
+from lotpulse.schemas import STAGE_ENRICHED
+from lotpulse.sources.sinks import write_quarantine
 
 # Bound on the search-region control table, which is expanded into every search.
 MAX_SEARCH_REGIONS = 10_000
@@ -65,32 +65,19 @@ def validate_listings(spark: SparkSession, root: str) -> DataFrame:
     return _validate_listings(base.landed_listings(spark, root))
 
 
-def quarantine_listing_rows(spark: SparkSession, root: str, quarantine: str) -> None:
-    """Store every landed row that breaks an identity rule, once per rule, by snapshot date."""
-    write_partitions(rule_violations(base.landed_listings(spark, root)), quarantine)
+def quarantine(spark: SparkSession, root: str, out_root: str) -> list[str]:
+    """Store what cannot be used, with the reason, below ``out_root``; returns the tables' paths.
 
-
-def quarantine_pages(spark: SparkSession, root: str, quarantine: str) -> None:
-    """Store the unusable response pages with their reason, so they can be fetched again."""
-    write_quarantine(pg.page_errors(base.landed_pages(spark, root)), quarantine)
-
-
-def rewrite_late_days(spark: SparkSession, root: str, listings_path: str, finished_path: str) -> list:
-    """Rebuild the stored listings of every date that received late files.
-
-    Only those date partitions are replaced (dynamic partition overwrite); every other
-    partition stays as it is. The new finished time of each rebuilt date is logged.
-    Returns the rebuilt dates.
+    ``listings`` holds every landed row that breaks an identity rule, once per rule, and
+    ``pages`` the response pages to fetch again. A rerun replaces both.
     """
-    dates = sorted(
-        r["snapshot_date"]
-        for r in sn.late_files(base.landed_listings(spark, root), base.finished_days(spark, root))
-        .select("snapshot_date").distinct().collect()
-    )
-    if dates:
-        write_partitions(reprocess_late_days(spark, root), listings_path)
-        record_finished(spark, finished_path, dates, STAGE_LISTINGS)
-    return dates
+    rejected = {
+        "listings": rule_violations(base.landed_listings(spark, root)),
+        "pages": pg.page_errors(base.landed_pages(spark, root)),
+    }
+    for name, rows in rejected.items():
+        write_quarantine(rows, f"{out_root}/{name}")
+    return [f"{out_root}/{name}" for name in rejected]
 
 
 def region_overlap(spark: SparkSession, root: str) -> DataFrame:

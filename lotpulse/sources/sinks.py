@@ -8,8 +8,6 @@ leave an earlier copy in place.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,26 +17,37 @@ FINISHED_SCHEMA = T.StructType(
         T.StructField("snapshot_date", T.DateType()),
         T.StructField("stage", T.StringType()),
         T.StructField("finished_at", T.TimestampType()),
+        T.StructField("inputs", T.LongType()),
+        T.StructField("inputs_until", T.TimestampType()),
     ]
 )
 
+CSV_OPTIONS = {"header": True, "escape": '"', "encoding": "UTF-8"}
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
+    """Whether a Parquet table has been written at ``path``.
+
+    A write that was stopped before its commit leaves only hidden working folders, which
+    make no table.
+    """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    if not fs.exists(hadoop_path):
+        return False
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in fs.listStatus(hadoop_path))
 
 
 def write_partitions(df: DataFrame, path: str, partition: str = "snapshot_date") -> None:
     """Replace the date partitions present in ``df`` and leave every other partition alone.
 
-    Rows are sorted by the partition column within each task, so a task writes one file
-    per date it holds instead of keeping a writer open for every date.
+    Rows are first gathered by date, and large dates split over several tasks, so the number
+    of files follows the size of the data, not the number of tasks times dates.
     """
     (
-        df.sortWithinPartitions(partition)
+        df.hint("rebalance", partition)
+        .sortWithinPartitions(partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
@@ -52,26 +61,35 @@ def replace_partition(df: DataFrame, path: str, date, partition: str = "snapshot
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}={date.isoformat()}")
 
 
+def clear_partition(spark: SparkSession, path: str, date, partition: str = "snapshot_date") -> None:
+    """Leave one date of a table without rows, if the table has that date."""
+    if table_exists(spark, f"{path.rstrip('/')}/{partition}={date.isoformat()}"):
+        replace_partition(spark.read.parquet(path).limit(0), path, date, partition)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to an insert-only table."""
     df.write.mode("append").parquet(path)
 
 
-def record_finished(spark: SparkSession, path: str, dates: Iterable, stage: str) -> None:
-    """Log that ``stage`` finished for ``dates``; the log is append-only."""
-    rows = [(d, stage) for d in dates]
+def record_finished(spark: SparkSession, path: str, inputs: dict, stage: str) -> None:
+    """Log that ``stage`` finished for the dates of ``inputs``; the log is append-only.
+
+    ``inputs`` maps each date to what the stage had read for it: the number of inputs and the
+    time of the newest in microseconds since 1970.
+    """
+    rows = [(d, stage, count, until) for d, (count, until) in inputs.items()]
     if not rows:
         return
-    log = spark.createDataFrame(rows, "snapshot_date date, stage string").withColumn(
-        "finished_at", F.current_timestamp()
-    )
-    append_rows(log, path)
+    log = spark.createDataFrame(rows, "snapshot_date date, stage string, inputs long, until long")
+    until = F.timestamp_micros("until").alias("inputs_until")
+    append_rows(log.select("snapshot_date", "stage", F.current_timestamp().alias("finished_at"), "inputs", until), path)
 
 
 def read_finished(spark: SparkSession, path: str) -> DataFrame:
     """The finished-stage log at ``path``, empty when nothing has finished yet."""
     if table_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(FINISHED_SCHEMA).parquet(path)
     return spark.createDataFrame([], FINISHED_SCHEMA)
 
 
@@ -88,22 +106,24 @@ def spreadsheet_ready(df: DataFrame) -> DataFrame:
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Spreadsheet copy of a table: CSV with a header, quotes escaped by doubling, UTF-8."""
-    (
-        spreadsheet_ready(df)
-        .write.mode("overwrite")
-        .options(header=True, escape='"', encoding="UTF-8")
-        .csv(path)
-    )
+    spreadsheet_ready(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def write_raw_listings(raw: DataFrame, root: str) -> None:
-    """Store raw listing records as JSON by snapshot date and region, replacing that day's copy."""
-    (
-        raw.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date", "region")
-        .json(root)
-    )
+    """Store raw listing records as JSON by snapshot date and region.
+
+    Every day in ``raw`` replaces that day's earlier copy as a whole, regions that are gone
+    included, so each day is written into its own folder.
+    """
+    days = sorted(r["snapshot_date"] for r in raw.select("snapshot_date").distinct().collect())
+    for day in days:
+        (
+            raw.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("region")
+            .json(f"{root.rstrip('/')}/snapshot_date={day.isoformat()}")
+        )
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:

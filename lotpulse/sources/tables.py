@@ -13,6 +13,7 @@ Both give the same DataFrame shapes, so every job runs on either.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,18 +64,32 @@ def _relative_path(root: str) -> Column:
     return F.substring_index(full, marker, -1)
 
 
-def landed_folders(spark: SparkSession, root: str) -> list[str]:
-    """Names of the folders directly below ``root`` (one per landed day, plus strays).
+def within_days(landed: DataFrame, days: list[date]) -> DataFrame:
+    """Landed rows narrowed to the paths from the first to the last of ``days``.
 
-    Only the folder names are listed, never the files, so this stays cheap however much
-    history has landed.
+    The paths begin with their day, so this is a plain range that the Parquet scan uses to
+    skip row groups. Days between the given ones may remain: filter by date as well.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
+    if not days:
+        return landed.limit(0)
+    # "0" is the character after "/", so the bound lies behind every path of the last day.
+    return landed.where(
+        (F.col("source_path") >= f"{min(days).isoformat()}/") & (F.col("source_path") < f"{max(days).isoformat()}0")
+    )
+
+
+def landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """``source_path, landed_at`` of every listing file ``<folder>/<name>.json`` below ``root``.
+
+    The files are listed, never opened.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .options(pathGlobFilter="*.json", recursiveFileLookup=True)
+        .load(root)
+        .select(_relative_path(root).alias("source_path"), F.col("modificationTime").alias("landed_at"))
+    )
+    return files.where(F.col("source_path").rlike("^[^/]+/[^/]+$"))
 
 
 def read_landed_listings(spark: SparkSession, root: str, pattern: str = "*/*.json",

@@ -3,8 +3,6 @@
 import json
 from datetime import date, datetime
 
-from pyspark.sql import functions as F
-
 from lotpulse.operators import pages as pg
 from lotpulse.operators import snapshots as sn
 from tests.frames import landed_frame, landed_row
@@ -78,20 +76,3 @@ def test_unusable_pages_have_a_reason(spark):
     assert reasons == {2: "status", 3: "unparsable", 4: "shape"}
     unpacked = pg.unpack_pages(pages).collect()
     assert [(r["vin"], str(r["advertizedPrice"]), r["position"]) for r in unpacked] == [("a1", "41000.50", 0)]
-
-
-def test_late_days_replace_only_their_partitions(spark, workdir):
-    from lotpulse.plans import ingest
-    from tests.helpers import data_dir
-
-    root = data_dir("sf0.001")
-    stored, log = f"{workdir}/listings", f"{workdir}/finished"
-    base = ingest.reprocess_late_days(spark, root)
-    late = sorted(r[0] for r in base.select("snapshot_date").distinct().collect())
-    untouched = spark.createDataFrame([(date(2020, 1, 1), "keep")], "snapshot_date date, vin string")
-    untouched.write.partitionBy("snapshot_date").parquet(stored)
-    assert ingest.rewrite_late_days(spark, root, stored, log) == late
-    after = spark.read.parquet(stored)
-    assert after.where("snapshot_date = DATE'2020-01-01'").count() == 1
-    assert after.where(F.col("snapshot_date").isin(late)).count() == base.count()
-    assert sorted(r[0] for r in spark.read.parquet(log).select("snapshot_date").collect()) == late

@@ -1,17 +1,30 @@
-"""The command-line entry runs the daily job and the late-day rebuild."""
+"""The command-line entry runs the daily job and stores report history and rejected rows."""
 
 import os
 
 from lotpulse import cli
-from tests.helpers import data_dir
+from lotpulse.plans import backfill, ingest
+from tests.helpers import data_dir, spark_rows
 
 
-def test_daily_then_late_days(spark, workdir):
-    out = os.path.join(workdir, "out")
-    first = cli.main(["daily-tables", "--landed", data_dir("sf0.001"), "--out", out])
+def test_daily_job_runs_once(spark, workdir):
+    command = ["daily-tables", "--landed", data_dir("sf0.001"), "--out", os.path.join(workdir, "out")]
+    first = cli.main(command)
     assert first["listings"] and first["reports"]
-    again = cli.main(["daily-tables", "--landed", data_dir("sf0.001"), "--out", out])
+    again = cli.main(command)
     assert again["listings"] == [] and again["reports"] == []
-    late = cli.main(["late-days", "--landed", data_dir("sf0.001"), "--out", out])
-    assert isinstance(late["rebuilt"], list)
-    assert spark.read.parquet(os.path.join(out, "listings")).count() > 0
+
+
+def test_history_and_quarantine_are_stored_once(spark, workdir):
+    root = data_dir("sf0.001")
+    for _ in range(2):
+        for command in ("history", "quarantine"):
+            cli.main([command, "--landed", root, "--out", workdir])
+    markups = backfill.backfill_dealer_markups(spark, root)
+    stored = spark.read.parquet(f"{workdir}/history/dealer_markups").select(*markups.columns)
+    assert spark_rows(stored) == spark_rows(markups)
+    pages = spark.read.parquet(f"{workdir}/quarantine/pages")
+    assert spark_rows(pages) == spark_rows(ingest.page_errors(spark, root))
+    rejected = spark.read.parquet(f"{workdir}/quarantine/listings").groupBy("rule").count()
+    counted = ingest.validate_listings(spark, root).groupBy("rule").sum("rows")
+    assert spark_rows(rejected) == spark_rows(counted)
