@@ -115,21 +115,16 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def missing_pages(pages: DataFrame, active_regions: list[str]) -> DataFrame:
+def missing_pages(pages: DataFrame, active_regions: DataFrame) -> DataFrame:
     """Expected pages of every search that have no usable copy.
 
-    The searches are every (snapshot_date, series) seen in the pages crossed with the
-    active search regions, a fixed configuration list. A search expects pages 1..N, N the
-    largest ``totalPages`` among its usable pages, and page 1 alone when N is 0, negative
-    or unknown.
+    Every (snapshot_date, series) seen in the pages is searched in every ``region`` of
+    ``active_regions``. A search expects pages 1..N, N the largest ``totalPages`` among its
+    usable pages, and page 1 alone when N is 0, negative or unknown.
     """
     usable = usable_pages(pages)
-    regions = F.array(*[F.lit(r) for r in active_regions]).cast("array<string>")
-    searches = (
-        pages.select("snapshot_date", "series")
-        .distinct()
-        .select("snapshot_date", F.explode(regions).alias("region"), "series")
-    )
+    # Each pair is a search that the crawl makes, so the pages outnumber the result.
+    searches = pages.select("snapshot_date", "series").distinct().join(active_regions.select("region"))
     totals = usable.groupBy(*SEARCH_KEYS).agg(F.max("total_pages").alias("total_pages"))
     expected = searches.join(totals, list(SEARCH_KEYS), "left").select(
         *SEARCH_KEYS,

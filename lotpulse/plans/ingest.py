@@ -16,9 +16,6 @@ from lotpulse.plans.base import LISTINGS_SQL, SNAPSHOT_DATE_SQL
 from lotpulse.schemas import STAGE_ENRICHED
 from lotpulse.sources.sinks import write_quarantine
 
-# Bound on the search-region control table, which is expanded into every search.
-MAX_SEARCH_REGIONS = 10_000
-
 
 def list_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot dates present in the landed listings, with file and row counts."""
@@ -122,15 +119,9 @@ def page_errors(spark: SparkSession, root: str) -> DataFrame:
     return pg.page_errors(base.landed_pages(spark, root))
 
 
-def active_regions(spark: SparkSession, root: str) -> list[str]:
-    """The active search areas, a fixed configuration table of bounded size."""
-    rows = (
-        base.search_regions(spark, root).where(F.col("active")).select("region").distinct()
-        .limit(MAX_SEARCH_REGIONS + 1).collect()
-    )
-    if len(rows) > MAX_SEARCH_REGIONS:
-        raise ValueError(f"more than {MAX_SEARCH_REGIONS} active search regions")
-    return sorted(r["region"] for r in rows)
+def active_regions(spark: SparkSession, root: str) -> DataFrame:
+    """The ``region`` of every active search area."""
+    return base.search_regions(spark, root).where("active").select("region").distinct()
 
 
 def missing_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -200,7 +200,7 @@ def read_dealers(spark: SparkSession, out_root: str) -> DataFrame:
 # ------------------------------------------------------------------ crawl completeness
 
 
-def start_missing_pages(spark: SparkSession, landing: str, active_regions: list[str], out_root: str,
+def start_missing_pages(spark: SparkSession, landing: str, active_regions: DataFrame, out_root: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Expected pages still missing, recomputed for every snapshot date a batch touches."""
     layout = StreamLayout(out_root)

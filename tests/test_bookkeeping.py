@@ -61,7 +61,8 @@ PAGE_DDL = ("page_id bigint, snapshot_date date, region string, series string, p
 
 def test_missing_pages(spark):
     pages = spark.createDataFrame([page(1, "a", 1, 3), page(2, "a", 3, 3), page(3, "b", 1, 0)], PAGE_DDL)
-    missing = {(r["region"], r["page_no"]) for r in pg.missing_pages(pages, ["a", "b", "c"]).collect()}
+    regions = spark.createDataFrame([("a",), ("b",), ("c",)], "region string")
+    missing = {(r["region"], r["page_no"]) for r in pg.missing_pages(pages, regions).collect()}
     assert missing == {("a", 2), ("c", 1)}
 
 
