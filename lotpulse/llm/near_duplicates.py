@@ -7,8 +7,10 @@ linked documents form groups. Equal sets are merged first, so exact copies cost
    Sets of similarity ``t`` agree in about ``t`` of the coordinates, so they share one of the
    rarest ``COORDINATES - MATCHES + 1`` pairs of each; only those are posted, and frequent
    pairs, such as those of a common passage, are skipped. Sets that collide nowhere are done.
-2. The sets left are posted under their rarest shingles. The place at which two sets share their
-   first rare shingle bounds their overlap, which rules out most pairs without looking at them.
+2. The sets left are posted under their rarest shingles, taken from two fifths of all hashes where
+   a set has enough of them. The place at which two sets share their first rare shingle bounds
+   their overlap, and two bits of each coordinate bound their matches, which rules out most pairs
+   without looking at them.
    A list first pairs its members with one hub only; what is still apart afterwards is paired
    across groups. A group of any size therefore costs about one pair per member.
 3. A pair needs ``MATCHES`` equal coordinates and is then confirmed on the full sets.
@@ -35,6 +37,8 @@ MIN_PERCENT = 80
 COORDINATES = 32
 MATCHES = 16
 MARK_BITS = 20
+# Shingles with a hash below this one, two fifths of all, come first in the order of rarity.
+EARLY_HASHES = (1 << 64) * 2 // 5
 NEIGHBOURS = 64
 
 _SEEDS = mix(np.arange(2 * COORDINATES)).reshape(2, -1) | np.uint64(1)
@@ -82,11 +86,18 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(values))
 
 
-def rare_postings(sets: DataFrame, items, size, last_place, *more: str) -> DataFrame:
-    """``item, key, n, place`` and the columns ``more`` of ``sets``: each set under its rarest items, up to ``last_place`` in order of rarity.
+def is_early(item):
+    """Whether an item is one of those that come before all others."""
+    return (item >= 0) & (item < EARLY_HASHES)
 
-    ``items`` explodes a row into its set's items and ``size`` is their number. Items that only
-    one set has come first; they take places but need no posting.
+
+def rare_postings(sets: DataFrame, items, size, early, last_place, *more: str) -> DataFrame:
+    """``item, key, n, place`` and the columns ``more`` of ``sets``: each set under its first items, up to ``last_place``.
+
+    All sets order their items alike: early ones first, and the rarest first among these and
+    among the rest. ``items`` explodes a row into its set's items, ``size`` is their number and
+    ``early`` that of the early ones. A set with more than ``last_place`` early items may leave
+    out the rest. Items that only one set has take places but need no posting.
     """
     # Both the counts and the join read one exchange, so the items are moved once.
     single = sets.select("key", items).repartition("item")
@@ -94,14 +105,16 @@ def rare_postings(sets: DataFrame, items, size, last_place, *more: str) -> DataF
     shared = single.join(counts.where("a != b").select("item", "sets"), "item")
     ranked = (
         shared.groupBy("key")
-        .agg(F.array_sort(F.collect_list(F.struct("sets", "item"))).alias("common"))
-        .join(sets.select("key", size.alias("n"), *more), "key")
-        .select("key", "n", *more, (F.col("n") - F.size("common")).alias("alone"), "common")
+        .agg(F.array_sort(F.collect_list(F.struct((~is_early(F.col("item"))).alias("late"), "sets", "item"))).alias("common"))
+        .join(sets.select("key", size.alias("n"), early.alias("early"), *more), "key")
+        .withColumn("alone", F.col("early") - F.size(F.filter("common", lambda entry: ~entry["late"])))
         .where(F.col("alone") <= last_place)
     )
+    # Before a late item stand all early ones and the late ones that no other set has.
+    before = F.when(F.col("entry.late"), F.col("n") - F.col("shared")).otherwise(F.col("alone"))
     return (
-        ranked.select("key", "n", *more, "alone", F.posexplode("common").alias("at", "entry"))
-        .select(F.col("entry.item").alias("item"), "key", "n", (F.col("alone") + F.col("at")).alias("place"), *more)
+        ranked.select("key", "n", *more, "alone", F.size("common").alias("shared"), F.posexplode("common").alias("at", "entry"))
+        .select(F.col("entry.item").alias("item"), "key", "n", (before + F.col("at")).alias("place"), *more)
         .where(F.col("place") <= last_place)
     )
 
@@ -114,7 +127,7 @@ def colliding_sets(classes: DataFrame) -> DataFrame:
     """
     pairs = F.explode(F.transform("signature", lambda value, at: F.shiftleft(at.cast("long"), 32) + value)).alias("item")
     prints = classes.withColumn("prints", F.transform("signature", lambda value: value.bitwiseAND(127).cast("byte")))
-    postings = rare_postings(prints, pairs, F.lit(COORDINATES), F.lit(COORDINATES - MATCHES), "prints")
+    postings = rare_postings(prints, pairs, F.lit(COORDINATES), F.lit(COORDINATES), F.lit(COORDINATES - MATCHES), "prints")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item, key, seen = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, COORDINATES), np.int8)
@@ -169,10 +182,18 @@ def full_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     return found.groupBy("key").agg(*(F.first(c).alias(c) for c in ("n", "signature", "shingles")))
 
 
+def _sketch():
+    """The last two bits of every coordinate, 64 in all."""
+    return F.aggregate("signature", F.lit(0).cast("long"), lambda bits, value: F.shiftleft(bits, 2) + value.bitwiseAND(3))
+
+
 def _can_reach(a: str, b: str, min_percent: int):
-    """Whether two sets can reach the threshold if their first common shingle has these places."""
+    """Whether two sets can reach the threshold if their first common shingle has these places, and can have ``MATCHES`` equal coordinates."""
     most = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
-    return 100 * most >= min_percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
+    bits = F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch"))
+    # One bit is left of each pair of bits that differ.
+    other = F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    return (100 * most >= min_percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)) & (other <= COORDINATES - MATCHES)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -200,12 +221,15 @@ def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
 def linked_groups(sets: DataFrame, min_percent: int) -> DataFrame:
     """``node, component`` of every set that is linked with another one."""
     last_place = F.col("n") - F.floor((min_percent * F.col("n") + 99) / 100)
-    postings = rare_postings(sets, F.explode("shingles").alias("item"), F.col("n"), last_place).checkpoint()
+    early = F.filter("shingles", is_early)
+    items = F.explode(F.when(F.size(early) > last_place, early).otherwise(F.col("shingles"))).alias("item")
+    sketched = sets.withColumn("sketch", _sketch())
+    postings = rare_postings(sketched, items, F.col("n"), F.size(early), last_place, "sketch").checkpoint()
     hubs = (
         postings.groupBy("item")
-        .agg(F.min(F.struct((F.col("place") / F.col("n")).alias("share"), "key", "n", "place")).alias("hub"), F.max("key").alias("last"), F.min("key").alias("first"))
+        .agg(F.min(F.struct((F.col("place") / F.col("n")).alias("share"), "key", "n", "place", "sketch")).alias("hub"), F.max("key").alias("last"), F.min("key").alias("first"))
         .where("first != last")
-        .select("item", "hub.key", "hub.n", "hub.place")
+        .select("item", "hub.key", "hub.n", "hub.place", "hub.sketch")
         .checkpoint()
     )
     ordered = [F.least("a.key", "b.key").alias("src"), F.greatest("a.key", "b.key").alias("dst")]
