@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lotpulse.functions.columns import exact_average
 from lotpulse.operators.history import date_positions
 from lotpulse.operators.markups import NAME, QUOTA, THRESHOLD, priced_named, top_markups
+from lotpulse.schemas import DEALER_ATTRIBUTES, DEALER_COLUMNS
 
 RESULT_COLUMNS = (
     "number_of_cars_with_markup",
@@ -40,7 +41,10 @@ def _positions(enriched: DataFrame) -> DataFrame:
 
 def sample_as_of_every_date(enriched: DataFrame, key: str = NAME, quota: int = QUOTA,
                             positions: DataFrame | None = None) -> DataFrame:
-    """Rows of every name's recency-first sample as of every snapshot date ``as_of_pos``."""
+    """Rows of every name's recency-first sample as of every snapshot date ``as_of_pos``.
+
+    ``rank`` is a row's place within its own day, and ``dealerCd`` its dealer.
+    """
     # One row per snapshot date.
     positions = F.broadcast(positions if positions is not None else _positions(enriched))
     cut = top_markups(priced_named(enriched, key), key, quota).join(positions, "snapshot_date")
@@ -48,7 +52,7 @@ def sample_as_of_every_date(enriched: DataFrame, key: str = NAME, quota: int = Q
     own = Window.partitionBy(key).orderBy("pos")
     per_day = per_day.withColumn("upto", F.sum("n").over(own.rowsBetween(Window.unboundedPreceding, 0)))
     per_day = per_day.withColumn("ahead", F.collect_list(F.struct("pos", "upto")).over(own.rowsBetween(1, quota)))
-    rows = cut.select(key, "snapshot_date", "rank", "markup").join(
+    rows = cut.select(key, "snapshot_date", "rank", "dealerCd", "markup").join(
         per_day.select(key, "snapshot_date", "pos", "last_pos", "upto", "ahead"), [key, "snapshot_date"]
     )
     # Own date at which this row's rank as of that date would first pass the quota.
@@ -59,16 +63,30 @@ def sample_as_of_every_date(enriched: DataFrame, key: str = NAME, quota: int = Q
     return rows.select(
         key,
         "snapshot_date",
+        "rank",
+        "dealerCd",
         "markup",
         F.explode(F.sequence(F.col("pos"), last)).alias("as_of_pos"),
     )
 
 
-def markup_history(enriched: DataFrame, key: str = NAME, quota: int = QUOTA, early_stop: bool = True) -> DataFrame:
-    """The dealer markup profile as of every snapshot date, one row per date and kept name."""
+def markup_history(enriched: DataFrame, key: str = NAME, quota: int = QUOTA, early_stop: bool = True,
+                   dimension: DataFrame | None = None) -> DataFrame:
+    """The dealer markup profile as of every snapshot date, one row per date and kept name.
+
+    With ``dimension`` (one row per dealer code, as in ``dealer_matches``) the code and the
+    dealer attributes come along, each the first known value in the order of the sample.
+    """
     positions = _positions(enriched)
     sample = sample_as_of_every_date(enriched, key, quota, positions)
+    attributes = ()
+    if dimension is not None:
+        dealers = dimension.select("dealerCd", *[F.col("dealer").getField(c).alias(c) for c in DEALER_ATTRIBUTES])
+        sample = sample.join(dealers, "dealerCd", "left")
+        attributes = DEALER_COLUMNS
+    order = F.struct(-F.unix_date("snapshot_date"), "rank")
     profile = sample.groupBy("as_of_pos", key).agg(
+        *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in attributes],
         F.count(F.lit(1)).alias("number_of_cars_with_markup"),
         F.min("markup").alias("minimum_markup"),
         exact_average(F.sum("markup"), F.count(F.lit(1))).alias("average_markup"),
@@ -86,7 +104,7 @@ def markup_history(enriched: DataFrame, key: str = NAME, quota: int = QUOTA, ear
             F.col("cutoff").isNull() | (F.col("newest") >= F.col("cutoff"))
         )
     return profile.join(dated, "as_of_pos").select(
-        F.col("as_of").alias("snapshot_date"), key, *RESULT_COLUMNS
+        F.col("as_of").alias("snapshot_date"), key, *attributes, *RESULT_COLUMNS
     )
 
 

@@ -22,12 +22,13 @@ def with_snapshot_date(landed: DataFrame, path_column: str = "source_path") -> D
     )
 
 
-def flatten_listings(dated: DataFrame) -> DataFrame:
+def flatten_listings(dated: DataFrame, *more: str) -> DataFrame:
     """Project a dated landed record onto the 53 columns of the listings table.
 
     ``distance``, ``media``, ``family`` and the colour-family lists are dropped, the nine
     structs become ``<struct>_<leaf>`` columns (a null struct gives null leaves),
-    ``options`` becomes the joined option names and ``markup`` is derived.
+    ``options`` becomes the joined option names and ``markup`` is derived. The columns
+    ``more`` follow unchanged.
     """
     flat = [
         F.col(struct).getField(leaf).alias(f"{struct}_{leaf}")
@@ -42,7 +43,8 @@ def flatten_listings(dated: DataFrame) -> DataFrame:
         "bed",
         *flat,
         markup(F.col("price.advertizedPrice"), F.col("price.totalMsrp")).alias("markup"),
-    ).select(*LISTING_COLUMNS)
+        *more,
+    ).select(*LISTING_COLUMNS, *more)
 
 
 def dedupe_listings(flat: DataFrame) -> DataFrame:

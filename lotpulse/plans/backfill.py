@@ -7,6 +7,8 @@ number of dates times the history.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from lotpulse.operators.reports import report_dates
 from lotpulse.operators.snapshots import union_batches
 from lotpulse.plans import base
 from lotpulse.plans.base import ENRICHED_SQL
+from lotpulse.schemas import DEALER_COLUMNS
 from lotpulse.session import ensure_checkpoint_dir
 
 # The columns the report history reads from the enriched listings.
@@ -41,6 +44,21 @@ def backfill_dealer_markups(spark: SparkSession, root: str) -> DataFrame:
     return bf.markup_history(enriched_history(spark, root))
 
 
+def dealer_markup_profile_as_of(spark: SparkSession, root: str, as_of: date | None = None,
+                                enriched: DataFrame | None = None) -> DataFrame:
+    """The dealer markup report with its dealer details as it stood on every snapshot date, or on ``as_of`` alone.
+
+    ``enriched`` may be the stored enriched listings; otherwise they are derived from the
+    landed tables. Dealer details are those known now.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = base.enriched(spark, root) if enriched is None else enriched
+    if as_of is not None:
+        rows = rows.where(F.col("snapshot_date") <= F.lit(as_of))
+    reports = bf.markup_history(rows.select(*HISTORY_COLUMNS).checkpoint(), dimension=base.dealer_dimension(spark, root))
+    return reports if as_of is None else reports.where(F.col("snapshot_date") == F.lit(as_of))
+
+
 def backfill_new_listing_reports(spark: SparkSession, root: str) -> DataFrame:
     """Both new-listing reports for every snapshot date that has an earlier one."""
     enriched = enriched_history(spark, root)
@@ -70,7 +88,11 @@ def store_history(history: DataFrame, path: str) -> None:
 
 def store_reports(spark: SparkSession, root: str, out_root: str) -> list[str]:
     """Store both report histories below ``out_root``; returns the tables' paths."""
-    histories = {"dealer_markups": backfill_dealer_markups, "new_listings": backfill_new_listing_reports}
+    histories = {
+        "dealer_markups": backfill_dealer_markups,
+        "dealer_profiles": dealer_markup_profile_as_of,
+        "new_listings": backfill_new_listing_reports,
+    }
     for name, history in histories.items():
         store_history(history(spark, root), f"{out_root}/{name}")
     return [f"{out_root}/{name}" for name in histories]
@@ -122,6 +144,16 @@ SELECT prof.as_of AS snapshot_date, dealerMarketingName, number_of_cars_with_mar
 FROM prof LEFT JOIN cut USING (as_of) WHERE cut.cutoff IS NULL OR prof.newest >= cut.cutoff
 """
 
+DEALER_PROFILE_HISTORY_SQL = f"""
+{_AS_OF_SAMPLE_SQL},
+details AS (SELECT as_of, dealerMarketingName, {", ".join(f"arg_min({c}, rn) AS {c}" for c in DEALER_COLUMNS)}
+  FROM s WHERE rn <= 10 GROUP BY ALL)
+SELECT prof.as_of AS snapshot_date, dealerMarketingName, {", ".join(DEALER_COLUMNS)},
+       number_of_cars_with_markup, minimum_markup, average_markup, maximum_markup
+FROM prof JOIN details USING (as_of, dealerMarketingName) LEFT JOIN cut USING (as_of)
+WHERE cut.cutoff IS NULL OR prof.newest >= cut.cutoff
+"""
+
 NEW_LISTING_REPORT_HISTORY_SQL = f"""
 {_AS_OF_SAMPLE_SQL},
 hist AS (SELECT prof.as_of, dealerMarketingName, average_markup FROM prof LEFT JOIN cut USING (as_of)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lotpulse.functions.columns import blank
 from lotpulse.operators.dealers import extract_dealers
 from lotpulse.plans import base
-from lotpulse.plans.base import DEALER_DOCUMENTS_SQL, DEALERS_SQL
-from lotpulse.schemas import DEALER_ATTRIBUTES
+from lotpulse.plans.base import DEALER_DOCUMENTS_SQL, DEALERS_SQL, LISTINGS_SQL
+from lotpulse.schemas import DEALER_ATTRIBUTES, DEALER_COLUMNS
+from lotpulse.sources.tables import ARCHIVED_DEALERS, ARCHIVED_LISTINGS, DEALER_DIRECTORY, read_source
 
 CONTACT_FIELDS = ("phoneNumber", "webSite", "postalAddress", "zipCode")
 
@@ -49,8 +50,27 @@ def dealer_doc_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stale_directory_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stored dealers, archived ones included, that no current listing names, with the last day they listed a car."""
+    stored = read_source(spark, root, DEALER_DIRECTORY).select(F.lit("directory").alias("source"), *DEALER_COLUMNS).unionByName(
+        read_source(spark, root, ARCHIVED_DEALERS).select(F.lit("archive").alias("source"), *DEALER_COLUMNS)
+    )
+    current = base.listing_code_pairs(spark, root).select("dealerCd").distinct()
+    last = read_source(spark, root, ARCHIVED_LISTINGS).groupBy("dealerCd").agg(F.max("snapshot_date").alias("last_listed"))
+    return stored.join(current, "dealerCd", "left_anti").join(last, "dealerCd", "left").select(
+        "source", *DEALER_COLUMNS, "last_listed"
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
+STALE_DIRECTORY_ROWS_SQL = f"""
+WITH stored AS (SELECT 'directory' AS source, {", ".join(DEALER_COLUMNS)} FROM dealer_directory
+  UNION ALL SELECT 'archive', {", ".join(DEALER_COLUMNS)} FROM archived_dealers)
+SELECT s.*, (SELECT max(snapshot_date) FROM archived_listings a WHERE a.dealerCd = s.dealerCd) AS last_listed
+FROM stored s WHERE NOT EXISTS (SELECT 1 FROM ({LISTINGS_SQL}) l WHERE l.dealerCd = s.dealerCd)
+"""
+
 DEALER_CONTACT_GAPS_SQL = f"""
 SELECT dealerCd, dealerName, list_filter([
   CASE WHEN coalesce(regexp_replace(phoneNumber, '^\\s+|\\s+$', '', 'g'), '') = '' THEN 'phoneNumber' END,

@@ -12,8 +12,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on. Sizes are per-cluster tuning knobs; the values
-# below are the defaults used when the caller does not override them.
+# Settings every job relies on. Sizes are per-cluster tuning knobs; the values below
+# apply where neither the caller nor ``spark-submit`` gives one.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,7 +24,6 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
-    "spark.ui.enabled": "false",
     # Streaming state (one row per car for first sightings) lives in RocksDB on local disk,
     # checkpointed with the query, instead of in the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
@@ -33,13 +32,18 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "lotpulse", **conf: str) -> SparkSession:
-    """Create or get a session with the recommended settings, overridden by ``conf``."""
+    """Create or get a session with ``conf``, and the recommended settings where none is given."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_CONF.items():
+        if key not in conf and not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -26,6 +26,9 @@ DEALER_DOCUMENTS = "dealer_documents"
 DEALER_DIRECTORY = "dealer_directory"
 SEARCH_REGIONS = "search_regions"
 FINISHED_DAYS = "finished_days"
+RESPONSE_PAGES = "response_pages"
+ARCHIVED_LISTINGS = "archived_listings"
+ARCHIVED_DEALERS = "archived_dealers"
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -17,6 +17,9 @@ LANDED_TABLES = (
     "dealer_directory",
     "search_regions",
     "finished_days",
+    "response_pages",
+    "archived_listings",
+    "archived_dealers",
 )
 
 

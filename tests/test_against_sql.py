@@ -2,7 +2,7 @@
 
 import pytest
 
-from lotpulse.plans import backfill, dealer_quality, history, ingest, inventory, networks, reports
+from lotpulse.plans import backfill, dealer_quality, history, ingest, inventory, market, networks, reports, versions
 from tests.helpers import assert_same, data_dir, duck
 
 PAIRS = [
@@ -55,6 +55,12 @@ PAIRS = [
     (backfill.backfill_dealer_markups, backfill.MARKUP_HISTORY_SQL),
     (backfill.backfill_new_listing_reports, backfill.NEW_LISTING_REPORT_HISTORY_SQL),
     (backfill.dealer_markup_changes, backfill.DEALER_MARKUP_CHANGES_SQL),
+    (backfill.dealer_markup_profile_as_of, backfill.DEALER_PROFILE_HISTORY_SQL),
+    (dealer_quality.stale_directory_rows, dealer_quality.STALE_DIRECTORY_ROWS_SQL),
+    (market.better_offers, market.BETTER_OFFERS_SQL),
+    (market.same_car_price_index, market.SAME_CAR_PRICE_INDEX_SQL),
+    (versions.listing_versions, versions.LISTING_VERSIONS_SQL),
+    (versions.report_restatements, versions.REPORT_RESTATEMENTS_SQL),
     (networks.dealer_entity_groups, networks.DEALER_ENTITY_GROUPS_SQL),
     (networks.transfer_networks, networks.TRANSFER_NETWORKS_SQL),
 ]
