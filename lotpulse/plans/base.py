@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lotpulse.operators.dealers import code_pairs, dealer_matches, enrich_listings, passing_dates, refresh_dealers
 from lotpulse.operators.listings import with_snapshot_date
 from lotpulse.operators.listings import normalize_listings
+from lotpulse.operators.snapshots import newest_dates, snapshot_dates
 from lotpulse.schemas import DEALER_ATTRIBUTES, FLATTENED_STRUCTS, LISTING_SCALARS
 from lotpulse.sources.tables import (
     DEALER_DIRECTORY,
@@ -28,6 +29,7 @@ from lotpulse.sources.tables import (
     LISTING_SNAPSHOTS,
     SEARCH_REGIONS,
     read_source,
+    within_days,
 )
 
 
@@ -60,6 +62,16 @@ def listings(spark: SparkSession, root: str) -> DataFrame:
     return normalize_listings(landed_listings(spark, root))
 
 
+def newest_days(spark: SparkSession, root: str, n: int = 1) -> list:
+    """The ``n`` newest snapshot dates, newest first, read from the path column only."""
+    return newest_dates(snapshot_dates(landed_listings(spark, root)), n)
+
+
+def listings_on(spark: SparkSession, root: str, days: list) -> DataFrame:
+    """The daily listings of ``days``; the scan skips the row groups of other days."""
+    return normalize_listings(within_days(landed_listings(spark, root), days)).where(F.col("snapshot_date").isin(days))
+
+
 def dealers(spark: SparkSession, root: str) -> DataFrame:
     """The dealer dimension after refreshing it with the landed documents."""
     return refresh_dealers(dealer_documents(spark, root), dealer_directory(spark, root))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotpulse.operators import history as hs
-from lotpulse.operators.snapshots import newest_dates
 from lotpulse.plans import base
 from lotpulse.plans.base import LISTINGS_SQL
 
@@ -32,9 +31,8 @@ def dealer_transfers(spark: SparkSession, root: str) -> DataFrame:
 
 def removed_listings(spark: SparkSession, root: str) -> DataFrame:
     """Cars on the previous snapshot that are gone from the latest one."""
-    listings = base.listings(spark, root)
-    latest, previous = newest_dates(listings.select("snapshot_date"), 2)
-    return hs.removed_listings(listings, latest, previous)
+    latest, previous = base.newest_days(spark, root, 2)
+    return hs.removed_listings(base.listings_on(spark, root, [latest, previous]), latest, previous)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -3,8 +3,8 @@
 These are plain grouped aggregations: Spark combines partial aggregates on every
 map partition before the shuffle, so a dealer holding a large share of all rows
 sends one partial row per partition instead of its rows. Jobs that look at the
-newest snapshot bring that one date back as a literal, so scans of stored,
-date-partitioned listings prune to it.
+newest snapshot bring that one date back first, so that the scan of the landed rows
+skips all other days.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotpulse.functions.columns import exact_average, parse_iso_date, region_from_path, snapshot_date_from_path
+from lotpulse.functions.columns import exact_average, parse_iso_date, region_from_path
+from lotpulse.operators.listings import with_snapshot_date
 from lotpulse.operators.markups import NAME
-from lotpulse.operators.snapshots import newest_dates
 from lotpulse.plans import base
 from lotpulse.plans.base import LISTINGS_SQL, SNAPSHOT_DATE_SQL
 from lotpulse.schemas import MARKUP
+from lotpulse.sources.tables import within_days
 
 # Delivery status of a listing by its dealer category code.
 CATEGORY_STATUS = {"A": "allocated", "F": "in transit", "GT": "on truck", "G": "on ground"}
@@ -29,16 +30,14 @@ def _count() -> F.Column:
     return F.count(F.lit(1))
 
 
-def _newest(listings: DataFrame):
-    dates = newest_dates(listings.select("snapshot_date"), 1)
-    return dates[0] if dates else None
+def _newest_landed(spark: SparkSession, root: str) -> DataFrame:
+    """The landed rows of the newest snapshot."""
+    newest = base.newest_days(spark, root)
+    return with_snapshot_date(within_days(base.landed_listings(spark, root), newest)).where(F.col("snapshot_date").isin(newest))
 
 
-def _newest_landed_date(landed: DataFrame):
-    dated = landed.select(snapshot_date_from_path("source_path").alias("snapshot_date")).where(
-        F.col("snapshot_date").isNotNull()
-    )
-    return _newest(dated)
+def _newest_listings(spark: SparkSession, root: str) -> DataFrame:
+    return base.listings_on(spark, root, base.newest_days(spark, root))
 
 
 def _markup_stats(markup: str = "markup") -> list[F.Column]:
@@ -118,8 +117,7 @@ def conflicting_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def model_markup_summary(spark: SparkSession, root: str) -> DataFrame:
     """Markup by model and model year in the newest snapshot."""
-    listings = base.listings(spark, root)
-    day = listings.where(F.col("snapshot_date") == F.lit(_newest(listings)))
+    day = _newest_listings(spark, root)
     return day.groupBy("model_modelCd", "year").agg(
         F.min("model_marketingTitle").alias("model_marketingTitle"),
         _count().alias("rows"),
@@ -134,9 +132,7 @@ def model_markup_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def option_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Installed options ranked by how many distinct cars in the newest snapshot carry them."""
-    landed = base.landed_listings(spark, root)
-    newest = _newest_landed_date(landed)
-    day = landed.where(snapshot_date_from_path("source_path") == F.lit(newest))
+    day = _newest_landed(spark, root)
     total = day.where(F.col("vin").isNotNull()).select("vin").distinct().count()
     carried = day.select("vin", F.explode(F.col("options.marketingName")).alias("option_name")).where(
         F.col("option_name").isNotNull()
@@ -163,11 +159,8 @@ def dealer_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def eta_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """In-transit cars in the newest snapshot per dealer and expected arrival date."""
-    listings = base.listings(spark, root)
-    day = listings.where(
-        (F.col("snapshot_date") == F.lit(_newest(listings)))
-        & F.col("dealerCategory").isin(*IN_TRANSIT_CATEGORIES)
-        & F.col("dealerCd").isNotNull()
+    day = _newest_listings(spark, root).where(
+        F.col("dealerCategory").isin(*IN_TRANSIT_CATEGORIES) & F.col("dealerCd").isNotNull()
     )
     return day.groupBy("dealerCd", parse_iso_date(F.col("eta_currFromDate")).alias("expected_date")).agg(
         F.countDistinct("vin").alias("cars")
@@ -176,9 +169,7 @@ def eta_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def markup_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Markup levels per search region in the newest snapshot."""
-    landed = base.landed_listings(spark, root)
-    newest = _newest_landed_date(landed)
-    day = landed.where(snapshot_date_from_path("source_path") == F.lit(newest))
+    day = _newest_landed(spark, root)
     markup = F.when(F.col("vin").isNotNull(), F.col("price.advertizedPrice") - F.col("price.totalMsrp"))
     per_car = day.groupBy(region_from_path("source_path").alias("region"), "vin").agg(
         F.min(markup).alias("markup")
@@ -208,10 +199,7 @@ def markup_anomalies(spark: SparkSession, root: str, min_rows: int = 5, sigmas:
     aggregation, one row per name) joined back to the day's rows, so the largest
     dealer never has to fit in one window partition.
     """
-    listings = base.listings(spark, root)
-    day = listings.where(
-        (F.col("snapshot_date") == F.lit(_newest(listings))) & F.col("markup").isNotNull() & F.col(NAME).isNotNull()
-    )
+    day = _newest_listings(spark, root).where(F.col("markup").isNotNull() & F.col(NAME).isNotNull())
     stats = (
         day.groupBy(NAME)
         .agg(

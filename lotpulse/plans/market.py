@@ -11,7 +11,6 @@ from lotpulse.operators.listings import with_snapshot_date
 from lotpulse.plans import base
 from lotpulse.plans.base import ENRICHED_SQL, LISTINGS_SQL
 from lotpulse.session import ensure_checkpoint_dir
-from lotpulse.sources.tables import within_days
 
 FIRST_INDEX = 100.0
 _MODEL = ("model_modelCd", "year")
@@ -25,8 +24,7 @@ def better_offers(spark: SparkSession, root: str) -> DataFrame:
     dealer, so two offers for each model and year answer for every car.
     """
     newest = base.passing_days(spark, root)[-1:]
-    day = base.landed_listings(spark, root).transform(within_days, newest)
-    rows = enrich_listings(base.normalize_listings(day).where(F.col("snapshot_date").isin(newest)), base.dealers(spark, root))
+    rows = enrich_listings(base.listings_on(spark, root, newest), base.dealers(spark, root))
     priced = rows.where(
         (F.col("price_advertizedPrice") > 0) & F.col("markup").isNotNull() & F.col("vin").isNotNull()
         & F.col("model_modelCd").isNotNull() & F.col("year").isNotNull()

@@ -65,8 +65,7 @@ def _report_days(days: list) -> tuple:
 
 def _enriched_days(spark: SparkSession, root: str, days: tuple) -> DataFrame:
     """Enriched rows of the given passing days only."""
-    listings = base.listings(spark, root).where(F.col("snapshot_date").isin(list(days)))
-    return _enrich_listings(listings, base.dealers(spark, root))
+    return _enrich_listings(base.listings_on(spark, root, list(days)), base.dealers(spark, root))
 
 
 def dealer_markups(spark: SparkSession, root: str) -> DataFrame:

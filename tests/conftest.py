@@ -16,6 +16,8 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
             "spark.ui.enabled": "false",
+            # Plan tests read the pushed filters, which are cut short by default.
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.checkpoint.dir": tempfile.mkdtemp(prefix="lotpulse-ckpt-"),
         },
     )

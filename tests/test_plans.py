@@ -2,7 +2,7 @@
 
 import pytest
 
-from lotpulse.plans import backfill, history, ingest, inventory, reports
+from lotpulse.plans import backfill, history, ingest, inventory, market, reports
 from tests.helpers import data_dir
 
 
@@ -40,3 +40,12 @@ def test_per_name_sample_and_daily_top_limit_before_the_shuffle(spark):
 def test_join_check_reads_two_columns(spark):
     plan = plan_of(reports.enrich_listings(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<source_path:string,dealerCd:string>" in plan
+
+
+@pytest.mark.parametrize("query", [
+    reports.new_without_markup, reports.new_from_low_markup_dealers, reports.highest_markup_listings,
+    history.removed_listings, inventory.model_markup_summary, inventory.option_popularity, inventory.eta_arrivals,
+    inventory.markup_by_region, inventory.markup_anomalies, market.better_offers,
+])
+def test_reports_on_the_newest_days_skip_older_paths(spark, query):
+    assert "GreaterThanOrEqual(source_path," in plan_of(query(spark, data_dir("sf0.001")))
