@@ -36,7 +36,8 @@ def list_snapshots(landed: DataFrame) -> DataFrame:
 
 def snapshot_dates(landed: DataFrame) -> DataFrame:
     """The distinct valid snapshot dates of the landed listings."""
-    return dated_files(landed).where(F.col("snapshot_date").isNotNull()).select("snapshot_date").distinct()
+    dates = landed.select(snapshot_date_from_path("source_path").alias("snapshot_date"))
+    return dates.where(F.col("snapshot_date").isNotNull()).distinct()
 
 
 def invalid_paths(landed: DataFrame) -> DataFrame:
