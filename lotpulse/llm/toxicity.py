@@ -1,13 +1,15 @@
 """Toxicity scores learned by weak supervision.
 
-1. A lexicon of words and word beginnings is drawn from labelled texts: those far more frequent
-   in toxic ones. It is dealt out to many small voters. A voter fires on a text that has one of
-   its entries; pattern voters fire on several different entries.
+1. A lexicon of words and word beginnings is drawn from labelled texts: those that are surely more
+   frequent in toxic ones, however few or many texts there are. It is dealt out to many small
+   voters. A voter fires on a text that has one of its entries; pattern voters fire on several
+   different entries.
 2. A generative label model explains the votes by a hidden class. It estimates each voter's
    accuracy and, from what the classes leave unexplained, the correlations between voters;
    voters that repeat each other share one vote.
-3. A linear classifier over the lexicon learns from the model's posterior labels. It scores any
-   text, including those on which few voters fire.
+3. A linear classifier over the lexicon learns from the model's posterior labels, except that texts
+   labelled clean stay clean. Its weights can have either sign, so that an entry can speak against
+   others. It scores any text, including those on which few voters fire.
 
 Learning uses a bounded sample, at most ``SAMPLE`` documents of each label.
 """
@@ -26,7 +28,9 @@ THRESHOLD = 0.3
 # Lengths of word beginnings in the lexicon; 0 stands for whole words.
 BEGINNINGS = (0, 4, 5, 6)
 MIN_DOCS = 4
-MIN_LIFT = 50.0
+# Entries are at least so many times more frequent in toxic texts, with so many standard errors to spare.
+MIN_LIFT = 2.0
+CERTAINTY = 2.0
 MAX_ENTRIES = 20000
 VOTERS_OF_A_KIND = 8
 
@@ -60,15 +64,29 @@ def distinct_entries(texts: list[str], together: int = 100) -> tuple[np.ndarray,
     return np.concatenate(rows), np.concatenate(hashes)
 
 
+def least_lift(hits: np.ndarray, toxic: int, others: np.ndarray, clean: int) -> np.ndarray:
+    """How many times more frequent entries are in toxic texts than in clean ones, at the least.
+
+    An entry stands in ``hits`` of ``toxic`` and ``others`` of ``clean`` texts. The toxic share of
+    its texts is taken at its lower confidence bound (Wilson's), so that few texts prove little.
+    """
+    n, z2 = np.maximum(hits + others, 1), CERTAINTY**2
+    low = (hits + z2 / 2 - CERTAINTY * np.sqrt(hits * others / n + z2 / 4)) / (n + z2)
+    return low / (1 - low) * max(1, clean) / max(1, toxic)
+
+
 class LabelModel:
-    """Posterior labels from correlated voters, fitted without labels."""
+    """Posterior labels from correlated voters, fitted without labels.
 
-    def __init__(self, votes: np.ndarray, rounds: int = 30):
+    A known ``share`` of toxic texts keeps the hidden class from vanishing where there are few.
+    """
+
+    def __init__(self, votes: np.ndarray, share: float | None = None, rounds: int = 30):
         n = votes.shape[1]
         posterior = np.clip(votes.mean(1) * 4, 0.02, 0.98)
         self.weights = np.ones(n)
         for _ in range(rounds):
-            self.share = np.clip(posterior.mean(), 1e-3, 1 - 1e-3)
+            self.share = np.clip(posterior.mean() if share is None else share, 1e-3, 1 - 1e-3)
             self.fires = np.array([(p @ votes + 0.5) / (p.sum() + 1) for p in (1 - posterior, posterior)])
             self.fires[0] = np.minimum(self.fires[0], self.fires[1])
             # What the hidden class does not explain shows which voters repeat each other.
@@ -79,10 +97,14 @@ class LabelModel:
             self.weights = 1 / self.correlations.sum(1)
             posterior = self.posterior(votes)
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """Probability of the toxic class for each row of votes."""
+    def posterior(self, votes: np.ndarray, abstain: bool = False) -> np.ndarray:
+        """Probability of the toxic class for each row of votes.
+
+        With ``abstain``, silent voters say nothing about a row on which others fire.
+        """
         fired, silent = np.log(self.fires[1] / self.fires[0]), np.log((1 - self.fires[1]) / (1 - self.fires[0]))
-        odds = np.log(self.share / (1 - self.share)) + (votes * fired + (1 - votes) * silent) @ self.weights
+        quiet = (1 - votes) * ~votes.any(1, keepdims=True) if abstain else 1 - votes
+        odds = np.log(self.share / (1 - self.share)) + (votes * fired + quiet * silent) @ self.weights
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
@@ -94,17 +116,20 @@ class ToxicityModel:
         keys, which = np.unique(hashes, return_inverse=True)
         hits = np.bincount(which[toxic[rows]], minlength=len(keys))
         others = np.bincount(which[~toxic[rows]], minlength=len(keys))
-        lift = (hits / max(1, toxic.sum())) / ((others + 0.5) / max(1, (~toxic).sum()))
+        lift = least_lift(hits, toxic.sum(), others, (~toxic).sum())
         chosen = np.flatnonzero((hits >= MIN_DOCS) & (lift >= MIN_LIFT))
-        chosen = np.sort(chosen[np.argsort(-hits[chosen], kind="stable")][:MAX_ENTRIES])
+        chosen = np.sort(chosen[np.argsort(-lift[chosen], kind="stable")][:MAX_ENTRIES])
         self.keys = keys[chosen]
         self.weights, self.bias = np.zeros(len(chosen)), np.log((toxic.sum() + 0.5) / (len(toxic) + 1))
         if not len(chosen):
             return
         known = np.isin(which, chosen)
         rows, which = rows[known], np.searchsorted(chosen, which[known])
-        self.labels = LabelModel(self._votes(rows, which, len(texts)))
-        self._fit(rows, which, self.labels.posterior(self._votes(rows, which, len(texts))))
+        votes = self._votes(rows, which, len(texts))
+        self.labels = LabelModel(votes, toxic.mean())
+        # A text in a rare language has none of the usual entries, so their silence is no sign that it
+        # is clean. A text labelled clean is never learned as toxic, whatever entries it has.
+        self._fit(rows, which, np.where(toxic, self.labels.posterior(votes, abstain=True), 0))
 
     def _votes(self, rows: np.ndarray, which: np.ndarray, n: int) -> np.ndarray:
         votes = np.zeros((n, VOTERS_OF_A_KIND + 2))
@@ -121,7 +146,7 @@ class ToxicityModel:
             slope = np.bincount(which, weights=error[rows], minlength=len(self.weights)) + 0.02 * self.weights
             speed += slope**2
             bias_speed += error.sum() ** 2
-            self.weights = np.maximum(self.weights - 0.3 * slope / np.sqrt(speed), 0)
+            self.weights -= 0.3 * slope / np.sqrt(speed)
             self.bias -= 0.3 * error.sum() / np.sqrt(bias_speed)
 
     def _chance(self, weight: np.ndarray) -> np.ndarray:

@@ -43,6 +43,18 @@ def test_without_labels_nothing_is_toxic():
     assert ToxicityModel([], np.zeros(0, bool)).score(["some text", ""]).max() < 0.6
 
 
+def test_few_labels_and_rare_words_are_enough():
+    # Made-up words stand for insults.
+    rng = np.random.default_rng(3)
+    plain = [f"{a}{b}word" for a in "abcdefghij" for b in "klmnopqrst"]
+    text = lambda *more: " ".join([*rng.choice(plain, 30), *more])
+    few = ToxicityModel([text("grumbo") for _ in range(9)] + [text() for _ in range(55)], np.arange(64) < 9)
+    assert (few.score([text("grumbo"), text()]) >= 0.3).tolist() == [True, False]
+    toxic = [text("vixnok" if i < 12 else "grumbo") for i in range(2000)]
+    many = ToxicityModel(toxic + [text() for _ in range(2000)], np.arange(4000) < 2000)
+    assert (many.score([text("vixnok"), text("grumbo"), text()]) >= 0.3).tolist() == [True, True, False]
+
+
 def test_held_out_labels_are_predicted(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     truth = {r.doc_id: r.toxic for r in spark.read.parquet(f"{root}/labels.parquet").collect()}
