@@ -2,8 +2,8 @@
 
 Prose compresses within a narrow range that depends on its length. Text far above the
 range repeats itself; text far below it is random data, such as encoded files. Each text is
-compressed as a whole and in fixed chunks, so that a long text cannot hide a repetitive or
-incompressible part among good ones.
+compressed as a whole and in fixed chunks, the last of which ends with the text, so that a long
+text cannot hide a repetitive or incompressible part among good ones.
 
 Two plain rules come first: a text needs 20 words, and at most 30 % of its words may lie in
 eight-word passages that the text holds twice or more.
@@ -51,10 +51,11 @@ def compression(text: str, compressor: zstandard.ZstdCompressor) -> tuple[int, f
         return 0, 0.0, 0.0
     ratio = len(data) / len(compressor.compress(data))
     low, high = CHUNK_LIMITS
-    chunks = [
-        CHUNK_BYTES / len(compressor.compress(data[i : i + CHUNK_BYTES]))
-        for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    ]
+    starts = list(range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES))
+    if starts and len(data) % CHUNK_BYTES:
+        # The rest is checked in a full chunk that overlaps the one before it.
+        starts.append(len(data) - CHUNK_BYTES)
+    chunks = [CHUNK_BYTES / len(compressor.compress(data[i : i + CHUNK_BYTES])) for i in starts]
     return len(data), ratio, sum(not low <= c <= high for c in chunks) / max(1, len(chunks))
 
 

@@ -1,3 +1,4 @@
+import base64
 import random
 import re
 from collections import Counter
@@ -53,6 +54,17 @@ def test_repetition_and_noise_go_and_prose_stays(documents):
     assert kept == {1}
 
 
+def test_a_noisy_tail_is_found(documents):
+    # Made-up prose, and random bytes in place of an encoded file.
+    rng = random.Random(3)
+    words = ["".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(2, 9))) for _ in range(3000)]
+    prose = " ".join(rng.choice(words) for _ in range(2000))
+    noise = base64.b64encode(rng.randbytes(3000)).decode()
+    rows = {r.doc_id: r for r in quality_rules(documents([(1, prose[:4096] + noise), (2, prose[:8096])])).collect()}
+    assert (rows[1].bad_chunk_share, rows[1].kept) == (0.5, False)
+    assert (rows[2].bad_chunk_share, rows[2].kept) == (0, True)
+
+
 def test_repeated_rows_and_an_empty_table(documents):
     row = (7, "word " * 3)
     assert quality_rules(documents([row, row])).count() == 2
