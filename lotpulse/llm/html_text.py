@@ -29,6 +29,8 @@ _LABEL = re.compile(r'data-main="(\d)"')
 
 # Elements whose content is never text of the page.
 SILENT = {"script", "style", "template", "noscript", "title", "svg", "iframe", "object", "textarea", "select"}
+# Those whose content is plain characters up to their end tag, or else up to the end of the page.
+RAW = {"script", "style", "title", "textarea"}
 # Elements that hold no content.
 VOID = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track"}
 # Elements that stand within a line of text.
@@ -57,6 +59,34 @@ FEATURES = [*TAGS, *MARKS, "always", "words<4", "words<12", "words<40", "words>=
 _AT = {name: i for i, name in enumerate(FEATURES)}
 
 
+def page_tags(page: str) -> tuple[list[re.Match[str]], dict[int, int]]:
+    """The tags and comments of a page, and where the silent elements end, by where they start.
+
+    A silent element that closes itself, or has no end tag of its own, is not among them: only its
+    tag is silent, and the page goes on after it.
+    """
+    tags, ends, position = [], {}, 0
+    unclosed: dict[str, list[int]] = {name: [] for name in SILENT}
+    while tag := _TAG.search(page, position):
+        tags.append(tag)
+        position = tag.end()
+        name = (tag[2] or "").lower()
+        if name not in SILENT:
+            continue
+        if tag[1]:
+            if unclosed[name]:
+                ends[unclosed[name].pop()] = position
+        elif tag[3].endswith("/") and (name == "svg" or unclosed["svg"]):
+            continue
+        elif name in RAW:
+            # Scripts may hold anything that looks like a tag, so only their own end counts.
+            end = re.compile(rf"</{name}\s*>", re.I).search(page, position)
+            ends[tag.start()] = position = end.end() if end else len(page)
+        else:
+            unclosed[name].append(tag.start())
+    return tags, ends
+
+
 def leaf_blocks(page: str) -> tuple[list[str], np.ndarray, list[int]]:
     """The texts of a page's leaf blocks, their features, and their labels where the page has any."""
     texts, rows, labels = [], [], []
@@ -89,7 +119,8 @@ def leaf_blocks(page: str) -> tuple[list[str], np.ndarray, list[int]]:
                 return
 
     position = 0
-    for tag in _TAG.finditer(page):
+    tags, ends = page_tags(page)
+    for tag in tags:
         if tag.start() < position:
             continue
         if tag.start() > position:
@@ -100,10 +131,7 @@ def leaf_blocks(page: str) -> tuple[list[str], np.ndarray, list[int]]:
             continue
         name = tag[2].lower()
         if name in SILENT:
-            if not tag[1]:
-                # Scripts may hold anything that looks like a tag, so only their own end counts.
-                end = re.compile(rf"</{name}\s*>", re.I).search(page, position)
-                position = end.end() if end else len(page)
+            position = ends.get(tag.start(), position)
         elif name == "a":
             linked[0] = 0 if tag[1] else 1
         elif name in INLINE:

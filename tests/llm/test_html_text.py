@@ -20,6 +20,18 @@ def test_blocks_of_broken_markup():
     assert leaf_blocks("")[0] == [] and leaf_blocks("<p></p><script>x")[0] == []
 
 
+@pytest.mark.parametrize("tag", ['<svg class="icon"/>', "<svg>", "<select>", "<object data='x'>", "<noscript>", "<iframe src=x>"])
+def test_text_after_an_element_without_end_tag_stays(tag):
+    name = re.match(r"<(\w+)", tag)[1]
+    assert leaf_blocks(f"<p>one</p>{tag}<p>two</p>")[0] == ["one", "two"]
+    assert leaf_blocks(f"<p>one</p>{tag}<p>two</p><{name}>no</{name}><p>three</p>")[0] == ["one", "two", "three"]
+
+
+def test_silent_elements_inside_each_other():
+    assert leaf_blocks("<svg><title/><svg><text>no</text></svg><text>no</text></svg><p>one</p>")[0] == ["one"]
+    assert leaf_blocks('<noscript><script>"</noscript>"</script>no</noscript><script>"<!--"</script><p>one</p>')[0] == ["one"]
+
+
 def test_best_labels_are_those_of_all_sequences(tagger):
     rng = np.random.default_rng(0)
     for _ in range(20):
