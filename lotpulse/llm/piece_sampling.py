@@ -2,12 +2,12 @@
 
 Training on several segmentations of the same words makes a model robust to spelling. While
 a segment's candidate merges are taken from the agenda in order of rank, each one is skipped
-with a fixed probability. The choice is a keyed hash of the seed, the segment, the candidate
-and a variant number that is drawn for every occurrence in a text, so that a rerun, a retry on
-another machine or another partitioning gives the same pieces, and another seed gives others.
+with a fixed probability. The choice is a keyed hash of the seed, the document, the place in its
+text and the candidate's turn, so that a rerun, a retry on another machine or another partitioning
+gives the same pieces, and another seed gives others.
 
-Each segment has ``VARIANTS`` segmentations per seed: enough variety within an epoch, while
-frequent words are still encoded once per batch and not once per occurrence.
+Every occurrence of a segment has its own draws. Occurrences in a batch whose draws turn out alike
+are encoded once; most often that is where nothing is skipped.
 
 Decoding gives back the exact text. Characters outside the vocabulary are written as bytes; so
 is a literal U+2581, which the vocabulary otherwise uses for spaces.
@@ -29,7 +29,8 @@ from lotpulse.llm.token_counts import MODEL_FILE
 
 DROPOUT = 0.1
 SEED = 17
-VARIANTS = 8
+# Draws that are compared to find occurrences that can share their pieces.
+MAX_DRAWS = 64
 
 
 class PieceSampler:
@@ -49,12 +50,37 @@ class PieceSampler:
         self.at = np.cumsum(self.sizes) - self.sizes
         self.bytes = np.frombuffer(b"".join(data), np.uint8)
 
+    def _skipped(self, keys: np.ndarray, turn: np.ndarray | int) -> np.ndarray:
+        """Whether the candidate whose turn it is gets skipped, for each occurrence's key."""
+        return mix(keys + (np.atleast_1d(turn).astype(np.uint64) + np.uint64(1)) * np.uint64(0xA24BAED4963EE407)) < self.limit
+
+    def _draws(self, keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A number for each occurrence; those of one segment with equal numbers have equal pieces.
+
+        It holds the draws, one bit each, up to the last that can matter: ``length - 1`` merges leave
+        a single symbol, and each merge adds at most two candidates to the first ``length - 1``.
+        """
+        drawn = np.zeros(len(keys), np.uint64)
+        live = np.flatnonzero(lengths > 1) if self.limit else np.zeros(0, np.int64)
+        merges = lengths - 1
+        for turn in range(MAX_DRAWS):
+            if not len(live):
+                return drawn
+            skipped = self._skipped(keys[live], turn)
+            drawn[live] |= skipped.astype(np.uint64) << np.uint64(turn)
+            merges[live] -= ~skipped
+            live = live[(merges[live] > 0) & (turn + 1 < 3 * (lengths[live] - 1))]
+        drawn[live] = keys[live]
+        return drawn
+
     def _segments(self, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of some segments, one after another, and how many each has."""
 
+        turns = np.zeros(len(lengths), np.int64)
+
         def skip(rows, positions, left, right):
-            pair = (left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64)
-            return mix(keys[rows] ^ mix(pair + (positions.astype(np.uint64) << np.uint64(54)))) < self.limit
+            turns[rows] += 1
+            return self._skipped(keys[rows], turns[rows] - 1)
 
         merged = self.vocabulary.merges.apply(symbols, lengths, skip if self.limit else None)
         owner = np.repeat(np.arange(len(lengths)), lengths)[merged >= 0]
@@ -67,22 +93,25 @@ class PieceSampler:
         ids[np.repeat(unknown, width)] = self.vocabulary.byte_ids[np.frombuffer(data, np.uint8)]
         return ids, np.bincount(owner, weights=width, minlength=len(lengths)).astype(np.int64)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all texts, one after another, and how many each text has."""
+    def encode(self, texts: list[str], documents: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all texts, one after another, and how many each text has.
+
+        ``documents`` has a number for each text; equal texts with other numbers get other draws.
+        """
+        documents = np.zeros(len(texts), np.uint64) if documents is None else documents.astype(np.uint64)
         ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for _, block in blocks([" " + t if t else "" for t in texts]):
+        for top, block in blocks([" " + t if t else "" for t in texts]):
             starts, ends = self.vocabulary.cuts(block.points, block.starts, block.ends)
             rows = block.row_of(starts)
             if not len(starts):
                 sizes.append(np.zeros(block.rows, np.int64))
                 continue
-            text_keys = range_hashes(block.points, block.starts, block.ends)
-            draw = mix(text_keys[rows] ^ mix(starts - block.starts[rows] + self.seed.astype(np.int64)))
-            variant = draw % np.uint64(VARIANTS)
-            keys = mix(range_hashes(block.points, starts, ends) + variant * np.uint64(0xA24BAED4963EE407) + self.seed)
-            distinct, first, group = np.unique(keys, return_index=True, return_inverse=True)
+            text_keys = range_hashes(block.points, block.starts, block.ends) ^ mix(documents[top : top + block.rows] + self.seed)
+            keys = mix(text_keys[rows] ^ mix(starts - block.starts[rows] + 1))
+            alike = mix(range_hashes(block.points, starts, ends) ^ mix(self._draws(keys, ends - starts) + np.uint64(1)))
+            _, first, group = np.unique(alike, return_index=True, return_inverse=True)
             lengths = ends[first] - starts[first]
-            found, counts = self._segments(self.symbol[block.points[spread(starts[first], lengths)]], lengths, distinct)
+            found, counts = self._segments(self.symbol[block.points[spread(starts[first], lengths)]], lengths, keys[first])
             places = np.cumsum(counts) - counts
             ids.append(found[spread(places[group], counts[group])])
             sizes.append(np.bincount(rows, weights=counts[group], minlength=block.rows).astype(np.int64))
@@ -109,12 +138,12 @@ def encode_texts(
     pieces. Repeated rows stay and get equal pieces; other columns are ignored.
     """
     sampler = docs.sparkSession.sparkContext.broadcast(PieceSampler(PieceVocabulary(model_path), dropout, seed))
-    source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.xxhash64(id_column).alias("document"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch, 1):
-                ids, sizes = sampler.value.encode(texts)
+                ids, sizes = sampler.value.encode(texts, rows.column(2).to_numpy())
                 same = [a == b for a, b in zip(sampler.value.decode(ids, sizes), texts, strict=True)]
                 borders = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
                 columns = [rows.column(0), pa.array(sizes), pa.array(same), pa.ListArray.from_arrays(borders, pa.array(ids))]

@@ -52,6 +52,19 @@ def test_dropout_skips_the_stated_share_of_merges(model_path):
     assert 0.2 < alone / (60 * len(letters) * 8) < 0.3
 
 
+def test_every_occurrence_has_its_own_draws(documents, model_path):
+    vocabulary = PieceVocabulary(model_path)
+    ids, _ = PieceSampler(vocabulary, 0.2).encode(["international " * 3000])
+    words = "".join(f"{vocabulary.pieces[i]}|" for i in ids).split("▁")
+    assert len(set(words)) > 30
+    # Sharing pieces between occurrences changes none of them.
+    sampler = PieceSampler(vocabulary, 0.2)
+    sampler._draws = lambda keys, lengths: keys
+    assert sampler.encode(["international " * 3000])[0].tolist() == ids.tolist()
+    rows = encode_texts(documents([(1, "international " * 50), (2, "international " * 50)]), model_path).collect()
+    assert rows[0].ids != rows[1].ids
+
+
 def test_repeated_rows_and_an_empty_table(documents, model_path):
     rows = encode_texts(documents([(1, "a b")] * 2), model_path).collect()
     assert len(rows) == 2 and rows[0].ids == rows[1].ids
