@@ -34,8 +34,7 @@ def plain_draw(docs, target, percent, min_words):
     return {(*r, ranks.get(r[0])) for r in rows}
 
 
-def test_draw_equals_a_plain_sum_over_words(spark, documents, monkeypatch):
-    monkeypatch.setattr(importance_sampling, "PIECE_BYTES", 50)
+def test_draw_equals_a_plain_sum_over_words(spark, documents):
     rng = np.random.default_rng(5)
     vocabulary = ["Straße", "naïve", "x1", "THE", "the", "a", "engine", "wheel", "cup", "tea", "日本", "b-c"]
     docs = [(i, " ".join(rng.choice(vocabulary, rng.integers(0, 60)))) for i in range(300)]
@@ -64,7 +63,8 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark, documents):
     assert draw_like_target(documents([]), nothing).count() == 0
 
 
-def test_the_word_cache_is_bounded(monkeypatch):
+def test_long_texts_in_pieces_and_a_bounded_word_cache(monkeypatch):
+    monkeypatch.setattr(importance_sampling, "PIECE_BYTES", 4)
     monkeypatch.setattr(WordBuckets, "LIMIT", 3)
     words = WordBuckets(10)
     found = [b for part in words.of(b"a b c d e f a") for b in part]
