@@ -10,21 +10,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_FOLDER_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_whole_json(text: str | Column) -> Column:
-    """The JSON value that is the whole text, as a variant; null if anything stands before or after it.
+def json_fields(text: str | Column, fields: str) -> Column:
+    """``fields`` of a JSON object; a field of another type is null, of a repeated one the last counts."""
+    return F.from_json(_col(text), fields, STRICT_JSON)
 
-    ``try_parse_json`` stops at the end of the first value. Inside an array and inside an
-    object, only a single whole value is valid in both.
+
+def whole_json_object(text: str | Column, fields: str) -> Column:
+    """``fields`` of the JSON object that is the whole text; null if the text is anything else.
+
+    The parser stops at the end of the first value. In an array with a mark behind it, the text is
+    one whole value exactly if the mark comes second.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), _col(text), F.lit("}")))
-    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, F.lit("$.value"), "variant"))
+    marked = F.concat(F.lit("["), _col(text), F.lit(',{"<end>":true}]'))
+    values = F.from_json(marked, f"array<struct<{fields}, `<end>`: boolean>>", STRICT_JSON)
+    # The filter refers to the parsed values several times but parses them once.
+    whole = F.filter(F.array(values), lambda v: (F.size(v) == 2) & F.get(v, F.lit(1)).getField("<end>"))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+
+
+def is_whole_json(text: str | Column) -> Column:
+    """Whether the whole text is one JSON value of any kind."""
+    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"<end>"]')), "array<string>", STRICT_JSON)
+    whole = F.filter(F.array(values), lambda v: (F.size(v) == 2) & (F.get(v, F.lit(1)) == "<end>"))
+    return F.coalesce(F.size(whole) == 1, F.lit(False))
 
 
 def folder_of(path: str | Column) -> Column:

@@ -1,8 +1,8 @@
 """The dealer dimension: document parsing, the insert-only refresh and the listing join.
 
-Dealer documents are JSON text. They are parsed once into a ``VARIANT`` and only the
-paths the dimension needs are extracted, so unknown extra fields (opening hours,
-amenities) cost nothing and malformed bodies parse to null instead of failing.
+Dealer documents are JSON text. Only the fields the dimension needs are read, so unknown
+extra fields (opening hours, amenities) cost nothing and malformed bodies parse to null
+instead of failing.
 """
 
 from __future__ import annotations
@@ -10,20 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotpulse.functions.columns import first_channel, key_from_file_name, parse_whole_json
+from lotpulse.functions.columns import first_channel, json_fields, key_from_file_name, whole_json_object
 from lotpulse.schemas import DEALER_ATTRIBUTES, DEALER_COLUMNS, LISTING_COLUMNS
 
-# Path from the document root to the organisation block of the first locator entry.
-ORGANIZATION_PATH = (
-    "$.showDealerLocatorDataArea.dealerLocator[0].dealerLocatorDetail[0]"
-    ".dealerParty.specifiedOrganization"
-)
-_PHONES = "array<struct<channelCode: struct<value: string>, completeNumber: struct<value: string>>>"
-_URIS = "array<struct<channelCode: struct<value: string>, uriid: struct<value: string>>>"
-
-
-def _org_text(org, path: str):
-    return F.try_variant_get(org, F.lit(path), "string")
+# Where only the first element of a list counts, the list is read as texts: whatever the
+# others look like, they cannot spoil it.
+_LOCATORS = "showDealerLocatorDataArea: struct<dealerLocator: array<string>>"
+_DETAILS = "dealerLocatorDetail array<string>"
+_PARTY = """dealerParty struct<specifiedOrganization: struct<
+    companyName: struct<value: string>, primaryContact: array<string>>>"""
+_ADDRESS = ("lineOne", "cityName", "stateOrProvinceCountrySubDivisionID", "postcode")
+_CONTACT = f"""telephoneCommunication array<struct<channelCode: struct<value: string>, completeNumber: struct<value: string>>>,
+    uricommunication array<struct<channelCode: struct<value: string>, uriid: struct<value: string>>>,
+    postalAddress struct<{", ".join(f"{field}: struct<value: string>" for field in _ADDRESS)}>"""
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
@@ -36,34 +35,24 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     first primary contact; the first entry whose channel is exactly ``Phone`` or ``Website``
     wins. Anything missing is null and nothing is trimmed.
     """
-    org = F.try_variant_get(parse_whole_json("body"), F.lit(ORGANIZATION_PATH), "variant")
+    first = F.lit(0)
+    locators = whole_json_object("body", _LOCATORS)["showDealerLocatorDataArea"]["dealerLocator"]
+    details = json_fields(F.get(locators, first), _DETAILS)["dealerLocatorDetail"]
+    party = json_fields(F.get(details, first), _PARTY)["dealerParty"]
     parsed = docs.where(F.col("file_name").endswith(".json")).select(
         "file_name",
         key_from_file_name(F.col("file_name")).alias("dealerCd"),
-        org.alias("org"),
-    )
-    contact = "$.primaryContact[0]"
+        party["specifiedOrganization"].alias("org"),
+    ).withColumn("contact", json_fields(F.get("org.primaryContact", first), _CONTACT))
+    address = [F.col(f"contact.postalAddress.{field}.value") for field in _ADDRESS]
     return parsed.select(
         "file_name",
         "dealerCd",
-        F.try_variant_get(F.col("org"), F.lit("$"), "map<string, variant>").isNotNull().alias("valid"),
-        _org_text(F.col("org"), "$.companyName.value").alias("dealerName"),
-        first_channel(
-            F.try_variant_get(F.col("org"), F.lit(f"{contact}.telephoneCommunication"), _PHONES),
-            "Phone",
-            "completeNumber",
-        ).alias("phoneNumber"),
-        first_channel(
-            F.try_variant_get(F.col("org"), F.lit(f"{contact}.uricommunication"), _URIS),
-            "Website",
-            "uriid",
-        ).alias("webSite"),
-        _org_text(F.col("org"), f"{contact}.postalAddress.lineOne.value").alias("postalAddress"),
-        _org_text(F.col("org"), f"{contact}.postalAddress.cityName.value").alias("cityName"),
-        _org_text(
-            F.col("org"), f"{contact}.postalAddress.stateOrProvinceCountrySubDivisionID.value"
-        ).alias("state"),
-        _org_text(F.col("org"), f"{contact}.postalAddress.postcode.value").alias("zipCode"),
+        F.col("org").isNotNull().alias("valid"),
+        F.col("org.companyName.value").alias("dealerName"),
+        first_channel(F.col("contact.telephoneCommunication"), "Phone", "completeNumber").alias("phoneNumber"),
+        first_channel(F.col("contact.uricommunication"), "Website", "uriid").alias("webSite"),
+        *[value.alias(name) for value, name in zip(address, DEALER_ATTRIBUTES[3:], strict=True)],
     )
 
 

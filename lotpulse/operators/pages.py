@@ -1,8 +1,8 @@
 """Landed inventory response pages: usability, unpacking and crawl completeness.
 
-A page body is parsed once into a ``VARIANT``; only the pagination header and the
-listing array are extracted, so pages of any size are handled without a declared
-schema for every listing field. Invalid or truncated bodies parse to null.
+A page body is parsed once, for the pagination header and the listing array. Listings stay
+JSON text at first, so that one odd listing never costs the others, and each job then reads
+the fields that it needs. Invalid or truncated bodies parse to null.
 """
 
 from __future__ import annotations
@@ -10,45 +10,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotpulse.functions.columns import parse_whole_json
+from lotpulse.functions.columns import is_whole_json, json_fields, whole_json_object
 from lotpulse.schemas import LISTING_SCHEMA
 
 SEARCH_KEYS = ("snapshot_date", "region", "series")
 PAGE_KEYS = SEARCH_KEYS + ("page_no",)
-_ROOT = "$.data.locateVehiclesByZip"
-
-
-def _get(v: Column, path: str, type_: str) -> Column:
-    return F.try_variant_get(v, F.lit(path), type_)
+_REPLY = """data: struct<locateVehiclesByZip: struct<
+    pagination: struct<totalPages: string>, vehicleSummary: array<string>>>"""
+_RECORD = """vin string, dealerCd string, dealerMarketingName string, marketingSeries string, year string,
+    distance string, price struct<advertizedPrice: string, totalMsrp: string>, model struct<modelCd: string>,
+    options array<string>"""
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their parsed body and the facts that decide usability.
+    """Pages with the facts that decide usability, and their listings as JSON texts.
 
-    ``parsed`` is null for a body that is not valid JSON; ``has_summary`` and
-    ``has_pagination`` tell whether the listing array and the pagination object are there.
+    ``has_summary`` and ``has_pagination`` tell whether the listing array and the pagination
+    object are there; both are false for a body that is not valid JSON.
     """
-    v = parse_whole_json("body")
+    reply = F.col("parsed.data.locateVehiclesByZip")
     return pages.select(
         "page_id",
         *PAGE_KEYS,
         "fetched_at",
         "http_status",
-        v.alias("parsed"),
+        "body",
+        whole_json_object("body", _REPLY).alias("parsed"),
     ).select(
-        "*",
-        _get(F.col("parsed"), f"{_ROOT}.vehicleSummary", "array<variant>").alias("summary"),
-        _get(F.col("parsed"), f"{_ROOT}.pagination", "map<string, variant>").isNotNull().alias("has_pagination"),
-        _get(F.col("parsed"), f"{_ROOT}.pagination.totalPages", "int").alias("total_pages"),
+        "page_id",
+        *PAGE_KEYS,
+        "fetched_at",
+        "http_status",
+        "body",
+        reply["vehicleSummary"].alias("summary"),
+        reply["pagination"].isNotNull().alias("has_pagination"),
+        reply["pagination"]["totalPages"].try_cast("int").alias("total_pages"),
     ).withColumn("has_summary", F.col("summary").isNotNull())
 
 
 def page_problem() -> Column:
     """The first reason a parsed page is unusable, or null for a usable page."""
-    return (
-        F.when(F.col("http_status") != 200, F.lit("status"))
-        .when(F.col("parsed").isNull(), F.lit("unparsable"))
-        .when(~(F.col("has_pagination") & F.col("has_summary")), F.lit("shape"))
+    return F.when(F.col("http_status") != 200, F.lit("status")).when(
+        ~(F.col("has_pagination") & F.col("has_summary")),
+        # Only these few bodies are looked at again.
+        F.when(is_whole_json("body"), F.lit("shape")).otherwise(F.lit("unparsable")),
     )
 
 
@@ -98,20 +103,20 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     out as exact decimals.
     """
     items = latest_usable_copies(pages).select(*PAGE_KEYS, F.posexplode("summary").alias("position", "item"))
-    e = F.col("item")
-    return items.select(
+    records = items.select(*PAGE_KEYS, F.col("position").cast("int").alias("position"), json_fields("item", _RECORD).alias("r"))
+    return records.select(
         *PAGE_KEYS,
-        F.col("position").cast("int").alias("position"),
-        _get(e, "$.vin", "string").alias("vin"),
-        _get(e, "$.dealerCd", "string").alias("dealerCd"),
-        _get(e, "$.dealerMarketingName", "string").alias("dealerMarketingName"),
-        _get(e, "$.marketingSeries", "string").alias("marketingSeries"),
-        _get(e, "$.year", "int").alias("year"),
-        _get(e, "$.distance", "double").alias("distance"),
-        _get(e, "$.price.advertizedPrice", "decimal(12,2)").alias("advertizedPrice"),
-        _get(e, "$.price.totalMsrp", "decimal(12,2)").alias("totalMsrp"),
-        _get(e, "$.model.modelCd", "string").alias("modelCd"),
-        F.array_size(_get(e, "$.options", "array<variant>")).cast("int").alias("option_count"),
+        "position",
+        "r.vin",
+        "r.dealerCd",
+        "r.dealerMarketingName",
+        "r.marketingSeries",
+        F.col("r.year").try_cast("int").alias("year"),
+        F.col("r.distance").try_cast("double").alias("distance"),
+        F.col("r.price.advertizedPrice").try_cast("decimal(12,2)").alias("advertizedPrice"),
+        F.col("r.price.totalMsrp").try_cast("decimal(12,2)").alias("totalMsrp"),
+        F.col("r.model.modelCd").alias("modelCd"),
+        F.array_size("r.options").cast("int").alias("option_count"),
     )
 
 
@@ -139,22 +144,19 @@ def missing_pages(pages: DataFrame, active_regions: DataFrame) -> DataFrame:
 def unpack_listing_records(pages: DataFrame, keep_keys: bool = False) -> DataFrame:
     """Full landed listing records from the usable pages, shaped like landed listing rows.
 
-    Each top-level listing field is read with its declared type on its own, so one field
-    of an unexpected type becomes null without losing the rest of the record. The record
+    A field of an unexpected type becomes null without losing the rest of the record. The record
     gets the path its region file would have (``<date>/<date>-<region>.json``) and the
     page's fetch time as its landing time; ``keep_keys`` also keeps the page's
     ``snapshot_date`` and ``region``.
     """
-    items = latest_usable_copies(pages).select("snapshot_date", "region", "fetched_at",
-                                                F.explode("summary").alias("item"))
+    items = latest_usable_copies(pages).select("snapshot_date", "region", "fetched_at", F.explode("summary").alias("item"))
+    fields = LISTING_SCHEMA.toDDL()
+    items = items.select("snapshot_date", "region", "fetched_at", json_fields("item", fields).alias("record"))
     day = F.date_format("snapshot_date", "yyyy-MM-dd")
     keys = [F.col("snapshot_date"), F.col("region")] if keep_keys else []
     return items.select(
         F.concat(day, F.lit("/"), day, F.lit("-"), F.col("region"), F.lit(".json")).alias("source_path"),
         F.col("fetched_at").alias("landed_at"),
-        *[
-            _get(F.col("item"), f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
-            for f in LISTING_SCHEMA.fields
-        ],
+        "record.*",
         *keys,
     )
