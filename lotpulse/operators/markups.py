@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lotpulse.functions.columns import exact_average
 from lotpulse.operators.snapshots import stamp_snapshot
 from lotpulse.schemas import DEALER_ATTRIBUTES
+from lotpulse.session import ensure_checkpoint_dir
 
 NAME = "dealerMarketingName"
 QUOTA = 10
@@ -154,7 +155,7 @@ def dealer_markups(enriched: DataFrame, key: str = NAME, quota: int = QUOTA, ear
 
     With ``early_stop`` names whose newest priced row is older than the cutoff are
     dropped; the figures of kept names do not change, since their sample lies entirely
-    on or after the cutoff. The name-level profile is cached, so the history is sampled
+    on or after the cutoff. The name-level profile is checkpointed, so the history is sampled
     once for both the cutoff and the report.
 
     With ``dimension`` (one row per dealer code, as in ``dealer_matches``), ``enriched``
@@ -166,7 +167,14 @@ def dealer_markups(enriched: DataFrame, key: str = NAME, quota: int = QUOTA, ear
     if dimension is not None:
         dims = dimension.select("dealerCd", *[F.col("dealer").getField(c).alias(c) for c in DEALER_ATTRIBUTES])
         sample = sample.drop(*DEALER_ATTRIBUTES).join(dims, "dealerCd", "left")
-    profile = profile_sample(sample, key, attributes, quota).cache()
+    return markups_of_sample(sample, key, quota, early_stop, attributes)
+
+
+def markups_of_sample(sample: DataFrame, key: str = NAME, quota: int = QUOTA, early_stop: bool = True,
+                      attributes: tuple[str, ...] = ("dealerCd",) + DEALER_ATTRIBUTES) -> DataFrame:
+    """The report of :func:`dealer_markups` from a finished :func:`recent_sample`."""
+    ensure_checkpoint_dir(sample.sparkSession)
+    profile = profile_sample(sample, key, attributes, quota).checkpoint()
     cutoff, newest = cutoff_and_newest(profile.select(key, "newest", "full_at"))
     if early_stop and cutoff is not None:
         profile = profile.where(F.col("newest") >= F.lit(cutoff))

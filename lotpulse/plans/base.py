@@ -1,4 +1,4 @@
-"""Shared inputs of the jobs, as lazy DataFrames over a folder of landed tables.
+"""Shared inputs of the jobs, as lazy DataFrames over a folder of landed or stored tables.
 
 Every job takes ``(spark, root)`` where ``root`` holds the landed tables
 (``listing_snapshots``, ``inventory_pages``, ``dealer_documents``,
@@ -6,6 +6,9 @@ Every job takes ``(spark, root)`` where ``root`` holds the landed tables
 (listings, dealers, enriched listings) are built from them on the fly, so a job's
 work grows with the landed data; Catalyst prunes the columns each job needs.
 
+``root`` may also be the folder that the daily job writes to. The derived tables are then
+read as stored, only the days that a report needs, with the same results.
+
 The reference SQL strings below state the same derivations in plain SQL over views
 named like the landed tables. Jobs carry such SQL where the result can be stated
 exactly; tests compare the Spark result with it.
@@ -20,7 +23,15 @@ from lotpulse.operators.dealers import code_pairs, dealer_matches, enrich_listin
 from lotpulse.operators.listings import with_snapshot_date
 from lotpulse.operators.listings import normalize_listings
 from lotpulse.operators.snapshots import newest_dates, snapshot_dates
-from lotpulse.schemas import DEALER_ATTRIBUTES, FLATTENED_STRUCTS, LISTING_SCALARS
+from lotpulse.schemas import (
+    DEALER_ATTRIBUTES,
+    DEALER_COLUMNS,
+    ENRICHED_COLUMNS,
+    FLATTENED_STRUCTS,
+    LISTING_COLUMNS,
+    LISTING_SCALARS,
+)
+from lotpulse.sources.sinks import table_exists
 from lotpulse.sources.tables import (
     DEALER_DIRECTORY,
     DEALER_DOCUMENTS,
@@ -29,9 +40,19 @@ from lotpulse.sources.tables import (
     LISTING_SNAPSHOTS,
     SEARCH_REGIONS,
     read_source,
+    read_table,
     within_days,
 )
 
+# Tables that the daily job keeps below its output folder.
+LISTINGS, DEALERS, ENRICHED = "listings", "dealers", "enriched"
+
+
+def stored_table(spark: SparkSession, root: str, name: str, days: list | None = None) -> DataFrame | None:
+    """A table as the daily job stored it below ``root``, or only some of its days; None if there is none."""
+    path = f"{root.rstrip('/')}/{name}"
+    return read_table(spark, path, days) if table_exists(spark, path) else None
+
 
 def landed_listings(spark: SparkSession, root: str) -> DataFrame:
     return read_source(spark, root, LISTING_SNAPSHOTS)
@@ -59,31 +80,44 @@ def finished_days(spark: SparkSession, root: str) -> DataFrame:
 
 def listings(spark: SparkSession, root: str) -> DataFrame:
     """The flat, de-duplicated daily listings table."""
-    return normalize_listings(landed_listings(spark, root))
+    stored = stored_table(spark, root, LISTINGS)
+    return normalize_listings(landed_listings(spark, root)) if stored is None else stored.select(*LISTING_COLUMNS)
 
 
 def newest_days(spark: SparkSession, root: str, n: int = 1) -> list:
     """The ``n`` newest snapshot dates, newest first, read from the path column only."""
-    return newest_dates(snapshot_dates(landed_listings(spark, root)), n)
+    stored = stored_table(spark, root, LISTINGS)
+    dates = snapshot_dates(landed_listings(spark, root)) if stored is None else stored.select("snapshot_date").distinct()
+    return newest_dates(dates, n)
 
 
 def listings_on(spark: SparkSession, root: str, days: list) -> DataFrame:
-    """The daily listings of ``days``; the scan skips the row groups of other days."""
+    """The daily listings of ``days``; the scan skips the row groups or folders of other days."""
+    stored = stored_table(spark, root, LISTINGS, days)
+    if stored is not None:
+        return stored.select(*LISTING_COLUMNS)
     return normalize_listings(within_days(landed_listings(spark, root), days)).where(F.col("snapshot_date").isin(days))
 
 
 def dealers(spark: SparkSession, root: str) -> DataFrame:
     """The dealer dimension after refreshing it with the landed documents."""
+    stored = stored_table(spark, root, DEALERS)
+    if stored is not None:
+        return stored.select(*DEALER_COLUMNS)
     return refresh_dealers(dealer_documents(spark, root), dealer_directory(spark, root))
 
 
 def listing_code_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct (snapshot_date, dealerCd) pairs of the listings, read from two landed columns."""
-    return code_pairs(with_snapshot_date(landed_listings(spark, root)))
+    """Distinct (snapshot_date, dealerCd) pairs of the listings, read from two columns."""
+    stored = stored_table(spark, root, LISTINGS)
+    return code_pairs(with_snapshot_date(landed_listings(spark, root)) if stored is None else stored)
 
 
 def enriched(spark: SparkSession, root: str) -> DataFrame:
     """Listings with dealer attributes, for the dates that pass the join check."""
+    stored = stored_table(spark, root, ENRICHED)
+    if stored is not None:
+        return stored.select(*ENRICHED_COLUMNS)
     return enrich_listings(listings(spark, root), dealers(spark, root), listing_code_pairs(spark, root))
 
 
@@ -101,11 +135,17 @@ def passing_listings(spark: SparkSession, root: str, days: list | None = None) -
     """
     if days is None:
         days = passing_days(spark, root)
+    stored = stored_table(spark, root, ENRICHED, days)
+    if stored is not None:
+        return stored.select(*LISTING_COLUMNS)
     return listings(spark, root).where(F.col("snapshot_date").isin(days))
 
 
 def enriched_dates(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot dates that pass the dealer join check, from the path and code columns only."""
+    stored = stored_table(spark, root, ENRICHED)
+    if stored is not None:
+        return stored.select("snapshot_date").distinct()
     return passing_dates(listing_code_pairs(spark, root), dealers(spark, root))
 
 
