@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotpulse.operators.dealers import code_pairs, dealer_matches, enrich_listings, passing_dates, refresh_dealers
-from lotpulse.operators.listings import with_snapshot_date
-from lotpulse.operators.listings import normalize_listings
+from lotpulse.operators.listings import flatten_listings, normalize_listings, with_snapshot_date
 from lotpulse.operators.snapshots import newest_dates, snapshot_dates
 from lotpulse.schemas import (
     DEALER_ATTRIBUTES,
@@ -84,6 +83,23 @@ def listings(spark: SparkSession, root: str) -> DataFrame:
     return normalize_listings(landed_listings(spark, root)) if stored is None else stored.select(*LISTING_COLUMNS)
 
 
+def sightings(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the daily listings in which repeats may remain.
+
+    For results that repeats don't change: only the columns in use are read, and the wide rows are
+    never compared with each other.
+    """
+    stored = stored_table(spark, root, LISTINGS)
+    if stored is not None:
+        return stored.select(*LISTING_COLUMNS)
+    return flatten_listings(with_snapshot_date(landed_listings(spark, root)))
+
+
+def all_days(spark: SparkSession, root: str) -> list:
+    """Every snapshot date of the daily listings, oldest first (one value per calendar day)."""
+    return sorted(r["snapshot_date"] for r in sightings(spark, root).select("snapshot_date").distinct().collect())
+
+
 def newest_days(spark: SparkSession, root: str, n: int = 1) -> list:
     """The ``n`` newest snapshot dates, newest first, read from the path column only."""
     stored = stored_table(spark, root, LISTINGS)

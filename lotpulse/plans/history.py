@@ -1,9 +1,11 @@
-"""Car histories: how long cars stay listed, when they are repriced or move dealer."""
+"""Car histories: how long cars stay listed, when they are repriced, move dealer or arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from lotpulse.functions.columns import parse_iso_date
 from lotpulse.operators import history as hs
 from lotpulse.plans import base
 from lotpulse.plans.base import LISTINGS_SQL
@@ -35,6 +37,64 @@ def removed_listings(spark: SparkSession, root: str) -> DataFrame:
     return hs.removed_listings(base.listings_on(spark, root, [latest, previous]), latest, previous)
 
 
+def sale_hazard(spark: SparkSession, root: str) -> DataFrame:
+    """Per vehicle series, the share of cars that go after each further snapshot, and the share still listed.
+
+    Cars that are still listed count as long as they have been seen, but never as gone. Cars from the
+    first snapshot are left out, since nobody knows when they came.
+    """
+    days = base.all_days(spark, root)
+    position = F.array_position(F.array(*[F.lit(d) for d in days]).cast("array<date>"), F.col("snapshot_date")).cast("int")
+    cars = (
+        base.sightings(spark, root)
+        .where(F.col("vin").isNotNull())
+        .select("vin", "marketingSeries", position.alias("at"))
+        .groupBy("vin")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.min("marketingSeries").alias("marketingSeries"))
+        .where(F.col("first") > 1)
+    )
+    ends = cars.groupBy("marketingSeries", (F.col("last") - F.col("first") + 1).alias("snapshots")).agg(
+        F.count(F.lit(1)).alias("cars"), F.count_if(F.col("last") < len(days)).alias("gone")
+    )
+    # Lengths of stay at which no car ended have a row too.
+    steps = ends.groupBy("marketingSeries").agg(F.max("snapshots").alias("longest")).select(
+        "marketingSeries", F.explode(F.sequence(F.lit(1), "longest")).alias("snapshots"), F.lit(0).alias("cars"), F.lit(0).alias("gone")
+    )
+    ends = ends.unionByName(steps).groupBy("marketingSeries", "snapshots").agg(F.sum("cars").alias("cars"), F.sum("gone").alias("gone"))
+    series = Window.partitionBy("marketingSeries")
+    return (
+        ends.withColumn("at_risk", F.sum("cars").over(series.orderBy(F.desc("snapshots"))))
+        .withColumn("hazard", F.col("gone") / F.col("at_risk"))
+        .withColumn("share_listed", F.product(1 - F.col("hazard")).over(series.orderBy("snapshots")))
+        .select("marketingSeries", "snapshots", "at_risk", "gone", "hazard", "share_listed")
+    )
+
+
+def arrival_delays(spark: SparkSession, root: str) -> DataFrame:
+    """For each car once promised for a span of dates, when it stood at the dealer and by how many days that missed the span."""
+    span = F.struct(parse_iso_date("eta_currToDate").alias("to"), parse_iso_date("eta_currFromDate").alias("from"))
+    promise = F.when(F.col("dealerCategory").isin("A", "F", "GT") & span["to"].isNotNull() & span["from"].isNotNull(), span)
+    days = (
+        base.sightings(spark, root)
+        .where(F.col("vin").isNotNull())
+        .groupBy("vin", "snapshot_date")
+        .agg(F.min(promise).alias("promise"), F.min("dealerCd").alias("dealerCd"), F.max(F.when(F.col("dealerCategory") == "G", F.col("snapshot_date"))).alias("there"))
+    )
+    first = F.struct("snapshot_date", "promise", "dealerCd")
+    # At most one date for each snapshot a car was seen on.
+    cars = days.groupBy("vin").agg(F.min(F.when(F.col("promise").isNotNull(), first)).alias("first"), F.collect_set("there").alias("there"))
+    arrived = F.array_min(F.filter("there", lambda d: d > F.col("first.snapshot_date")))
+    late, early = F.date_diff("arrived", "promised_to"), F.date_diff("arrived", "promised_from")
+    return (
+        cars.where(F.col("first").isNotNull())
+        .select(
+            "vin", "first.dealerCd", F.col("first.snapshot_date").alias("promised_on"), F.col("first.promise.from").alias("promised_from"),
+            F.col("first.promise.to").alias("promised_to"), arrived.alias("arrived"),
+        )
+        .withColumn("days_late", F.when(late > 0, late).when(early < 0, early).when(F.col("arrived").isNotNull(), 0))
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _CAR_DAYS_SQL = f"""
@@ -83,3 +143,31 @@ WHERE snapshot_date = (SELECT min(snapshot_date) FROM dd) AND vin IS NOT NULL
   AND vin NOT IN (SELECT vin FROM l WHERE snapshot_date = (SELECT max(snapshot_date) FROM dd) AND vin IS NOT NULL)
 GROUP BY vin
 """
+
+SALE_HAZARD_SQL = f"""
+WITH l AS ({LISTINGS_SQL}),
+dates AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS pos FROM (SELECT DISTINCT snapshot_date FROM l)),
+cars AS (SELECT vin, min(marketingSeries) AS marketingSeries, min(pos) AS first, max(pos) - min(pos) + 1 AS stay,
+           max(pos) < (SELECT max(pos) FROM dates) AS gone
+         FROM l JOIN dates USING (snapshot_date) WHERE vin IS NOT NULL GROUP BY vin HAVING min(pos) > 1),
+steps AS (SELECT marketingSeries, unnest(range(1, max(stay) + 1)) AS snapshots FROM cars GROUP BY marketingSeries),
+counted AS (SELECT s.marketingSeries, s.snapshots, count(*) AS at_risk, count(*) FILTER (WHERE gone AND stay = snapshots) AS gone
+            FROM steps s JOIN cars c ON c.marketingSeries IS NOT DISTINCT FROM s.marketingSeries AND c.stay >= s.snapshots GROUP BY ALL)
+SELECT marketingSeries, CAST(snapshots AS INTEGER) AS snapshots, at_risk, gone, gone / at_risk AS hazard,
+  product(1 - gone / at_risk) OVER (PARTITION BY marketingSeries ORDER BY snapshots) AS share_listed FROM counted
+"""
+
+ARRIVAL_DELAYS_SQL = f"""
+WITH l AS (SELECT * FROM ({LISTINGS_SQL}) WHERE vin IS NOT NULL),
+p AS (SELECT vin, snapshot_date AS promised_on,
+        CASE WHEN regexp_full_match(eta_currFromDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime(eta_currFromDate, '%Y-%m-%d') AS DATE) END AS f,
+        CASE WHEN regexp_full_match(eta_currToDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime(eta_currToDate, '%Y-%m-%d') AS DATE) END AS t
+      FROM l WHERE dealerCategory IN ('A', 'F', 'GT')),
+first AS (SELECT * FROM p WHERE f IS NOT NULL AND t IS NOT NULL QUALIFY row_number() OVER (PARTITION BY vin ORDER BY promised_on, t, f) = 1),
+a AS (SELECT first.*, (SELECT min(dealerCd) FROM l WHERE l.vin = first.vin AND l.snapshot_date = promised_on) AS dealerCd,
+        (SELECT min(snapshot_date) FROM l WHERE l.vin = first.vin AND l.snapshot_date > promised_on AND dealerCategory = 'G') AS arrived
+      FROM first)
+SELECT vin, dealerCd, promised_on, f AS promised_from, t AS promised_to, arrived,
+  CAST(CASE WHEN arrived > t THEN arrived - t WHEN arrived < f THEN arrived - f WHEN arrived IS NOT NULL THEN 0 END AS INTEGER) AS days_late
+FROM a
+"""

@@ -1,19 +1,23 @@
-"""What the market offers: cheaper cars elsewhere, like-for-like prices, and which searches find them."""
+"""What the market offers: cheaper cars elsewhere, fair comparisons of dealers and prices, and which searches find cars."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotpulse.functions.columns import region_from_path
+from lotpulse.functions.columns import exact_average, markup, region_from_path
 from lotpulse.operators.dealers import enrich_listings
+from lotpulse.operators.effects import separate_effects
 from lotpulse.operators.listings import with_snapshot_date
+from lotpulse.operators.markups import NAME
 from lotpulse.plans import base
 from lotpulse.plans.base import ENRICHED_SQL, LISTINGS_SQL
 from lotpulse.session import ensure_checkpoint_dir
+from lotpulse.sources.tables import ARCHIVED_LISTINGS, read_source
 
 FIRST_INDEX = 100.0
 _MODEL = ("model_modelCd", "year")
+_SEASON_CAR = ("dealerCd", "marketingSeries", "vin")
 _OFFER = ("markup", "vin", "dealerCd", "dealerName", "phoneNumber")
 
 
@@ -130,6 +134,62 @@ def search_region_plan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dealer_markup_effects(spark: SparkSession, root: str) -> DataFrame:
+    """What each dealer name adds to a car's price, apart from what the models it sells usually carry.
+
+    Only names with the same ``comparable_group`` can be compared: they sell common models, at least through others.
+    """
+    priced = base.listings(spark, root).where(F.col("price_advertizedPrice") > 0)
+    return separate_effects(priced, NAME, "model_modelCd", "markup").select(
+        F.col("dealer").alias(NAME), "comparable_group", "rows",
+        F.col("average").alias("average_markup"), F.col("adjusted").alias("adjusted_markup"),
+    )
+
+
+def markup_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Markup of each priced car of the newest snapshot, split into dealer-installed accessories and plain adjustment.
+
+    ``accessory_share`` is the share of the dealer's cars that come with accessories: 1 if none can be had without.
+    """
+    accessories = F.coalesce("price_dioTotalMsrp", F.lit(0).cast("decimal(12,2)"))
+    newest = base.listings_on(spark, root, base.newest_days(spark, root)).withColumn("accessories", accessories)
+    shares = newest.where(F.col("dealerCd").isNotNull()).groupBy("dealerCd").agg(
+        (F.count_if(F.col("accessories") > 0) / F.count(F.lit(1))).alias("accessory_share")
+    )
+    priced = newest.where((F.col("price_advertizedPrice") > 0) & F.col("markup").isNotNull())
+    return priced.join(shares, "dealerCd", "left").select(
+        "vin", "dealerCd", NAME, "markup", "accessories",
+        (F.col("markup") - F.col("accessories")).cast("decimal(14,2)").alias("adjustment"), "accessory_share",
+    )
+
+
+def season_markup_changes(spark: SparkSession, root: str, current_root: str | None = None) -> DataFrame:
+    """Average markup by dealer and series in the archived season and now, each car at its first price.
+
+    ``current_root`` names another folder for the current listings: that of the daily job, whose
+    stored days give the same result as the landed records.
+    """
+    archived = read_source(spark, root, ARCHIVED_LISTINGS).withColumn("markup", markup("advertizedPrice", "totalMsrp"))
+    current = base.sightings(spark, current_root or root).withColumnRenamed("price_advertizedPrice", "advertizedPrice")
+
+    def cars(rows: DataFrame, season: str) -> DataFrame:
+        rows = rows.where(F.col("advertizedPrice") > 0).select(*_SEASON_CAR, "snapshot_date", "markup").dropna()
+        # The earliest date first, and the lowest markup on it.
+        first = rows.groupBy(*_SEASON_CAR).agg(F.min(F.struct("snapshot_date", "markup")).alias("first"))
+        return first.select("dealerCd", "marketingSeries", F.col("first.markup").alias(season))
+
+    both = cars(archived, "archived").unionByName(cars(current, "current"), allowMissingColumns=True)
+    averages = both.groupBy("dealerCd", "marketingSeries").agg(*[
+        column
+        for season in ("archived", "current")
+        for column in (
+            F.count(season).alias(f"{season}_cars"),
+            F.when(F.count(season) > 0, exact_average(F.sum(season), F.count(season))).alias(f"{season}_average"),
+        )
+    ])
+    return averages.withColumn("change", F.col("current_average") - F.col("archived_average"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 BETTER_OFFERS_SQL = f"""
@@ -157,3 +217,25 @@ SELECT s.marketingSeries, d.snapshot_date, coalesce(matched, 0) AS matched_cars,
   100 * product(coalesce(step, 1)) OVER (PARTITION BY s.marketingSeries ORDER BY d.pos) AS price_index
 FROM series s CROSS JOIN dates d LEFT JOIN steps ON steps.marketingSeries = s.marketingSeries AND steps.pos = d.pos
 """
+
+MARKUP_BREAKDOWN_SQL = f"""
+WITH l AS ({LISTINGS_SQL}),
+n AS (SELECT *, CAST(coalesce(price_dioTotalMsrp, 0) AS DECIMAL(12,2)) AS accessories FROM l WHERE snapshot_date = (SELECT max(snapshot_date) FROM l)),
+s AS (SELECT dealerCd, count(*) FILTER (WHERE accessories > 0) / count(*) AS accessory_share FROM n GROUP BY dealerCd)
+SELECT vin, n.dealerCd, dealerMarketingName, markup, accessories, markup - accessories AS adjustment, accessory_share
+FROM n LEFT JOIN s ON n.dealerCd = s.dealerCd WHERE price_advertizedPrice > 0 AND markup IS NOT NULL
+"""
+
+SEASON_MARKUP_CHANGES_SQL = f"""
+WITH rows AS (
+  SELECT 'archived' AS season, dealerCd, marketingSeries, vin, snapshot_date, advertizedPrice AS price, advertizedPrice - totalMsrp AS markup FROM archived_listings
+  UNION ALL SELECT 'current', dealerCd, marketingSeries, vin, snapshot_date, price_advertizedPrice, markup FROM ({LISTINGS_SQL})),
+cars AS (SELECT * FROM rows WHERE price > 0 AND markup IS NOT NULL AND vin IS NOT NULL AND dealerCd IS NOT NULL AND marketingSeries IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY season, dealerCd, marketingSeries, vin ORDER BY snapshot_date, markup) = 1),
+averages AS (SELECT dealerCd, marketingSeries, count(*) FILTER (WHERE season = 'archived') AS archived_cars,
+    CAST(sum(markup) FILTER (WHERE season = 'archived') AS DOUBLE) / nullif(count(*) FILTER (WHERE season = 'archived'), 0) AS archived_average,
+    count(*) FILTER (WHERE season = 'current') AS current_cars,
+    CAST(sum(markup) FILTER (WHERE season = 'current') AS DOUBLE) / nullif(count(*) FILTER (WHERE season = 'current'), 0) AS current_average
+  FROM cars GROUP BY ALL)
+SELECT *, current_average - archived_average AS change FROM averages
+"""

@@ -39,6 +39,8 @@ PAIRS = [
     (history.price_changes, history.PRICE_CHANGES_SQL),
     (history.dealer_transfers, history.DEALER_TRANSFERS_SQL),
     (history.removed_listings, history.REMOVED_LISTINGS_SQL),
+    (history.sale_hazard, history.SALE_HAZARD_SQL),
+    (history.arrival_delays, history.ARRIVAL_DELAYS_SQL),
     (inventory.daily_dealer_markup_stats, inventory.DAILY_DEALER_MARKUP_STATS_SQL),
     (inventory.daily_inventory_by_dealer, inventory.DAILY_INVENTORY_BY_DEALER_SQL),
     (inventory.inventory_by_category, inventory.INVENTORY_BY_CATEGORY_SQL),
@@ -59,6 +61,8 @@ PAIRS = [
     (dealer_quality.stale_directory_rows, dealer_quality.STALE_DIRECTORY_ROWS_SQL),
     (market.better_offers, market.BETTER_OFFERS_SQL),
     (market.same_car_price_index, market.SAME_CAR_PRICE_INDEX_SQL),
+    (market.markup_breakdown, market.MARKUP_BREAKDOWN_SQL),
+    (market.season_markup_changes, market.SEASON_MARKUP_CHANGES_SQL),
     (versions.listing_versions, versions.LISTING_VERSIONS_SQL),
     (versions.report_restatements, versions.REPORT_RESTATEMENTS_SQL),
     (networks.dealer_entity_groups, networks.DEALER_ENTITY_GROUPS_SQL),
