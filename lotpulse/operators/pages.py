@@ -160,3 +160,38 @@ def unpack_listing_records(pages: DataFrame, keep_keys: bool = False) -> DataFra
         "record.*",
         *keys,
     )
+
+
+def counted_replies(pages: DataFrame) -> DataFrame:
+    """One row per page of a search over all series: its latest usable reply's listings, as JSON texts.
+
+    ``total_pages`` is the largest that any usable reply to the page names.
+    """
+    latest = F.max_by("summary", F.struct("fetched_at", "page_id"))
+    return usable_pages(pages).groupBy("snapshot_date", "region", "page_no").agg(
+        latest.alias("summary"), F.max("total_pages").alias("total_pages")
+    )
+
+
+def search_completeness(replies: DataFrame, searches: DataFrame) -> DataFrame:
+    """For each ``(snapshot_date, region)`` its number of ``pages``, those ``missing``, and if it is complete."""
+    found = replies.groupBy("snapshot_date", "region").agg(
+        F.max("total_pages").alias("total_pages"), F.collect_set("page_no").alias("found")
+    )
+    pages = F.greatest(F.coalesce("total_pages", F.lit(1)), F.lit(1))
+    missing = F.array_except(F.sequence(F.lit(1), "pages"), F.coalesce("found", F.array().cast("array<int>")))
+    return (
+        searches.join(found, ["snapshot_date", "region"], "left")
+        .withColumn("pages", pages)
+        .select("snapshot_date", "region", "pages", missing.alias("missing"))
+        .withColumn("landed", F.size("missing") == 0)
+    )
+
+
+def search_records(replies: DataFrame, completeness: DataFrame) -> DataFrame:
+    """``snapshot_date, region, landed, record``: every listing in the replies to expected pages, as JSON text."""
+    return (
+        replies.join(completeness.select("snapshot_date", "region", "pages", "landed"), ["snapshot_date", "region"])
+        .where(F.col("page_no").between(1, F.col("pages")))
+        .select("snapshot_date", "region", "landed", F.explode("summary").alias("record"))
+    )

@@ -126,6 +126,27 @@ def write_raw_listings(raw: DataFrame, root: str) -> None:
         )
 
 
+def write_searches(records: DataFrame, searches: list[tuple], root: str) -> None:
+    """Store raw records as JSON Lines by snapshot date and region.
+
+    ``records`` has ``snapshot_date, region, record``, the last being JSON text. Every one of ``searches``
+    replaces its earlier copy, also if it has no records now; all others stay as they are.
+    """
+    spark = records.sparkSession
+    (
+        records.hint("rebalance", "snapshot_date", "region")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date", "region")
+        .text(root)
+    )
+    filled = {tuple(r) for r in records.select("snapshot_date", "region").distinct().collect()}
+    for day, region in searches:
+        folder = f"{root.rstrip('/')}/snapshot_date={day.isoformat()}/region={region}"
+        if (day, region) not in filled and table_exists(spark, folder):
+            spark.createDataFrame([], "record string").write.mode("overwrite").text(folder)
+
+
 def write_quarantine(df: DataFrame, path: str) -> None:
     """Store rejected rows (with their reason) for inspection and re-fetching."""
     df.write.mode("overwrite").parquet(path)

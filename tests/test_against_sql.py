@@ -2,7 +2,7 @@
 
 import pytest
 
-from lotpulse.plans import backfill, dealer_quality, history, ingest, inventory, market, networks, reports, versions
+from lotpulse.plans import backfill, dealer_quality, history, ingest, inventory, market, networks, pages, reports, versions
 from tests.helpers import assert_same, data_dir, duck
 
 PAIRS = [
@@ -63,6 +63,7 @@ PAIRS = [
     (market.same_car_price_index, market.SAME_CAR_PRICE_INDEX_SQL),
     (market.markup_breakdown, market.MARKUP_BREAKDOWN_SQL),
     (market.season_markup_changes, market.SEASON_MARKUP_CHANGES_SQL),
+    (pages.land_response_pages, pages.LANDED_SEARCHES_SQL),
     (versions.listing_versions, versions.LISTING_VERSIONS_SQL),
     (versions.report_restatements, versions.REPORT_RESTATEMENTS_SQL),
     (networks.dealer_entity_groups, networks.DEALER_ENTITY_GROUPS_SQL),
