@@ -5,6 +5,8 @@
         --directory /data/lotpulse/dealers --out /data/lotpulse
     spark-submit --py-files lotpulse.zip lotpulse/cli.py history --landed /data/landed --out /data/lotpulse
     spark-submit --py-files lotpulse.zip lotpulse/cli.py quarantine --landed /data/landed --out /data/lotpulse
+    spark-submit --py-files lotpulse.zip lotpulse/cli.py land-pages --landed /data/landed --out /data/raw
+    spark-submit --py-files lotpulse.zip lotpulse/cli.py versions --landed /data/landed --out /data/lotpulse
     spark-submit --py-files lotpulse.zip lotpulse/cli.py export --landed /data/landed --to /exports/today
 
 The session comes from ``spark-submit`` (master, memory, ``spark.checkpoint.dir``); the
@@ -17,7 +19,7 @@ import argparse
 import json
 from datetime import date
 
-from lotpulse.plans import backfill, daily, ingest
+from lotpulse.plans import backfill, daily, ingest, pages, versions
 from lotpulse.session import build_session
 
 
@@ -49,6 +51,14 @@ def main(argv: list[str] | None = None) -> dict:
     quarantine.add_argument("--landed", required=True)
     quarantine.add_argument("--out", required=True)
 
+    land = sub.add_parser("land-pages", help="store the listings of completely crawled searches by day and region")
+    land.add_argument("--landed", required=True)
+    land.add_argument("--out", required=True)
+
+    kept = sub.add_parser("versions", help="store every listing once with the dates it was valid")
+    kept.add_argument("--landed", required=True, help="folder of the landed tables or of the daily job")
+    kept.add_argument("--out", required=True)
+
     export = sub.add_parser("export", help="CSV copies of the listings and reports")
     export.add_argument("--landed", required=True)
     export.add_argument("--to", required=True)
@@ -63,6 +73,11 @@ def main(argv: list[str] | None = None) -> dict:
         result = {"stored": backfill.store_reports(spark, args.landed, f"{args.out}/history")}
     elif args.command == "quarantine":
         result = {"stored": ingest.quarantine(spark, args.landed, f"{args.out}/quarantine")}
+    elif args.command == "land-pages":
+        searches = pages.land_response_pages(spark, args.landed, args.out)
+        result = {("complete" if r["landed"] else "incomplete"): r["count"] for r in searches.groupBy("landed").count().collect()}
+    elif args.command == "versions":
+        result = {"stored": versions.store_listing_versions(spark, args.landed, f"{args.out}/listing_versions")}
     else:
         result = {"exported": daily.export_to(spark, args.landed, args.to)}
     print(json.dumps(result, default=str))

@@ -25,9 +25,8 @@ def listing_versions(spark: SparkSession, root: str) -> DataFrame:
 
     Overlapping regions collapse in the same grouping, so the wide rows are shuffled once.
     """
-    flat = flatten_listings(with_snapshot_date(base.landed_listings(spark, root)))
-    # One value per snapshot date.
-    dates = sorted(r["snapshot_date"] for r in flat.select("snapshot_date").distinct().collect())
+    flat = base.sightings(spark, root)
+    dates = base.all_days(spark, root)
     all_dates = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
     seen = flat.groupBy(*VERSION_COLUMNS).agg(F.array_sort(F.collect_set("snapshot_date")).alias("seen"))
     at = F.transform("seen", lambda d: F.array_position(all_dates, d).cast("int"))
@@ -47,11 +46,18 @@ def listing_versions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def store_listing_versions(spark: SparkSession, root: str, path: str) -> None:
-    """Write the versions as a new table at ``path``, sorted by validity so that a day reads few row groups."""
+def store_listing_versions(spark: SparkSession, root: str, path: str) -> str:
+    """Write the versions as a new table in ``path``, sorted by validity so that a day reads few row groups.
+
+    The table gets a folder of its own for each newest day, which is returned: yesterday's stays readable
+    while today's is written.
+    """
+    newest = base.all_days(spark, root)[-1:]
+    path = f"{path.rstrip('/')}/until-{newest[0].isoformat() if newest else 'none'}"
     listing_versions(spark, root).repartitionByRange("valid_from", "valid_to", "vin").sortWithinPartitions(
         "valid_from", "valid_to"
-    ).write.parquet(path)
+    ).write.mode("overwrite").parquet(path)
+    return path
 
 
 def listings_of_day(versions: DataFrame, day: date) -> DataFrame:

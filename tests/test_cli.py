@@ -3,7 +3,7 @@
 import os
 
 from lotpulse import cli
-from lotpulse.plans import backfill, ingest
+from lotpulse.plans import backfill, ingest, pages, versions
 from tests.helpers import data_dir, spark_rows
 
 
@@ -27,3 +27,11 @@ def test_history_and_quarantine_are_stored_once(spark, workdir):
     rejected = spark.read.parquet(f"{workdir}/quarantine/listings").groupBy("rule").count()
     counted = ingest.validate_listings(spark, root).groupBy("rule").sum("rows")
     assert spark_rows(rejected) == spark_rows(counted)
+
+
+def test_pages_are_landed_and_versions_stored(spark, workdir):
+    root = data_dir("sf0.001")
+    landed = cli.main(["land-pages", "--landed", root, "--out", f"{workdir}/raw"])
+    assert sum(landed.values()) == pages.land_response_pages(spark, root).count()
+    stored = cli.main(["versions", "--landed", root, "--out", workdir])["stored"]
+    assert spark.read.parquet(stored).count() == versions.listing_versions(spark, root).count()

@@ -10,8 +10,7 @@ from tests.helpers import data_dir, spark_rows
 
 def test_every_day_can_be_rebuilt_from_the_stored_versions(spark, workdir):
     root = data_dir("sf0.001")
-    versions.store_listing_versions(spark, root, f"{workdir}/versions")
-    stored = spark.read.parquet(f"{workdir}/versions")
+    stored = spark.read.parquet(versions.store_listing_versions(spark, root, f"{workdir}/versions"))
     listings = base.listings(spark, root).cache()
     days = sorted(r.snapshot_date for r in listings.select("snapshot_date").distinct().collect())
     for day in (days[0], days[len(days) // 2], days[-1]):
