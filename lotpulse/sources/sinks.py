@@ -22,7 +22,14 @@ FINISHED_SCHEMA = T.StructType(
     ]
 )
 
-CSV_OPTIONS = {"header": True, "escape": '"', "encoding": "UTF-8"}
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "encoding": "UTF-8",
+    # Spaces around a value are part of it.
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
