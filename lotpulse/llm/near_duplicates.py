@@ -150,7 +150,10 @@ def is_marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def full_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """``key, n, signature, shingles`` of the sets named in ``keys`` (and a few more, since it is asked by hash)."""
+    """``key, n, signature, shingles`` of the sets named in ``keys``.
+
+    A table of flags stops most other sets where they are read, and a join stops the rest, however many there are.
+    """
     wanted = docs.sparkSession.sparkContext.broadcast(marks_of(keys))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +169,7 @@ def full_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["key", "n", "signature", "shingles"])
 
     found = docs.select("text").mapInArrow(scan, "key long, n long, signature array<int>, shingles array<long>")
-    return found.groupBy("key").agg(*(F.first(c).alias(c) for c in ("n", "signature", "shingles")))
+    return found.join(keys, "key", "left_semi").groupBy("key").agg(*(F.first(c).alias(c) for c in ("n", "signature", "shingles")))
 
 
 def _can_reach(a: str, b: str, min_percent: int):
