@@ -277,11 +277,14 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest ``doc_id``.
 
-    A repeated ``doc_id`` stays once. Rows without an id cannot be named and all stay.
+    Repeated rows with the same id and text stay once. Different texts that share an id are different
+    documents; rows without an id count as those with the smallest.
     """
-    kept = near_duplicates(docs, shingle_words, min_percent).where("kept").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    # A document is named by its id and its text, since ids can repeat where sources were merged.
+    named = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("of_text")))
+    groups = near_duplicates(named, shingle_words, min_percent, id_column="_document")
+    kept = groups.where("kept").select(F.col("doc_id").alias("_document")).distinct()
+    return named.join(kept, "_document", "left_semi").dropDuplicates(["_document"]).drop("_document")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

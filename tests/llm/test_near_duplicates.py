@@ -49,11 +49,18 @@ def test_groups_equal_those_of_all_pairs(documents):
 
 def test_one_document_of_each_group_stays_with_all_its_columns(documents):
     text = " ".join(np.arange(50).astype(str))
-    docs = documents([(3, text), (5, text + " 50"), (9, "something else entirely here now"), (9, "something else entirely here now"), (None, text), (7, None)])
+    docs = documents([(3, text), (5, text + " 50"), (9, "something else entirely here now"), (9, "something else entirely here now"), (None, "no id but this text"), (7, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [(False, 3), (False, 7), (False, 9), (True, 0)]
 
 
+def test_different_texts_with_one_id_are_judged_apart(documents):
+    copy, own = " ".join(np.arange(50).astype(str)), " ".join(np.arange(100, 150).astype(str))
+    kept = drop_near_duplicates(documents([(3, copy), (5, copy), (5, own), (5, own), (8, own + " x"), (None, "y"), (None, "y")]))
+    assert sorted((r.doc_id or 0, r.text[:3]) for r in kept.collect()) == [(0, "y"), (3, "0 1"), (5, "100")]
+    assert drop_near_duplicates(documents([])).count() == 0
+
+
 def test_an_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
