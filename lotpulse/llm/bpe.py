@@ -126,9 +126,9 @@ class PairMerges:
 
     def _merge_long(self, symbols, row, skip) -> np.ndarray:
         s = symbols.tolist()
-        known = self.__dict__.setdefault(
-            "_known", dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
-        )
+        if "_known" not in self.__dict__:  # made once, where the first long word turns up
+            self._known = dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
+        known = self._known
         after, before = list(range(1, len(s) + 1)), list(range(-1, len(s) - 1))
         agenda: list[tuple[int, int, int, int, int]] = []
 

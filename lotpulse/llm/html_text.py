@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lotpulse.llm.text_blocks import text_slices
 
 TRAINING_PAGES = 600
-_TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A quote opens a value only right after an equals sign; anywhere else it is a character like others.
+_TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _LABEL = re.compile(r'data-main="(\d)"')
 
@@ -67,7 +68,9 @@ def page_tags(page: str) -> tuple[list[re.Match[str]], dict[int, int]]:
     """
     tags, ends, position = [], {}, 0
     unclosed: dict[str, list[int]] = {name: [] for name in SILENT}
-    while tag := _TAG.search(page, position):
+    # No tag begins behind the last of these, so what looks like one is not searched to the end each time.
+    last = max(page.rfind(">"), page.rfind("<!--"))
+    while position <= last and (tag := _TAG.search(page, position)):
         tags.append(tag)
         position = tag.end()
         name = (tag[2] or "").lower()

@@ -1,6 +1,7 @@
 import html
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -71,3 +72,21 @@ def test_null_and_repeated_pages(spark, tagger):
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert len(found) == 4 and [r.text for r in found if r.page_id < 3] == ["", ""]
     assert main_text("<article><p>" + "A long text. " * 90000 + "</p></article>", tagger).count("long") == 90000
+
+
+@pytest.mark.parametrize(("page", "texts"), [
+    ('<p class="a"">First</p><p class="b"">Second</p>', ["First", "Second"]),
+    ("<p>One <img src=x alt=Tom's> two</p><p>It's</p>", ["One two", "It's"]),
+    ("<p title = 'a > b' data-x=\"c > d\">Text</p>", ["Text"]),
+    ('<p class="open>Text</p>', ["Text"]),
+    ("<p>Kept</p> <!-- never closed <p>gone</p>", ["Kept"]),
+])
+def test_quotes_count_only_where_a_value_begins(page, texts):
+    assert leaf_blocks(page)[0] == texts
+
+
+def test_unclosed_tags_take_no_longer_than_their_length():
+    start = time.perf_counter()
+    for page in ("<a" * 100_000, "<a " * 100_000, "<p>x</p>" + "<a =\"" * 100_001, "<!" * 100_000, "<a" * 100_000 + ">"):
+        leaf_blocks(page)
+    assert time.perf_counter() - start < 5
