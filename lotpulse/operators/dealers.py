@@ -78,15 +78,19 @@ def invalid_documents(docs: DataFrame) -> DataFrame:
 
 
 def new_dealers(docs: DataFrame, directory: DataFrame) -> DataFrame:
-    """Dimension rows for codes the directory lacks, one per code.
+    """Dimension rows for codes the directory lacks, one per code with a valid document."""
+    return first_records(extract_dealers(docs), directory)
+
+
+def first_records(records: DataFrame, directory: DataFrame) -> DataFrame:
+    """One of the parsed ``records`` for each code that the directory lacks.
 
     A code with several valid files (``<code>.json`` and ``<code>.retry.json``) takes the
-    file with the smallest name; codes without a valid file are not added.
+    file with the smallest name.
     """
     known = directory.select("dealerCd").where(F.col("dealerCd").isNotNull()).distinct()
     return (
-        extract_dealers(docs)
-        .join(known, "dealerCd", "left_anti")
+        records.join(known, "dealerCd", "left_anti")
         .groupBy("dealerCd")
         .agg(F.min_by(F.struct(*DEALER_ATTRIBUTES), F.col("file_name")).alias("d"))
         .select("dealerCd", *[F.col("d").getField(c).alias(c) for c in DEALER_ATTRIBUTES])

@@ -18,11 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from lotpulse.functions.columns import snapshot_date_from_path
 from lotpulse.operators import pages as pg
 from lotpulse.operators.backfill import new_since_previous
-from lotpulse.operators.dealers import enrich_listings, invalid_documents, join_violations, new_dealers
+from lotpulse.operators.dealers import enrich_listings, first_records, join_violations, parse_documents
 from lotpulse.operators.listings import dedupe_listings, flatten_listings
 from lotpulse.operators.markups import NAME, THRESHOLD
 from lotpulse.schemas import DEALER_COLUMNS, LISTING_COLUMNS
-from lotpulse.sources.sinks import replace_partition, table_exists, write_partitions, write_quarantine
+from lotpulse.sources.sinks import replace_partition, table_exists, write_partitions
 from lotpulse.streaming import microbatch as mb
 
 DOCUMENT_SCHEMA = T.StructType(
@@ -69,8 +69,7 @@ class StreamLayout:
 
 
 def _rebuild_listings(listings_path: str):
-    def recompute(spark: SparkSession, bronze: str, dates: list) -> None:
-        rows = mb.stored_rows(spark, bronze, dates)
+    def recompute(spark: SparkSession, rows: DataFrame, dates: list) -> None:
         write_partitions(dedupe_listings(flatten_listings(rows)), listings_path)
 
     return recompute
@@ -134,8 +133,7 @@ def read_first_seen(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def _rebuild_counts(counts_path: str):
-    def recompute(spark: SparkSession, bronze: str, dates: list) -> None:
-        rows = mb.stored_rows(spark, bronze, dates)
+    def recompute(spark: SparkSession, rows: DataFrame, dates: list) -> None:
         counts = rows.groupBy("snapshot_date").agg(
             F.count(F.lit(1)).alias("raw_rows"),
             F.countDistinct("vin").alias("distinct_vins"),
@@ -169,32 +167,37 @@ def start_dealer_refresh(spark: SparkSession, landing: str, directory: DataFrame
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Extend the dealer dimension as document files land, in any order.
 
-    The stored directory rows are never touched. The added rows are rebuilt from every
-    document seen so far, so a code always comes from its valid file with the smallest
-    name even when another of its files arrived first; the additions are one row per
-    dealer code.
+    The stored directory rows are never touched. Every document is parsed once, in the batch
+    it lands with, and its flat record is kept in that batch's own folder (a replayed batch
+    overwrites its folder). Readers take each code's valid file with the smallest name, even
+    when another of its files arrived first.
     """
     layout = StreamLayout(out_root)
     directory.select(*DEALER_COLUMNS).write.mode("overwrite").parquet(layout.path("directory"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        mb.store_batch(batch, layout.bronze, batch_id)
-        docs = mb.stored_rows(spark_, layout.bronze)
-        stored = spark_.read.parquet(layout.path("directory"))
-        new_dealers(docs, stored).write.mode("overwrite").parquet(layout.path("added_dealers"))
-        write_quarantine(invalid_documents(docs), layout.path("rejected_documents"))
+        parse_documents(batch).write.mode("overwrite").parquet(f"{layout.path('documents')}/batch_id={batch_id}")
 
     stream = mb.file_stream(spark, landing, DOCUMENT_SCHEMA, max_files_per_trigger)
     return mb.start(stream, handle, layout.checkpoint)
 
 
 def read_dealers(spark: SparkSession, out_root: str) -> DataFrame:
+    """The dimension: the stored directory and one row for every other code with a valid document."""
     layout = StreamLayout(out_root)
     stored = spark.read.parquet(layout.path("directory"))
-    if not table_exists(spark, layout.path("added_dealers")):
+    if not table_exists(spark, layout.path("documents")):
         return stored
-    return stored.unionByName(spark.read.parquet(layout.path("added_dealers")))
+    records = spark.read.parquet(layout.path("documents")).where("valid")
+    return stored.unionByName(first_records(records, stored))
+
+
+def read_rejected_documents(spark: SparkSession, out_root: str) -> DataFrame:
+    """``file_name, dealerCd`` of the landed documents that hold no usable dealer record."""
+    path = StreamLayout(out_root).path("documents")
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], "file_name string, dealerCd string")
+    return spark.read.parquet(path).where("NOT valid").select("file_name", "dealerCd")
 
 
 # ------------------------------------------------------------------ crawl completeness
@@ -207,12 +210,11 @@ def start_missing_pages(spark: SparkSession, landing: str, active_regions: DataF
     target = layout.path("missing_pages")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        mb.store_batch(batch, layout.bronze, batch_id, "snapshot_date")
+        mb.store_batch(batch, layout.bronze, batch_id)
         dates = mb.touched_values(batch, "snapshot_date")
         if not dates:
             return
-        pages = mb.stored_rows(spark_, layout.bronze, dates)
+        pages = mb.stored_rows(batch.sparkSession, layout.bronze, batch.schema, dates)
         missing = pg.missing_pages(pages, active_regions)
         write_partitions(missing, target)
         # A date whose pages are now complete must lose its old rows too.
@@ -248,8 +250,7 @@ def start_new_listings(spark: SparkSession, landing: str, dealers: DataFrame, ou
     )
     status_path = layout.path("enriched_status")
 
-    def recompute(spark_: SparkSession, bronze: str, dates: list) -> None:
-        rows = mb.stored_rows(spark_, bronze, dates)
+    def recompute(spark_: SparkSession, rows: DataFrame, dates: list) -> None:
         write_partitions(dedupe_listings(flatten_listings(rows)), listings_path)
         listings = spark_.read.parquet(listings_path).where(F.col("snapshot_date").isin(dates))
         dims = spark_.read.parquet(layout.path("dealers"))

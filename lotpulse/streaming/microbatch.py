@@ -3,11 +3,12 @@
 Files land in a folder in any order, late ones included. A file-source stream picks
 them up; every micro-batch
 
-1. writes its rows under ``<bronze>/batch_id=<n>/`` (overwriting that folder, so a
-   batch replayed after a restart writes the same files again instead of adding
-   duplicates), and
-2. recomputes the derived rows of exactly the keys the batch touched (snapshot dates,
-   or searches) from everything stored so far, replacing those partitions.
+1. writes its rows under ``<bronze>/snapshot_date=<day>/batch_id=<n>/`` (overwriting those
+   folders, so a batch replayed after a restart writes the same files again instead of
+   adding duplicates), and
+2. recomputes the derived rows of exactly the snapshot dates the batch touched, replacing
+   those partitions. Only the folders of these dates are listed and read, so the cost of a
+   batch does not grow with the history.
 
 Progress lives in the stream's checkpoint folder, so a restarted query resumes after
 the last committed batch. Because both steps are idempotent, a batch that ran partly
@@ -20,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lotpulse.functions.columns import snapshot_date_from_path
@@ -47,12 +49,15 @@ def file_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger:
     return reader.load(folder)
 
 
-def store_batch(batch: DataFrame, bronze: str, batch_id: int, partition: str | None = None) -> None:
-    """Write one micro-batch's rows under its own batch folder, replacing a replayed copy."""
-    writer = batch.write.mode("overwrite")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(f"{bronze.rstrip('/')}/batch_id={batch_id}")
+def store_batch(batch: DataFrame, bronze: str, batch_id: int) -> None:
+    """Write one micro-batch's dated rows below their dates, replacing a replayed copy."""
+    (
+        batch.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date", "batch_id")
+        .parquet(bronze)
+    )
 
 
 def touched_values(batch: DataFrame, column: str) -> list:
@@ -60,11 +65,12 @@ def touched_values(batch: DataFrame, column: str) -> list:
     return [r[0] for r in batch.select(column).where(F.col(column).isNotNull()).distinct().collect()]
 
 
-def dated_listing_batches(bronze: str, recompute: Callable[[SparkSession, str, list], None]):
+def dated_listing_batches(bronze: str, recompute: Callable[[SparkSession, DataFrame, list], None]):
     """A ``foreachBatch`` function for landed listing rows.
 
     Rows outside a valid dated folder are dropped; the rest are stored by date, and
-    ``recompute(spark, bronze, dates)`` rebuilds what depends on the touched dates.
+    ``recompute(spark, rows, dates)`` rebuilds what depends on the touched dates from all
+    their stored ``rows``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -72,20 +78,18 @@ def dated_listing_batches(bronze: str, recompute: Callable[[SparkSession, str, l
         dated = batch.withColumn("snapshot_date", snapshot_date_from_path("source_path")).where(
             F.col("snapshot_date").isNotNull()
         )
-        store_batch(dated, bronze, batch_id, "snapshot_date")
+        store_batch(dated, bronze, batch_id)
         dates = touched_values(dated, "snapshot_date")
         if dates:
-            recompute(spark, bronze, dates)
+            recompute(spark, stored_rows(spark, bronze, dated.schema, dates), dates)
 
     return handle
 
 
-def stored_rows(spark: SparkSession, bronze: str, dates: list | None = None) -> DataFrame:
-    """Every stored landed row (optionally only for ``dates``), without the batch column."""
-    rows = spark.read.parquet(bronze)
-    if dates is not None:
-        rows = rows.where(F.col("snapshot_date").isin(dates))
-    return rows.drop("batch_id")
+def stored_rows(spark: SparkSession, bronze: str, schema: T.StructType, dates: list) -> DataFrame:
+    """Every stored landed row of ``dates``, which all have been stored before."""
+    folders = [f"{bronze.rstrip('/')}/snapshot_date={d.isoformat()}" for d in dates]
+    return spark.read.schema(schema).option("basePath", bronze).parquet(*folders).select(*schema.names)
 
 
 def run_until_idle(query: StreamingQuery) -> None:

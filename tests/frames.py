@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 from decimal import Decimal
 
@@ -49,4 +50,19 @@ def priced(path: str, vin, dealer, name, markup, msrp=40000):
                       price={"advertizedPrice": adv, "totalMsrp": msrp})
 
 
-__all__ = ["MONEY", "landed_frame", "landed_row", "money", "priced"]
+def document(name, phones, sites, address=None):
+    """A dealer locator document in the shape the dealer service returns (values made up)."""
+    contact = {
+        "telephoneCommunication": [
+            {"channelCode": {"value": c}, "completeNumber": {"value": v}} for c, v in phones
+        ],
+        "uricommunication": [{"channelCode": {"value": c}, "uriid": {"value": v}} for c, v in sites],
+    }
+    if address is not None:
+        contact["postalAddress"] = {k: {"value": v} for k, v in address.items()}
+    org = {"companyName": {"value": name}, "primaryContact": [contact], "hours": ["9-5"]}
+    return json.dumps({"showDealerLocatorDataArea": {"dealerLocator": [
+        {"dealerLocatorDetail": [{"dealerParty": {"specifiedOrganization": org}}]}]}}, indent=2)
+
+
+__all__ = ["MONEY", "document", "landed_frame", "landed_row", "money", "priced"]

@@ -13,22 +13,7 @@ from lotpulse.operators.dealers import (
 )
 from lotpulse.operators.listings import normalize_listings
 from lotpulse.schemas import DEALER_COLUMNS, DEALER_SCHEMA
-from tests.frames import landed_frame, landed_row
-
-
-def document(name, phones, sites, address=None):
-    """A dealer locator document in the shape the dealer service returns (values made up)."""
-    contact = {
-        "telephoneCommunication": [
-            {"channelCode": {"value": c}, "completeNumber": {"value": v}} for c, v in phones
-        ],
-        "uricommunication": [{"channelCode": {"value": c}, "uriid": {"value": v}} for c, v in sites],
-    }
-    if address is not None:
-        contact["postalAddress"] = {k: {"value": v} for k, v in address.items()}
-    org = {"companyName": {"value": name}, "primaryContact": [contact], "hours": ["9-5"]}
-    return json.dumps({"showDealerLocatorDataArea": {"dealerLocator": [
-        {"dealerLocatorDetail": [{"dealerParty": {"specifiedOrganization": org}}]}]}}, indent=2)
+from tests.frames import document, landed_frame, landed_row
 
 
 ALDER = document(

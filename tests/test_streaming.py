@@ -1,10 +1,13 @@
 """Streaming jobs: late files, any arrival order, and restarts without loss or doubling."""
 
 import os
+from datetime import date
+
 from lotpulse.operators.listings import normalize_listings
-from lotpulse.streaming import jobs
+from lotpulse.schemas import DEALER_SCHEMA
+from lotpulse.streaming import jobs, microbatch
 from lotpulse.streaming.microbatch import run_until_idle
-from tests.frames import landed_frame, priced
+from tests.frames import document, landed_frame, priced
 
 # Made-up listing records for three snapshot days; the third wave is a late file for day 1.
 WAVES = [
@@ -49,3 +52,32 @@ def test_daily_counts_follow_late_files(spark, workdir):
     counts = {r["snapshot_date"].isoformat(): (r["raw_rows"], r["distinct_vins"], r["priced_rows"])
               for r in jobs.read_daily_counts(spark, out).collect()}
     assert counts == {"2023-06-01": (4, 3, 4), "2023-06-02": (2, 2, 2)}
+
+
+def test_a_batch_reads_only_the_dates_it_touches(spark, workdir):
+    schema = "vin string, snapshot_date date"
+    rows = lambda *pairs: spark.createDataFrame([(v, date(2023, 6, d)) for v, d in pairs], schema)
+    microbatch.store_batch(rows(("V1", 1), ("V2", 2)), workdir, 0)
+    microbatch.store_batch(rows(("V3", 2)), workdir, 1)
+    # A replayed batch replaces its earlier copy.
+    microbatch.store_batch(rows(("V3", 2)), workdir, 1)
+    found = microbatch.stored_rows(spark, workdir, rows().schema, [date(2023, 6, 2)])
+    assert sorted(map(tuple, found.collect())) == [("V2", date(2023, 6, 2)), ("V3", date(2023, 6, 2))]
+    assert all("snapshot_date=2023-06-02" in name for name in found.inputFiles())
+
+
+def test_dealers_do_not_depend_on_the_order_of_their_documents(spark, workdir):
+    landing, out = os.path.join(workdir, "landing"), os.path.join(workdir, "dealers")
+    # Made-up dealers; the file that counts for 01 lands after its second copy.
+    waves = [
+        [("01.retry.json", document("Late Copy", [], [])), ("02.json", "{broken"), ("03.json", document("Known", [], []))],
+        [("01.json", document("First Copy", [], [])), ("02.retry.json", document("Second", [], []))],
+    ]
+    directory = spark.createDataFrame([("03", "Stored", *[None] * (len(DEALER_SCHEMA) - 2))], DEALER_SCHEMA)
+    for n, files in enumerate(waves):
+        frame = spark.createDataFrame([(name, None, body) for name, body in files], jobs.DOCUMENT_SCHEMA)
+        frame.write.parquet(os.path.join(landing, f"wave={n}"))
+        run_until_idle(jobs.start_dealer_refresh(spark, landing, directory, out))
+    names = {r["dealerCd"]: r["dealerName"] for r in jobs.read_dealers(spark, out).collect()}
+    assert names == {"01": "First Copy", "02": "Second", "03": "Stored"}
+    assert [tuple(r) for r in jobs.read_rejected_documents(spark, out).collect()] == [("02.json", "02")]
