@@ -95,19 +95,27 @@ class LanguageModels:
     """Character models of several languages, and the cross-entropy each language's texts may have."""
 
     SLOTS = 1 << 18
+    # One in so many texts of a language is kept from learning, to see what new texts are like.
+    HELD_BACK = 6
 
     def __init__(self, texts: list[str], languages: list[str]):
         self.languages = sorted(set(languages))
-        owner = np.searchsorted(self.languages, languages)
-        models = []
-        for language in range(len(self.languages)):
-            own = [t for t, k in zip(texts, owner, strict=True) if k == language]
-            models.append(KneserNey(*self._counted(own)))
+        if not self.languages:
+            return
+        by_language: dict[str, list[str]] = {language: [] for language in self.languages}
+        for text, language in zip(texts, languages, strict=True):
+            by_language[language].append(text)
+        models, new = [], []
+        for own in by_language.values():
+            enough = len(own) >= self.HELD_BACK
+            models.append(KneserNey(*self._counted([t for i, t in enumerate(own) if i % self.HELD_BACK or not enough])))
+            new.append(own[:: self.HELD_BACK] if enough else own)
         self.grams = [side_by_side([m.grams[k] for m in models], 0.0) for k in range(ORDER)]
         self.contexts = [side_by_side([m.contexts[k] for m in models], 1.0) for k in range(ORDER)]
         self.memory = None
-        entropy, sizes, _ = self.entropies(texts)
-        # Usual cross-entropy of each language's own texts, and its deviation for a text of one character.
+        owner = np.repeat(np.arange(len(new)), [len(own) for own in new])
+        entropy, sizes, _ = self.entropies([text for own in new for text in own])
+        # Usual cross-entropy of each language's new texts, and its deviation for a text of one character.
         self.usual, self.deviation = np.zeros(len(self.languages)), np.ones(len(self.languages))
         for language in range(len(self.languages)):
             own = (owner == language) & (sizes > 0)
@@ -184,7 +192,10 @@ class LanguageModels:
         return entropy / np.maximum(sizes, 1)[:, None], sizes, lettered
 
     def identify(self, texts: list[str]) -> dict[str, np.ndarray]:
-        """Language, certainty and rejection of each text."""
+        """Language, certainty and rejection of each text; equal entropies go to the first language by name."""
+        if not self.languages:
+            nothing = np.zeros(len(texts))
+            return {"lang_pred": np.full(len(texts), UNKNOWN_LANGUAGE, object), "score": nothing, "rejected": nothing == 0}
         entropy, sizes, lettered = self.entropies(texts)
         best = entropy.argmin(1)
         lowest = entropy[np.arange(len(texts)), best]
@@ -200,16 +211,22 @@ class LanguageModels:
 
 
 def train_languages(labelled: DataFrame, id_column: str = "doc_id") -> LanguageModels:
-    """Models of all languages in ``labelled`` (``text, lang`` and an id), from a bounded sample of each."""
-    rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    ranked = rows.select(id_column, "lang").withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(id_column), id_column))
-    )
-    chosen = ranked.where(F.col("_rank") <= DOCS_PER_LANGUAGE).select(id_column)
-    # At most DOCS_PER_LANGUAGE ids for each language.
-    sample = rows.join(F.broadcast(chosen), id_column, "left_semi").select("text", "lang").toArrow()
-    if not sample.num_rows:
-        raise ValueError("no labelled text to learn languages from")
+    """Models of all languages in ``labelled`` (``text, lang`` and an id), from a bounded sample of each.
+
+    Repeated ids count once, with their smallest text. Without any labelled text, the models know
+    no language.
+    """
+    rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", id_column, "text")
+    draw = F.xxhash64(id_column)
+    # One row for each language. Hashes below the limit leave some four times the wanted documents,
+    # however many there are, so that ranking them is small work.
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct(id_column).alias("_size"))
+    share = F.pmod(draw, F.lit(1 << 30)) / float(1 << 30)
+    some = rows.join(F.broadcast(sizes), "lang").where(share * F.col("_size") < 4 * DOCS_PER_LANGUAGE)
+    texts = some.groupBy("lang", id_column).agg(F.min("text").alias("text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, id_column))
+    # At most DOCS_PER_LANGUAGE texts of each language.
+    sample = texts.withColumn("_rank", rank).where(F.col("_rank") <= DOCS_PER_LANGUAGE).select("text", "lang").toArrow()
     return LanguageModels(sample.column("text").to_pylist(), sample.column("lang").to_pylist())
 
 
@@ -218,8 +235,9 @@ def identify_languages(
 ) -> DataFrame:
     """``doc_id, lang_pred, score, rejected`` of every row of ``docs``.
 
-    A null text, or one without letters, has the language ``und`` and the score 0. A rejected
-    text keeps the closest language. Repeated rows stay; other columns are ignored.
+    A null text, or one without letters, has the language ``und`` and the score 0, and so has every
+    text if the models know no language. A rejected text keeps the closest language; of equally
+    close ones, the first by name. Repeated rows stay; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
     return map_texts(

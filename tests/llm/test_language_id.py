@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -45,7 +46,51 @@ def test_held_out_documents_are_recognised(spark):
     assert np.mean([truth[r.doc_id] == r.lang_pred for r in rows]) > 0.97
 
 
-def test_learning_needs_labelled_text(documents):
-    with pytest.raises(ValueError):
-        train_languages(documents([(1, None)]))
-    assert language_id.ORDER >= 3
+def test_without_labelled_text_no_language_is_known(spark, documents, workdir):
+    models = train_languages(documents([(1, None)]))
+    assert [(r.lang_pred, r.score, r.rejected) for r in identify_languages(documents([(1, "abc")]), models).collect()] == [("und", 0, True)]
+    documents([]).write.parquet(f"{workdir}/documents.parquet")
+    assert document_languages(spark, workdir).collect() == []
+
+
+def test_the_sample_is_bounded_and_takes_repeated_ids_once(documents, monkeypatch):
+    monkeypatch.setattr(language_id, "DOCS_PER_LANGUAGE", 20)
+    seen = []
+    monkeypatch.setattr(language_id, "LanguageModels", lambda texts, languages: seen.extend(texts))
+    train_languages(documents([(1, "same text")] * 300 + [(i, f"text {i}") for i in range(2, 400)]))
+    assert len(seen) == len(set(seen)) == 20
+
+
+def plain_chance(words, history, character, order=language_id.ORDER):
+    """Interpolated Kneser-Ney by its definition, over words framed by ``<`` and ``>``."""
+    grams = {k: Counter(w[i - k + 1 : i + 1] for w in words for i in range(max(1, k - 1), len(w))) for k in range(1, order + 1)}
+    chance = language_id.FLOOR
+    for k in range(1, order + 1):
+        counts = dict(grams[k])
+        if k < order:
+            for gram in counts:
+                if gram[0] != "<":
+                    counts[gram] = sum(longer[1:] == gram for longer in grams[k + 1])
+        sizes = Counter(counts.values())
+        discount = min(0.95, max(0.05, sizes[1] / max(1, sizes[1] + 2 * sizes[2])))
+        context = history[len(history) - k + 1 :]
+        if len(context) < k - 1:
+            break
+        after = {gram: n for gram, n in counts.items() if gram[:-1] == context}
+        if after:
+            total = sum(after.values())
+            kept = max(0, after.get(context + character, 0) - discount) / total
+            chance = kept + min(1, discount * len(after) / total) * chance
+    return chance
+
+
+def test_chances_equal_the_plain_definition():
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("abcd"), rng.integers(1, 7))) for _ in range(80)]
+    models = LanguageModels([" ".join(words)], ["aa"])
+    framed = [f"<{w}>" for w in words]
+    marks = {"<": language_id._OPEN, ">": language_id._CLOSE}
+    for word in (*framed[:6], "<dxab>", "<bbbbbbb>"):
+        characters = np.array([marks.get(c, ord(c)) for c in word])
+        found = models.chances(characters, np.arange(len(word)))[1:, 0]
+        assert found == pytest.approx([plain_chance(framed, word[:i], word[i]) for i in range(1, len(word))], rel=1e-4)
