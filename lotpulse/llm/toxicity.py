@@ -1,21 +1,26 @@
 """Toxicity scores learned by weak supervision.
 
 1. A lexicon of words and word beginnings is drawn from labelled texts: those that are surely more
-   frequent in toxic ones, however few or many texts there are. It is dealt out to many small
-   voters. A voter fires on a text that has one of its entries; pattern voters fire on several
-   different entries.
-2. A generative label model explains the votes by a hidden class. It estimates each voter's
-   accuracy and, from what the classes leave unexplained, the correlations between voters;
-   voters that repeat each other share one vote.
-3. A linear classifier over the lexicon learns from the model's posterior labels, except that texts
-   labelled clean stay clean. Its weights can have either sign, so that an entry can speak against
-   others. It scores any text, including those on which few voters fire.
+   frequent in toxic ones, however few or many texts there are.
+2. Many voters look at the labelled texts. Each of the most frequent entries votes for itself, and
+   one voter stands for all rarer ones. Pattern voters look at how a text speaks: an insult beside
+   a word that addresses the reader, one that is shouted or ends in an exclamation mark, words in
+   capitals, repeated signs, masked letters, and several different insults.
+3. A generative label model explains the votes by a hidden class. It estimates each voter's
+   accuracy and, from what the classes leave unexplained, the correlations between voters; voters
+   that repeat each other share one vote. The given label is one more voter, whose errors are
+   estimated like those of the others.
+4. A linear classifier over the lexicon learns from the model's posterior labels. Its weights can
+   have either sign, so that an entry can speak against others. It scores any text, including
+   those on which few voters fire.
 
 Learning uses a bounded sample, at most ``SAMPLE`` documents of each label.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +36,19 @@ MIN_DOCS = 4
 # Entries are at least so many times more frequent in toxic texts, with so many standard errors to spare.
 MIN_LIFT = 2.0
 CERTAINTY = 2.0
-MAX_ENTRIES = 20000
-VOTERS_OF_A_KIND = 8
+# So many of the most frequent entries have a vote of their own.
+WORD_VOTERS = 64
+# Words that address the reader, by language.
+ADDRESSES = {
+    "en": ("you", "your", "yours", "yourself"),
+    "de": ("du", "dich", "dir", "dein", "deine", "ihr", "euch"),
+    "fr": ("tu", "te", "toi", "vous", "votre"),
+    "es": ("tú", "ti", "tu", "usted", "ustedes", "vosotros"),
+}
+_WORD = re.compile(r"[^\W\d_]+")
+_EXCLAIMED = re.compile(r"([^\W\d_]+)\s?!")
+_REPEATED_SIGNS = re.compile(r"[!?]{2}")
+_MASKED = re.compile(r"[^\W\d_][*#$]+[^\W\d_]")
 
 
 def entries_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,36 +91,61 @@ def least_lift(hits: np.ndarray, toxic: int, others: np.ndarray, clean: int) ->
     return low / (1 - low) * max(1, clean) / max(1, toxic)
 
 
+def manners(texts: list[str]) -> tuple[np.ndarray, list[list[str]]]:
+    """How texts speak: a column for each sign that needs no lexicon, and the words said in certain ways.
+
+    The signs are words in capitals next to each other, repeated marks and masked letters. The
+    words are, for every text, those beside an address, those in capitals and those exclaimed.
+    """
+    address = {word for words in ADDRESSES.values() for word in words}
+    signs, said = np.zeros((len(texts), 3)), [[], [], []]
+    for i, text in enumerate(texts):
+        words = _WORD.findall(text)
+        loud = [len(w) > 2 and w.isupper() for w in words]
+        called = [w.lower() in address for w in words]
+        signs[i] = any(a and b for a, b in zip(loud, loud[1:])), bool(_REPEATED_SIGNS.search(text)), bool(_MASKED.search(text))
+        beside = [w for w, before, after in zip(words, [False, *called], [*called[1:], False]) if before or after]
+        for kind, some in zip(said, (beside, [w for w, l in zip(words, loud) if l], _EXCLAIMED.findall(text)), strict=True):
+            kind.append(" ".join(some))
+    return signs, said
+
+
 class LabelModel:
-    """Posterior labels from correlated voters, fitted without labels.
+    """Posterior labels from correlated voters.
 
-    A known ``share`` of toxic texts keeps the hidden class from vanishing where there are few.
+    Without ``given`` labels, the hidden class is found from the votes alone. With them, the labels
+    are one more voter, and they tell where the search begins.
     """
 
-    def __init__(self, votes: np.ndarray, share: float | None = None, rounds: int = 30):
-        n = votes.shape[1]
-        posterior = np.clip(votes.mean(1) * 4, 0.02, 0.98)
-        self.weights = np.ones(n)
+    def __init__(self, votes: np.ndarray, given: np.ndarray | None = None, rounds: int = 30):
+        self.given = None
+        posterior = np.clip(votes.mean(1) * 4, 0.02, 0.98) if given is None else np.where(given, 0.98, 0.02)
         for _ in range(rounds):
-            self.share = np.clip(posterior.mean() if share is None else share, 1e-3, 1 - 1e-3)
-            self.fires = np.array([(p @ votes + 0.5) / (p.sum() + 1) for p in (1 - posterior, posterior)])
+            self.share = np.clip(posterior.mean(), 1e-3, 1 - 1e-3)
+            self.fires = self._rates(votes, posterior)
             self.fires[0] = np.minimum(self.fires[0], self.fires[1])
+            if given is not None:
+                self.given = self._rates(given[:, None].astype(float), posterior)[:, 0]
             # What the hidden class does not explain shows which voters repeat each other.
             rest = votes - (np.outer(1 - posterior, self.fires[0]) + np.outer(posterior, self.fires[1]))
             spread = np.sqrt((rest**2).mean(0)) + 1e-9
             self.correlations = np.clip((rest.T @ rest) / len(votes) / np.outer(spread, spread), 0, 1)
             np.fill_diagonal(self.correlations, 1)
             self.weights = 1 / self.correlations.sum(1)
-            posterior = self.posterior(votes)
+            posterior = self.posterior(votes, given)
 
-    def posterior(self, votes: np.ndarray, abstain: bool = False) -> np.ndarray:
-        """Probability of the toxic class for each row of votes.
+    @staticmethod
+    def _rates(votes: np.ndarray, posterior: np.ndarray) -> np.ndarray:
+        """How often each voter fires on clean and on toxic texts."""
+        return np.array([(p @ votes + 0.5) / (p.sum() + 1) for p in (1 - posterior, posterior)])
 
-        With ``abstain``, silent voters say nothing about a row on which others fire.
-        """
+    def posterior(self, votes: np.ndarray, given: np.ndarray | None = None) -> np.ndarray:
+        """Probability of the toxic class for each row of votes, and of given labels if there are any."""
         fired, silent = np.log(self.fires[1] / self.fires[0]), np.log((1 - self.fires[1]) / (1 - self.fires[0]))
-        quiet = (1 - votes) * ~votes.any(1, keepdims=True) if abstain else 1 - votes
-        odds = np.log(self.share / (1 - self.share)) + (votes * fired + quiet * silent) @ self.weights
+        odds = np.log(self.share / (1 - self.share)) + (votes * fired + (1 - votes) * silent) @ self.weights
+        if given is not None:
+            clean, toxic = self.given
+            odds += np.where(given, np.log(toxic / clean), np.log((1 - toxic) / (1 - clean)))
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
@@ -118,25 +159,31 @@ class ToxicityModel:
         others = np.bincount(which[~toxic[rows]], minlength=len(keys))
         lift = least_lift(hits, toxic.sum(), others, (~toxic).sum())
         chosen = np.flatnonzero((hits >= MIN_DOCS) & (lift >= MIN_LIFT))
-        chosen = np.sort(chosen[np.argsort(-lift[chosen], kind="stable")][:MAX_ENTRIES])
         self.keys = keys[chosen]
         self.weights, self.bias = np.zeros(len(chosen)), np.log((toxic.sum() + 0.5) / (len(toxic) + 1))
         if not len(chosen):
             return
         known = np.isin(which, chosen)
         rows, which = rows[known], np.searchsorted(chosen, which[known])
-        votes = self._votes(rows, which, len(texts))
-        self.labels = LabelModel(votes, toxic.mean())
-        # A text in a rare language has none of the usual entries, so their silence is no sign that it
-        # is clean. A text labelled clean is never learned as toxic, whatever entries it has.
-        self._fit(rows, which, np.where(toxic, self.labels.posterior(votes, abstain=True), 0))
-
-    def _votes(self, rows: np.ndarray, which: np.ndarray, n: int) -> np.ndarray:
-        votes = np.zeros((n, VOTERS_OF_A_KIND + 2))
-        votes[rows, (self.keys[which] % np.uint64(VOTERS_OF_A_KIND)).astype(np.int64)] = 1
-        found = np.bincount(rows, minlength=n)
-        votes[:, -2], votes[:, -1] = found >= 2, found >= 4
-        return votes
+        votes = self._votes(texts, rows, which)
+        self.labels = LabelModel(votes, toxic)
+        self._fit(rows, which, self.labels.posterior(votes, toxic))
+
+    def _votes(self, texts: list[str], rows: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """One column for each voter; ``rows`` of the texts have the entries ``which``."""
+        often = np.argsort(-np.bincount(which, minlength=len(self.keys)), kind="stable")
+        voter = np.full(len(self.keys), WORD_VOTERS)
+        voter[often[:WORD_VOTERS]] = np.arange(min(WORD_VOTERS, len(often)))
+        words = np.zeros((len(texts), WORD_VOTERS + 1))
+        words[rows, voter[which]] = 1
+        signs, said = manners(texts)
+        insults = np.zeros((len(texts), len(said)))
+        for kind, some in enumerate(said):
+            found, hashes = distinct_entries(some)
+            insults[found[np.isin(hashes, self.keys)], kind] = 1
+        several = np.bincount(rows, minlength=len(texts))[:, None] >= (2, 4)
+        votes = np.column_stack([words, insults, signs, several])
+        return votes[:, votes.any(0)]
 
     def _fit(self, rows: np.ndarray, which: np.ndarray, target: np.ndarray, rounds: int = 400) -> None:
         """Logistic regression by gradient steps scaled to each entry's history."""

@@ -3,7 +3,7 @@ import os
 import numpy as np
 import pytest
 
-from lotpulse.llm.toxicity import LabelModel, ToxicityModel, document_toxicity, drop_toxic, score_toxicity
+from lotpulse.llm.toxicity import LabelModel, ToxicityModel, document_toxicity, drop_toxic, manners, score_toxicity
 
 
 def test_correlated_voters_share_their_vote():
@@ -16,6 +16,22 @@ def test_correlated_voters_share_their_vote():
     assert model.correlations[0, 5] > 0.9 and model.weights[0] < 0.5 < model.weights[1]
 
 
+def test_wrong_labels_are_outvoted():
+    rng = np.random.default_rng(4)
+    truth = rng.random(4000) < 0.3
+    votes = np.array([np.where(truth, rng.random(4000) < 0.8, rng.random(4000) < 0.02) for _ in range(6)]).T.astype(float)
+    given = truth ^ (rng.random(4000) < 0.1)
+    found = LabelModel(votes, given).posterior(votes, given) > 0.5
+    assert np.mean(found == truth) > 0.99 > 0.92 > np.mean(given == truth)
+
+
+def test_how_texts_speak():
+    # Made-up words stand for insults.
+    signs, said = manners(["you grumbo, GET AWAY vixnok!", "Really?! gr*mbo", "", "NASA is far"])
+    assert signs.tolist() == [[1, 0, 0], [0, 1, 1], [0, 0, 0], [0, 0, 0]]
+    assert [kind[0] for kind in said] == ["grumbo", "GET AWAY", "vixnok"] and said[1][3] == "NASA"
+
+
 @pytest.fixture(scope="module")
 def model():
     # Made-up words stand for insults.
