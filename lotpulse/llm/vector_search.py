@@ -23,6 +23,8 @@ from lotpulse.session import ensure_checkpoint_dir
 TOP = 20
 PIVOTS = 64
 BLOCK_ROWS = 1024
+# A block is searched for so many queries at once, or a few more; for further ones it is copied.
+QUERIES_TOGETHER = 4096
 QUERY_EVERY = 20
 SCALE = 64
 
@@ -139,10 +141,8 @@ def nearest_vectors(
         starts = np.flatnonzero(np.diff(np.append(-1, block)))
         borders = pa.array(np.append(starts, len(block)).astype(np.int32))
         flat = pa.array(queries[query].ravel())
-        # A visit gets the queries of some 64 blocks at most, so that its size does not grow with the index.
-        part = blocks.index(key[0].as_py()) // 64
         return pa.table({
-            "part": pa.array([part] * len(starts), pa.int32()),
+            "home": pa.array([key[0].as_py()] * len(starts), pa.string()),
             "block": pa.array([blocks[b] for b in block[starts]], pa.string()),
             "queries": pa.ListArray.from_arrays(borders, pa.array(own[query])),
             "least": pa.ListArray.from_arrays(borders, pa.array(least[query])),
@@ -165,10 +165,14 @@ def nearest_vectors(
 
     with_queries = index.groupBy("block").agg(F.max("is_query").alias("any")).where("any").select("block")
     sent = index.join(with_queries, "block", "left_semi").select("block", "vec_id", "vector", "is_query").groupBy("block")
-    sent = sent.applyInArrow(home, "part int, block string, queries array<long>, least array<double>, wanted array<double>")
+    sent = sent.applyInArrow(home, "home string, block string, queries array<long>, least array<double>, wanted array<double>")
+    # Queries come in parts of bounded size, and a block is copied only for parts that visit it.
+    earlier = F.sum(F.size("queries")).over(Window.partitionBy("block").orderBy("home")) - F.size("queries")
+    sent = sent.withColumn("part", F.floor(earlier / QUERIES_TOGETHER)).drop("home").checkpoint()
     found = (
-        index.select(F.explode(F.sequence(F.lit(0), F.lit(len(names) // 64))).alias("part"), "block", "vec_id", "vector")
-        .groupBy("part", "block")
+        index.select("block", "vec_id", "vector")
+        .join(sent.select(F.col("part").alias("visit"), "block").distinct(), "block")
+        .groupBy("visit", "block")
         .cogroup(sent.groupBy("part", "block"))
         .applyInArrow(visit, "query_id long, vec_id long, score long")
     )

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lotpulse.llm import vector_search
@@ -16,8 +17,10 @@ def plain_search(rows, every, top):
     return found
 
 
-def test_results_equal_a_search_over_all_rows(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 50)
+@pytest.mark.parametrize(("block_rows", "together"), [(50, 4096), (10, 30)])
+def test_results_equal_a_search_over_all_rows(spark, monkeypatch, block_rows, together):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(vector_search, "QUERIES_TOGETHER", together)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 8))
     rows = [(i, (centres[i % 6] + 0.2 * rng.normal(size=8)).tolist()) for i in range(700)]
