@@ -56,7 +56,7 @@ MARKS = {
     "social": ("share", "social", "follow", "like", "rating", "byline", "meta", "tags"),
 }
 _MARK_OF = {word: mark for mark, words in MARKS.items() for word in words}
-FEATURES = [*TAGS, *MARKS, "always", "words<4", "words<12", "words<40", "words>=40", "links", "mostly links", "ends a sentence", "has ©", "first", "last"]
+FEATURES = [*TAGS, *MARKS, "always", "words<4", "words<12", "words<40", "words>=40", "links", "mostly links", "ends a sentence", "has ©", "first"]
 _AT = {name: i for i, name in enumerate(FEATURES)}
 
 
@@ -160,7 +160,7 @@ def leaf_blocks(page: str) -> tuple[list[str], np.ndarray, list[int]]:
     for i, marks in enumerate(rows):
         features[i, list(marks)] = 1
     if len(rows):
-        features[0, _AT["first"]] = features[-1, _AT["last"]] = 1
+        features[0, _AT["first"]] = 1
     return texts, features, labels
 
 
@@ -235,7 +235,7 @@ def training_pages(number: int = TRAINING_PAGES, seed: int = 11) -> Iterator[str
         lambda: f'<div id="{rng.choice(["cookie-notice", "newsletter", "alert"])}"><p>{sentence(6, 40)}</p></div>',
         lambda: f"<aside><h3>{say(1, 3)}</h3><p>{sentence(3, 40)}</p><ul>{links()}</ul></aside>",
         lambda: f'<div class="{rng.choice(["sidebar", "related", "widget"])}"><h3>{say(1, 4)}</h3><p>{sentence(5, 40)}</p></div>',
-        lambda: f"<form><label>{say(1, 3)}</label><p>{sentence(3, 12)}</p><button>{say(1, 2)}</button></form>",
+        lambda: f"<form><label>{say(1, 3)}</label>{''.join(f'<p>{sentence(3, 60)}</p>' for _ in range(rng.randint(1, 3)))}<button>{say(1, 2)}</button></form>",
         lambda: f'<div class="share">{say(1, 5)}</div>',
     ]
     comments = lambda: f'<{(t := rng.choice(["div", "section"]))} class="comments"><h3>{say(1, 3)}</h3>' + "".join(
@@ -244,12 +244,15 @@ def training_pages(number: int = TRAINING_PAGES, seed: int = 11) -> Iterator[str
     footers = [
         lambda: f"<footer>&copy; {say(1, 4)} &middot; {sentence(3, 30)}</footer>",
         lambda: f'<div class="footer"><p>{sentence(3, 20)}</p><ul>{links()}</ul></div>',
+        lambda: f"<div>&copy; {say(1, 4)} All rights reserved.</div>",
     ]
     parts = [
         lambda: f"<p>{sentence(1, 90)}</p>", lambda: f"<p>{sentence(20, 90)} <b>{say(1, 5)}</b> {sentence(1, 9)}</p>",
         lambda: f"<p>{sentence(1, 30)}<br>{sentence(1, 30)}", lambda: f"<h2>{say(1, 8)}</h2><p>{sentence(5, 60)}</p>",
         lambda: f"<ul><li>{sentence(1, 15)}</li><li>{sentence(1, 15)}</li></ul>", lambda: f"<blockquote>{sentence(5, 40)}</blockquote>",
         lambda: f'<p>{sentence(5, 40)} <a href="/y">{say(1, 4)}</a> {sentence(1, 20)}</p>', lambda: f"<pre>{say(3, 30)}</pre>",
+        # Articles quote notices of rights too, often as their last line.
+        lambda: f"<p>{rng.choice(['&copy; ', ''])}{say(0, 4)} All rights reserved.</p>",
     ]
     frames = [
         ("<article{}>", "</article>"), ("<main{}>", "</main>"), ('<div class="post-content"{}>', "</div>"), ('<div id="content"{}>', "</div>"),
@@ -258,13 +261,13 @@ def training_pages(number: int = TRAINING_PAGES, seed: int = 11) -> Iterator[str
     for _ in range(number):
         start, end = rng.choice(frames)
         body = [f"<h1>{say(2, 12)}</h1>"] * (rng.random() < 0.8) + [rng.choice(parts)() for _ in range(rng.randint(1, 14))]
-        if rng.random() < 0.35:
+        for _ in range(rng.choice([0, 0, 0, 1, 1, 2])):
             body.insert(rng.randint(1, len(body)), f'<div data-main="0">{rng.choice(other[3:])()}</div>')
         if rng.random() < 0.2:
             body.append(f'<div data-main="0">{comments()}</div>')
         before = "".join(rng.choice(other)() for _ in range(rng.randint(0, 4)))
         after = "".join(rng.choice(other)() for _ in range(rng.randint(0, 2))) + comments() * (rng.random() < 0.3)
-        foot = rng.choice(footers)() if rng.random() < 0.8 else ""
+        foot = rng.choice(footers)() if rng.random() < 0.7 else ""
         yield f"<html><head><title>{say(2, 8)}</title></head><body>{before}{start.format(' data-main="1"')}{''.join(body)}{end}{after}{foot}</body></html>"
 
 

@@ -90,3 +90,12 @@ def test_unclosed_tags_take_no_longer_than_their_length():
     for page in ("<a" * 100_000, "<a " * 100_000, "<p>x</p>" + "<a =\"" * 100_001, "<!" * 100_000, "<a" * 100_000 + ">"):
         leaf_blocks(page)
     assert time.perf_counter() - start < 5
+
+
+def test_forms_inside_articles_go_and_notices_inside_them_stay(tagger):
+    text = "A long paragraph that says something useful about the matter at hand, with many words in it."
+    form = "<form><p>Leave your address here and we will write to you every week, with all the news.</p><button>Send</button></form>"
+    assert main_text(f"<article><p>{text}</p>{form}<p>{text}</p></article>", tagger) == f"{text} {text}"
+    footer = "<footer>&copy; Some Firm. All rights reserved.</footer>"
+    article = f"<article><h1>Title</h1><p>{text}</p><p>All rights reserved.</p></article>"
+    assert main_text(f"<nav><a href=x>Home</a></nav>{article}{footer}", tagger) == f"Title {text} All rights reserved."
