@@ -19,7 +19,6 @@ from lotpulse.functions.columns import snapshot_date_from_path
 from lotpulse.operators import pages as pg
 from lotpulse.operators.backfill import new_since_previous
 from lotpulse.operators.dealers import enrich_listings, first_records, join_violations, parse_documents
-from lotpulse.operators.listings import dedupe_listings, flatten_listings
 from lotpulse.operators.markups import NAME, THRESHOLD
 from lotpulse.schemas import DEALER_COLUMNS, LISTING_COLUMNS
 from lotpulse.sources.sinks import replace_partition, table_exists, write_partitions
@@ -68,20 +67,19 @@ class StreamLayout:
 # ------------------------------------------------------------------ listings
 
 
-def _rebuild_listings(listings_path: str):
-    def recompute(spark: SparkSession, rows: DataFrame, dates: list) -> None:
-        write_partitions(dedupe_listings(flatten_listings(rows)), listings_path)
-
-    return recompute
-
-
 def start_listing_ingest(spark: SparkSession, landing: str, out_root: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the daily listings table up to date as listing files land."""
     layout = StreamLayout(out_root)
-    handler = mb.dated_listing_batches(layout.bronze, _rebuild_listings(layout.path("listings")))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        dated = mb.dated_rows(batch)
+        dates = mb.touched_values(dated, "snapshot_date")
+        if dates:
+            mb.add_listings(dated, layout.path("listings"), batch_id, dates)
+
     stream = mb.landed_listing_stream(spark, landing, max_files_per_trigger)
-    return mb.start(stream, handler, layout.checkpoint)
+    return mb.start(stream, handle, layout.checkpoint)
 
 
 def read_listings(spark: SparkSession, out_root: str) -> DataFrame:
@@ -238,48 +236,61 @@ def start_new_listings(spark: SparkSession, landing: str, dealers: DataFrame, ou
                        threshold: float = THRESHOLD, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Emit the new low-markup cars of every snapshot date as its files land.
 
-    Every micro-batch rebuilds the listings and the enriched rows of the dates it touched
-    (a date failing the dealer check is emptied), then the report of each touched date
+    Every micro-batch adds its new listings and their enriched rows (a date failing the
+    dealer check is emptied, and stays so), then rebuilds the report of each touched date
     and of the date after it, since a late file for one date changes what is new on the
     next. The dealer dimension is fixed for the life of the query.
     """
     layout = StreamLayout(out_root)
     dealers.write.mode("overwrite").parquet(layout.path("dealers"))
-    listings_path, enriched_path, report_path = (
-        layout.path("listings"), layout.path("enriched"), layout.path("new_without_markup")
-    )
-    status_path = layout.path("enriched_status")
+    enriched_path, status_path = layout.path("enriched"), layout.path("enriched_status")
 
-    def recompute(spark_: SparkSession, rows: DataFrame, dates: list) -> None:
-        write_partitions(dedupe_listings(flatten_listings(rows)), listings_path)
-        listings = spark_.read.parquet(listings_path).where(F.col("snapshot_date").isin(dates))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
+        dated = mb.dated_rows(batch)
+        dates = mb.touched_values(dated, "snapshot_date")
+        if not dates:
+            return
+        added = mb.add_listings(dated, layout.path("listings"), batch_id, dates)
         dims = spark_.read.parquet(layout.path("dealers"))
-        failing = set(mb.touched_values(join_violations(listings, dims), "snapshot_date"))
+        passed, failed = _checked_dates(spark_, status_path)
+        failing = failed | set(mb.touched_values(join_violations(added, dims), "snapshot_date"))
         passing = [d for d in dates if d not in failing]
         if passing:
-            write_partitions(enrich_listings(listings.where(F.col("snapshot_date").isin(passing)), dims), enriched_path)
-        before = _passed_dates(spark_, status_path)
+            # The new rows lie gathered by date already.
+            mb.store_batch(enrich_listings(added.where(F.col("snapshot_date").isin(passing)), dims), enriched_path, batch_id)
+        # Only a date that passed before and fails now holds enriched rows to remove.
+        _empty_dates(spark_, enriched_path, sorted(failing & passed))
         status = spark_.createDataFrame([(d, d not in failing) for d in dates], "snapshot_date date, passed boolean")
         write_partitions(status, status_path)
-        # Only a date that passed before and fails now holds enriched rows to remove.
-        for d in sorted(failing & before):
-            replace_partition(spark_.read.parquet(enriched_path).limit(0), enriched_path, d)
-        _rebuild_reports(spark_, dates, enriched_path, status_path, report_path, threshold)
+        _rebuild_reports(spark_, dates, enriched_path, status_path, layout.path("new_without_markup"), threshold)
 
-    handler = mb.dated_listing_batches(layout.bronze, recompute)
-    return mb.start(mb.landed_listing_stream(spark, landing, max_files_per_trigger), handler, layout.checkpoint)
+    return mb.start(mb.landed_listing_stream(spark, landing, max_files_per_trigger), handle, layout.checkpoint)
+
+
+def _checked_dates(spark: SparkSession, status_path: str) -> tuple[set, set]:
+    """The dates that have passed the dealer check so far, and those that have failed it."""
+    found = {True: set(), False: set()}
+    if table_exists(spark, status_path):
+        for r in spark.read.parquet(status_path).select("snapshot_date", "passed").collect():
+            found[r["passed"]].add(r["snapshot_date"])
+    return found[True], found[False]
 
 
-def _passed_dates(spark: SparkSession, status_path: str) -> set:
-    if not table_exists(spark, status_path):
-        return set()
-    return {r["snapshot_date"] for r in spark.read.parquet(status_path).where("passed").select("snapshot_date").collect()}
+def _empty_dates(spark: SparkSession, path: str, dates: list) -> None:
+    """Leave ``dates`` of a table that is stored by date and batch without rows."""
+    if dates:
+        table = spark.read.parquet(path)
+        empty = table.limit(0).drop("snapshot_date", "batch_id")
+        for r in table.where(F.col("snapshot_date").isin(dates)).select("snapshot_date", "batch_id").distinct().collect():
+            folder = f"{path}/snapshot_date={r['snapshot_date'].isoformat()}/batch_id={r['batch_id']}"
+            empty.write.mode("overwrite").parquet(folder)
 
 
 def _rebuild_reports(spark: SparkSession, touched: list, enriched_path: str, status_path: str, report_path: str,
                      threshold: float) -> None:
     """Rewrite, in one job, the report of each touched date and of the passing date after it."""
-    passed = sorted(_passed_dates(spark, status_path))
+    passed = sorted(_checked_dates(spark, status_path)[0])
     previous = dict(zip(passed[1:], passed))
     targets = set(touched)
     for d in touched:

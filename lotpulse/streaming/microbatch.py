@@ -1,7 +1,8 @@
 """Streaming ingestion of landed files with idempotent micro-batches.
 
 Files land in a folder in any order, late ones included. A file-source stream picks
-them up; every micro-batch
+them up. A job whose results grow row by row, such as the daily listings, adds each batch's
+new rows below the batch's own folders (:func:`add_listings`). For any other, every micro-batch
 
 1. writes its rows under ``<bronze>/snapshot_date=<day>/batch_id=<n>/`` (overwriting those
    folders, so a batch replayed after a restart writes the same files again instead of
@@ -25,7 +26,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lotpulse.functions.columns import snapshot_date_from_path
+from lotpulse.operators.listings import flatten_listings, rows_to_add
 from lotpulse.schemas import LANDED_SCHEMA
+from lotpulse.sources.sinks import table_exists
 
 
 def landed_listing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
@@ -49,6 +52,13 @@ def file_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger:
     return reader.load(folder)
 
 
+def dated_rows(batch: DataFrame) -> DataFrame:
+    """The rows of files inside a valid dated folder, with their ``snapshot_date``."""
+    return batch.withColumn("snapshot_date", snapshot_date_from_path("source_path")).where(
+        F.col("snapshot_date").isNotNull()
+    )
+
+
 def store_batch(batch: DataFrame, bronze: str, batch_id: int) -> None:
     """Write one micro-batch's dated rows below their dates, replacing a replayed copy."""
     (
@@ -75,9 +85,7 @@ def dated_listing_batches(bronze: str, recompute: Callable[[SparkSession, DataFr
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        dated = batch.withColumn("snapshot_date", snapshot_date_from_path("source_path")).where(
-            F.col("snapshot_date").isNotNull()
-        )
+        dated = dated_rows(batch)
         store_batch(dated, bronze, batch_id)
         dates = touched_values(dated, "snapshot_date")
         if dates:
@@ -86,6 +94,24 @@ def dated_listing_batches(bronze: str, recompute: Callable[[SparkSession, DataFr
     return handle
 
 
+def add_listings(dated: DataFrame, path: str, batch_id: int, dates: list) -> DataFrame:
+    """Add a batch's new listings to the daily listings at ``path`` and return them.
+
+    Rows that an earlier batch stored are left out. The others go below their dates into the
+    batch's own folders, so a batch replayed after a restart writes the same rows again.
+    """
+    spark = dated.sparkSession
+    flat = flatten_listings(dated)
+    schema = T.StructType([*flat.schema, T.StructField("batch_id", T.LongType())])
+    known = [d for d in dates if table_exists(spark, f"{path}/snapshot_date={d.isoformat()}")]
+    stored = stored_rows(spark, path, schema, known) if known else spark.createDataFrame([], schema)
+    store_batch(rows_to_add(flat, stored.where(F.col("batch_id") < batch_id)), path, batch_id)
+    filled = [d for d in dates if table_exists(spark, f"{path}/snapshot_date={d.isoformat()}/batch_id={batch_id}")]
+    if not filled:
+        return spark.createDataFrame([], flat.schema)
+    return stored_rows(spark, path, schema, filled).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
 def stored_rows(spark: SparkSession, bronze: str, schema: T.StructType, dates: list) -> DataFrame:
     """Every stored landed row of ``dates``, which all have been stored before."""
     folders = [f"{bronze.rstrip('/')}/snapshot_date={d.isoformat()}" for d in dates]

@@ -81,3 +81,38 @@ def test_dealers_do_not_depend_on_the_order_of_their_documents(spark, workdir):
     names = {r["dealerCd"]: r["dealerName"] for r in jobs.read_dealers(spark, out).collect()}
     assert names == {"01": "First Copy", "02": "Second", "03": "Stored"}
     assert [tuple(r) for r in jobs.read_rejected_documents(spark, out).collect()] == [("02.json", "02")]
+
+
+def test_a_batch_adds_only_rows_that_are_new(spark, workdir):
+    landing, out = os.path.join(workdir, "landing"), os.path.join(workdir, "ingest")
+    first = priced("2023-06-01/2023-06-01-1.json", "V1", "01", "A", 100)
+    # The same car from another region, and at another price.
+    again = priced("2023-06-01/2023-06-01-2.json", "V1", "01", "A", 100)
+    other = priced("2023-06-01/2023-06-01-2.json", "V1", "01", "A", 200)
+    land(spark, [first], landing, 0)
+    run_until_idle(jobs.start_listing_ingest(spark, landing, out))
+    before = set(jobs.read_listings(spark, out).inputFiles())
+    land(spark, [again, other, other], landing, 1)
+    run_until_idle(jobs.start_listing_ingest(spark, landing, out))
+    assert before < set(jobs.read_listings(spark, out).inputFiles())
+    assert sorted(r["markup"] for r in jobs.read_listings(spark, out).collect()) == [100, 200]
+
+
+def test_a_late_file_with_an_unknown_dealer_withdraws_its_day(spark, workdir):
+    landing, out = os.path.join(workdir, "landing"), os.path.join(workdir, "new")
+    dealers = spark.createDataFrame([("01", "Known", *[None] * (len(DEALER_SCHEMA) - 2))], DEALER_SCHEMA)
+    day = lambda d, vin, code: priced(f"2023-06-0{d}/2023-06-0{d}-{vin}.json", vin, code, "A", 100)
+    waves = [
+        [day(1, "V1", "01"), day(2, "V1", "01"), day(2, "V2", "01"), day(3, "V3", "01")],
+        [day(2, "V4", "99")],
+        [day(2, "V5", "01")],
+    ]
+    reports = []
+    for n, rows in enumerate(waves):
+        land(spark, rows, landing, n)
+        run_until_idle(jobs.start_new_listings(spark, landing, dealers, out))
+        reports.append(sorted((r["snapshot_date"].day, r["vin"]) for r in jobs.read_new_listings(spark, out).collect()))
+    # Without the second day, the third is compared with the first.
+    assert reports == [[(2, "V2"), (3, "V3")], [(3, "V3")], [(3, "V3")]]
+    enriched = spark.read.parquet(os.path.join(out, "enriched"))
+    assert {r["snapshot_date"].day for r in enriched.collect()} == {1, 3}
