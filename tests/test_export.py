@@ -4,7 +4,7 @@ import json
 
 from lotpulse.plans import base, daily
 from lotpulse.schemas import DEALER_SCHEMA
-from lotpulse.sources.sinks import CSV_OPTIONS
+from lotpulse.sources.sinks import CSV_FILE_ROWS, CSV_OPTIONS, export_csv
 from tests.frames import landed_frame, landed_row
 
 
@@ -34,3 +34,11 @@ def test_line_breaks_quotes_and_nulls_are_read_back(spark, workdir):
     cabs = {r.vin: json.loads(r.cab).get("code") for r in back("listings").select("vin", "cab").collect()}
     assert cabs == {f"V{i}": name for i, name in enumerate(names)}
     assert back("new_without_markup").count() == 5
+
+
+def test_no_file_of_a_large_copy_holds_more_rows_than_a_spreadsheet(spark, workdir):
+    rows = 2 * CSV_FILE_ROWS + 1
+    export_csv(spark.range(rows).coalesce(1), f"{workdir}/copy")
+    copy = spark.read.options(**CSV_OPTIONS).csv(f"{workdir}/copy")
+    sizes = [r["count"] for r in copy.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == rows and max(sizes) == CSV_FILE_ROWS
