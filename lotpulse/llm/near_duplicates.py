@@ -82,14 +82,14 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(values))
 
 
-def rare_postings(sets: DataFrame, items, size, last_place, *more: str) -> DataFrame:
+def rare_postings(sets: DataFrame, items: DataFrame, size, last_place, *more: str) -> DataFrame:
     """``item, key, n, place`` and the columns ``more`` of ``sets``: each set under its rarest items, up to ``last_place`` in order of rarity.
 
-    ``items`` explodes a row into its set's items and ``size`` is their number. Items that only
+    ``items`` has a row ``key, item`` for every item of a set and ``size`` is their number. Items that only
     one set has come first; they take places but need no posting.
     """
     # Both the counts and the join read one exchange, so the items are moved once.
-    single = sets.select("key", items).repartition("item")
+    single = items.repartition("item")
     counts = single.groupBy("item").agg(F.count("key").alias("sets"), F.min("key").alias("a"), F.max("key").alias("b"))
     shared = single.join(counts.where("a != b").select("item", "sets"), "item")
     ranked = (
@@ -112,7 +112,8 @@ def colliding_sets(classes: DataFrame) -> DataFrame:
     Collisions are counted on the first byte of each value, between neighbours in a posting
     list. The members of a list longer than ``NEIGHBOURS`` all count as colliding.
     """
-    pairs = F.explode(F.transform("signature", lambda value, at: F.shiftleft(at.cast("long"), 32) + value)).alias("item")
+    values = classes.select("key", F.posexplode("signature").alias("at", "value"))
+    pairs = values.select("key", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("value")).alias("item"))
     prints = classes.withColumn("prints", F.transform("signature", lambda value: value.bitwiseAND(127).cast("byte")))
     postings = rare_postings(prints, pairs, F.lit(COORDINATES), F.lit(COORDINATES - MATCHES), "prints")
 
@@ -203,7 +204,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
 def linked_groups(sets: DataFrame, min_percent: int) -> DataFrame:
     """``node, component`` of every set that is linked with another one."""
     last_place = F.col("n") - F.floor((min_percent * F.col("n") + 99) / 100)
-    postings = rare_postings(sets, F.explode("shingles").alias("item"), F.col("n"), last_place).checkpoint()
+    postings = rare_postings(sets, sets.select("key", F.explode("shingles").alias("item")), F.col("n"), last_place).checkpoint()
     hubs = (
         postings.groupBy("item")
         .agg(F.min(F.struct((F.col("place") / F.col("n")).alias("share"), "key", "n", "place")).alias("hub"), F.max("key").alias("last"), F.min("key").alias("first"))
@@ -255,7 +256,9 @@ def near_duplicates(
     rows = map_texts(docs, id_column, text_column, measure, "n_shingles long, key long, signature array<int>").checkpoint()
     classes = rows.where("n_shingles > 0").groupBy("key").agg(F.first("signature").alias("signature")).checkpoint()
     texts = docs.select(F.col(text_column).alias("text"))
-    sets = full_sets(texts, colliding_sets(classes), shingle_words).checkpoint()
+    # Stored, since it is read twice: for the flags and for the join.
+    colliding = colliding_sets(classes).checkpoint()
+    sets = full_sets(texts, colliding, shingle_words).checkpoint()
     groups = linked_groups(sets, min_percent)
 
     smallest = rows.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("smallest"))

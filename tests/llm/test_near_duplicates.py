@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 
+from lotpulse.llm import near_duplicates as module
 from lotpulse.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 
@@ -64,3 +65,15 @@ def test_different_texts_with_one_id_are_judged_apart(documents):
 
 def test_an_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
+
+
+def test_colliding_sets_are_found_once(documents, monkeypatch):
+    plans, full_sets = [], module.full_sets
+
+    def noted(docs, keys, words):
+        plans.append(keys._jdf.queryExecution().toString())
+        return full_sets(docs, keys, words)
+
+    monkeypatch.setattr(module, "full_sets", noted)
+    near_duplicates(documents([(1, "a b c"), (2, "a b c d")]))
+    assert len(plans) == 1 and "Exchange" not in plans[0]
