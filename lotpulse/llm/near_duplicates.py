@@ -34,7 +34,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 COORDINATES = 32
 MATCHES = 16
-MARK_BITS = 20
+MARK_BITS = 25
 NEIGHBOURS = 64
 
 _SEEDS = mix(np.arange(2 * COORDINATES)).reshape(2, -1) | np.uint64(1)
@@ -82,27 +82,32 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(values))
 
 
-def rare_postings(sets: DataFrame, items: DataFrame, size, last_place, *more: str) -> DataFrame:
-    """``item, key, n, place`` and the columns ``more`` of ``sets``: each set under its rarest items, up to ``last_place`` in order of rarity.
+def rare_items(sets: DataFrame, items: DataFrame, size, last_place, *more: str) -> DataFrame:
+    """``key, n, alone, rare`` and the columns ``more`` of ``sets``: each set's rarest items, up to ``last_place`` in order of rarity.
 
     ``items`` has a row ``key, item`` for every item of a set and ``size`` is their number. Items that only
-    one set has come first; they take places but need no posting.
+    one set has come first; these ``alone`` take places but are left out of the array ``rare``.
     """
-    # Both the counts and the join read one exchange, so the items are moved once.
-    single = items.repartition("item")
+    # Both the counts and the join read one exchange, so the items are moved once. Without nulls to
+    # leave out, neither side gets a filter of its own, which would make two exchanges of it.
+    single = items.where("key IS NOT NULL AND item IS NOT NULL").repartition("item")
     counts = single.groupBy("item").agg(F.count("key").alias("sets"), F.min("key").alias("a"), F.max("key").alias("b"))
     shared = single.join(counts.where("a != b").select("item", "sets"), "item")
-    ranked = (
+    return (
         shared.groupBy("key")
         .agg(F.array_sort(F.collect_list(F.struct("sets", "item"))).alias("common"))
         .join(sets.select("key", size.alias("n"), *more), "key")
         .select("key", "n", *more, (F.col("n") - F.size("common")).alias("alone"), "common")
         .where(F.col("alone") <= last_place)
+        .withColumn("common", F.slice("common", 1, (last_place - F.col("alone") + 1).cast("int")))
+        .select("key", "n", *more, "alone", F.col("common.item").alias("rare"))
     )
-    return (
-        ranked.select("key", "n", *more, "alone", F.posexplode("common").alias("at", "entry"))
-        .select(F.col("entry.item").alias("item"), "key", "n", (F.col("alone") + F.col("at")).alias("place"), *more)
-        .where(F.col("place") <= last_place)
+
+
+def postings_of(ranked: DataFrame, *more: str) -> DataFrame:
+    """``item, key, n, place`` and the columns ``more``: each set of :func:`rare_items` under each of its rare items."""
+    return ranked.select("key", "n", "alone", *more, F.posexplode("rare").alias("at", "item")).select(
+        "item", "key", "n", (F.col("alone") + F.col("at")).alias("place"), *more
     )
 
 
@@ -115,7 +120,7 @@ def colliding_sets(classes: DataFrame) -> DataFrame:
     values = classes.select("key", F.posexplode("signature").alias("at", "value"))
     pairs = values.select("key", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("value")).alias("item"))
     prints = classes.withColumn("prints", F.transform("signature", lambda value: value.bitwiseAND(127).cast("byte")))
-    postings = rare_postings(prints, pairs, F.lit(COORDINATES), F.lit(COORDINATES - MATCHES), "prints")
+    postings = postings_of(rare_items(prints, pairs, F.lit(COORDINATES), F.lit(COORDINATES - MATCHES), "prints"), "prints")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item, key, seen = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, COORDINATES), np.int8)
@@ -139,15 +144,18 @@ def colliding_sets(classes: DataFrame) -> DataFrame:
 
 
 def marks_of(keys: DataFrame) -> np.ndarray:
-    """A table of 2^20 flags, set for the first bits of every ``key``: a filter that lets all of them pass."""
-    marked = keys.select(F.shiftrightunsigned("key", 64 - MARK_BITS).alias("mark")).distinct().toArrow()
-    marks = np.zeros(1 << MARK_BITS, bool)
-    marks[marked.column("mark").to_numpy()] = True
+    """A table of 2^25 flags, 64 to a number, set for the first bits of every ``key``: a filter that lets all of them pass."""
+    mark = f"shiftrightunsigned(key, {64 - MARK_BITS})"
+    flags = keys.select(F.expr(f"{mark} DIV 64").alias("at"), F.expr(f"shiftleft(1L, int({mark} % 64))").alias("flag"))
+    marked = flags.groupBy("at").agg(F.bit_or("flag").alias("flags")).toArrow()
+    marks = np.zeros(1 << MARK_BITS - 6, np.uint64)
+    marks[marked.column("at").to_numpy()] = marked.column("flags").to_numpy().view(np.uint64)
     return marks
 
 
 def is_marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return marks[keys.view(np.uint64) >> np.uint64(64 - MARK_BITS)]
+    mark = keys.view(np.uint64) >> np.uint64(64 - MARK_BITS)
+    return (marks[mark >> np.uint64(6)] >> (mark & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def full_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
@@ -179,23 +187,30 @@ def _can_reach(a: str, b: str, min_percent: int):
     return 100 * most >= min_percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
 
 
+def _with_ends(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` with ``columns`` of both their sets, named ``src_...`` and ``dst_...``."""
+    for end in ("src", "dst"):
+        pairs = pairs.join(sets.select(F.col("key").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in columns)), end)
+    return pairs
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs ``src, dst`` that agree in enough coordinates and whose full sets reach the threshold."""
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("key"))
-    wanted = sets.sparkSession.sparkContext.broadcast(marks_of(ends))
+    """The pairs ``src, dst`` that agree in enough coordinates and whose full sets reach the threshold.
+
+    The signatures are compared first, so full sets are moved only for pairs that agree there.
+    """
+    matches = F.size(F.filter(F.zip_with("src_signature", "dst_signature", lambda x, y: x == y), lambda same: same))
+    alike = _with_ends(pairs, sets, "signature").where(matches >= MATCHES).select("src", "dst").checkpoint()
+    wanted = sets.sparkSession.sparkContext.broadcast(marks_of(alike.select(F.explode(F.array("src", "dst")).alias("key"))))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(is_marked(wanted.value, batch.column(0).to_numpy())))
 
-    sets = sets.mapInArrow(choose, sets.schema)
-    side = lambda end: sets.select(F.col("key").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in ("n", "signature", "shingles")))
-    matches = F.size(F.filter(F.zip_with("src_signature", "dst_signature", lambda x, y: x == y), lambda same: same))
+    full = sets.select("key", "n", "shingles")
     common = F.size(F.array_intersect("src_shingles", "dst_shingles"))
     return (
-        pairs.join(side("src"), "src")
-        .join(side("dst"), "dst")
-        .where(matches >= MATCHES)
+        _with_ends(alike, full.mapInArrow(choose, full.schema), "n", "shingles")
         .where(100 * common >= min_percent * (F.col("src_n") + F.col("dst_n") - common))
         .select("src", "dst")
     )
@@ -204,28 +219,29 @@ def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
 def linked_groups(sets: DataFrame, min_percent: int) -> DataFrame:
     """``node, component`` of every set that is linked with another one."""
     last_place = F.col("n") - F.floor((min_percent * F.col("n") + 99) / 100)
-    postings = rare_postings(sets, sets.select("key", F.explode("shingles").alias("item")), F.col("n"), last_place).checkpoint()
+    ranked = rare_items(sets, sets.select("key", F.explode("shingles").alias("item")), F.col("n"), last_place).checkpoint()
+    postings = postings_of(ranked)
     hubs = (
         postings.groupBy("item")
-        .agg(F.min(F.struct((F.col("place") / F.col("n")).alias("share"), "key", "n", "place")).alias("hub"), F.max("key").alias("last"), F.min("key").alias("first"))
-        .where("first != last")
+        .agg(F.min(F.struct((F.col("place") / F.col("n")).alias("share"), "key", "n", "place")).alias("hub"), F.count("key").alias("members"))
+        .where("members > 1")
         .select("item", "hub.key", "hub.n", "hub.place")
         .checkpoint()
     )
     ordered = [F.least("a.key", "b.key").alias("src"), F.greatest("a.key", "b.key").alias("dst")]
     reach = _can_reach("a", "b", min_percent)
     to_hub = postings.alias("a").join(hubs.alias("b"), "item").where((F.col("a.key") != F.col("b.key")) & reach)
-    links = confirmed(to_hub.select(*ordered).distinct().checkpoint(), sets, min_percent).checkpoint()
+    links = confirmed(to_hub.select(*ordered).distinct(), sets, min_percent).checkpoint()
     groups = connected_components(links.select(F.col("src").alias("node")), links)
 
     # Whatever a hub did not join: members outside the hub's group against every other group of the list.
     group = lambda frame: frame.join(groups, frame["key"] == groups["node"], "left").withColumn(
         "group", F.coalesce("component", "key")
     ).drop("node", "component")
-    members = group(postings.join(hubs.select("item"), "item", "left_semi"))
+    members = postings_of(group(ranked), "group")
     apart = members.alias("m").join(group(hubs).alias("h"), "item").where("m.group != h.group").select("m.*")
     across = apart.alias("a").join(members.alias("b"), "item").where((F.col("a.group") != F.col("b.group")) & reach)
-    more = confirmed(across.select(*ordered).distinct().checkpoint(), sets, min_percent)
+    more = confirmed(across.select(*ordered).distinct(), sets, min_percent)
     links = links.unionByName(more).checkpoint()
     return connected_components(links.select(F.col("src").alias("node")), links)
 

@@ -2,9 +2,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from lotpulse.llm import near_duplicates as module
-from lotpulse.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from lotpulse.llm.near_duplicates import drop_near_duplicates, is_marked, marks_of, near_duplicates, rare_items
 
 
 def plain_groups(texts, words, percent):
@@ -77,3 +79,29 @@ def test_colliding_sets_are_found_once(documents, monkeypatch):
     monkeypatch.setattr(module, "full_sets", noted)
     near_duplicates(documents([(1, "a b c"), (2, "a b c d")]))
     assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_flags_let_all_marked_keys_pass_and_hardly_any_other(spark):
+    keys = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 200_000)
+    marked, others = keys[:100_000], keys[100_000:]
+    marks = marks_of(spark.range(len(marked)).limit(0).select(F.col("id").alias("key")))
+    assert not is_marked(marks, keys).any()
+    marks = marks_of(spark.createDataFrame(pa.table({"key": marked})))
+    assert is_marked(marks, marked).all()
+    assert is_marked(marks, others).mean() < 0.01
+
+
+def test_items_are_moved_once(spark):
+    sets = spark.range(100).select(F.col("id").alias("key"), F.array(F.col("id") % 7, F.lit(50)).alias("items"))
+    nullable = sets.select(F.nullif("key", F.lit(-1)).alias("key"), "items")
+    items = nullable.select("key", F.explode("items").alias("item"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = rare_items(nullable, items, F.lit(2), F.lit(2))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("REPARTITION_BY_COL") == 2 and plan.count("ReusedExchange") == 1
